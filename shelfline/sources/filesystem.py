@@ -1,0 +1,44 @@
+"""Folder listings and renames on any file system that the session can read (HDFS, S3, local)."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder is missing."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents. Being atomic, this also serves to set a marker."""
+    system, location = _locate(spark, folder)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {folder}")
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A newly made folder under ``parent``, removed if the work succeeds and kept if it fails."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    yield folder
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -1,0 +1,41 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, grouped by application for easy expiry."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/shelfline-{application}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table and return that table.
+
+    This cuts the lineage like a checkpoint, and also tells the planner the true size and lets later
+    steps read single columns.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

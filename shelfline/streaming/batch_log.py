@@ -1,0 +1,38 @@
+"""State that grows by one Parquet folder per batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfline.schemas import LONG, struct_of
+from shelfline.sources import filesystem
+from shelfline.sources.tables import empty_frame
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """What each batch contributed. A repeated batch replaces its own entry, so it counts once."""
+
+    root: str
+    schema: StructType
+
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether this batch has begun to write its entry before."""
+        return f"batch={batch_id}" in filesystem.list_names(spark, self.root)
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's entry and return it as stored."""
+        folder = f"{self.root}/batch={batch_id}"
+        rows.select(self.schema.names).write.mode("overwrite").parquet(folder)
+        return rows.sparkSession.read.schema(self.schema).parquet(folder)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The entries of all batches, or of those before the given one."""
+        if not filesystem.list_names(spark, self.root):
+            return empty_frame(spark, self.schema)
+        entries = spark.read.schema(struct_of(*self.schema, batch=LONG)).parquet(self.root)
+        if before is not None:
+            entries = entries.where(F.col("batch") < before)
+        return entries.drop("batch")
