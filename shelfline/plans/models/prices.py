@@ -62,7 +62,8 @@ def _residual(explained: Column) -> Column:
 def _fit_slopes(examples: DataFrame) -> list[float]:
     labelled = examples.withColumn("label", _residual(F.col("level")))
     training = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(labelled)
-    return LinearRegression(solver="normal", regParam=_RIDGE).fit(training).coefficients.tolist()
+    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
+    return model.coefficients.toArray().tolist()
 
 
 @dataclass(frozen=True)

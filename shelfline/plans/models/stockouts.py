@@ -83,7 +83,7 @@ def _learn_risk(past: DataFrame) -> Column:
     labelled = past.withColumn("label", F.col("ran_out").cast("double"))
     training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS).fit(training)
-    weights = zip(model.coefficients.tolist(), FEATURES, strict=True)
+    weights = zip(model.coefficients.toArray().tolist(), FEATURES, strict=True)
     log_odds = model.intercept + sum(weight * F.col(name) for weight, name in weights)
     return 1 / (1 + F.exp(-log_odds))
 

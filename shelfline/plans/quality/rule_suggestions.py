@@ -21,7 +21,7 @@ HEADROOM = 2
 # Shapes of text, from the strictest to the loosest: a lower-case code, words, trimmed printable
 # ASCII, and anything on one line.
 PATTERNS = (
-    r"^[a-z0-9_]+$",
+    r"^[a-z_]+$",
     r"^[A-Za-z0-9_\- ]+$",
     r"^[!-~]([ -~]*[!-~])?$",
     r"^[^\t\r\n]*$",
@@ -91,7 +91,7 @@ def learn_rules(history: DataFrame) -> DataFrame:
 
 
 def suggest_rules(history: DataFrame, rules: DataFrame) -> DataFrame:
-    """The learned rules for which no rule of that kind and column is configured as strictly."""
+    """The learned rules, but for those configured with the same pattern or as narrow a range."""
     learned, known = learn_rules(history).alias("learned"), rules.alias("known")
     is_covered = F.expr(
         """
@@ -99,7 +99,7 @@ def suggest_rules(history: DataFrame, rules: DataFrame) -> DataFrame:
         AND (learned.column_name IS NULL OR learned.column_name = lower(known.column_name))
         AND (learned.min_value IS NULL OR known.min_value >= learned.min_value)
         AND (learned.max_value IS NULL OR known.max_value <= learned.max_value)
-        AND (learned.regex_text IS NULL OR known.regex_text IS NOT NULL)
+        AND (learned.regex_text IS NULL OR known.regex_text = learned.regex_text)
         """
     )
     last_id = rules.agg(F.max("rule_id")).first()[0] or 0

@@ -1,7 +1,7 @@
 WITH summaries AS (
     SELECT column_name, kind, count(*) AS n_rows, count(text) AS n_values,
            min(number) AS low, max(number) AS high,
-           CASE WHEN bool_and(regexp_full_match(text, '[a-z0-9_]+\n?')) THEN '^[a-z0-9_]+$'
+           CASE WHEN bool_and(regexp_full_match(text, '[a-z_]+\n?')) THEN '^[a-z_]+$'
                 WHEN bool_and(regexp_full_match(text, '[\w -]+\n?')) THEN '^[A-Za-z0-9_\- ]+$'
                 WHEN bool_and(regexp_full_match(text, '[!-~]([ -~]*[!-~])?\n?'))
                 THEN '^[!-~]([ -~]*[!-~])?$'
@@ -32,5 +32,5 @@ WHERE NOT EXISTS (
     WHERE k.check_kind = l.check_kind
       AND (l.column_name IS NULL OR lower(k.column_name) = l.column_name)
       AND (l.min_value IS NULL OR (k.min_value >= l.min_value AND k.max_value <= l.max_value))
-      AND (l.regex_text IS NULL OR k.regex_text IS NOT NULL)
+      AND (l.regex_text IS NULL OR k.regex_text = l.regex_text)
 )
