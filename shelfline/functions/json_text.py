@@ -72,7 +72,7 @@ def quote_numbers(text: Column) -> Column:
 
 def may_be_respelled(value: Column) -> Column:
     """Whether a parsed text looks like Spark's own spelling of a bare floating-point number."""
-    return value.rlike(r'\A(?:-?[0-9]+\.[0-9]|"-?Infinity)')
+    return (value.contains(".") & value.rlike(r"\A-?[0-9]+\.")) | value.endswith('Infinity"')
 
 
 def parse_object(

@@ -21,8 +21,8 @@ def find_conflicts(records: DataFrame) -> DataFrame:
     """Per day and repeated id: its copies, its different versions, and the fields that differ."""
 
     def varies(name: str) -> Column:
-        # Inside a struct, null is a value like any other.
-        return F.min(F.struct(name)) != F.max(F.struct(name))
+        # A hash makes null a value like any other, and keeps text out of the second shuffle.
+        return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
 
     versions = _identified(records).groupBy(*DAY_KEY, *CORE_FIELDS).count()
     finite_price = F.when(is_finite(F.col("price")), F.col("price"))

@@ -16,12 +16,7 @@ from shelfline.plans.cleaning.products import (
 )
 from shelfline.plans.snapshots import DAY_KEY
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
-from shelfline.sources.partitions import (
-    WriteMeter,
-    append_partitions,
-    compact_files,
-    scan_partitions,
-)
+from shelfline.sources.partitions import append_partitions, compact_files, scan_partitions
 from shelfline.sources.scratch import materialize
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
@@ -42,15 +37,16 @@ class IncrementalCleanZone:
         return f"{self.root}/_invalid"
 
     def merge(self, records: DataFrame) -> list[str]:
-        """Merge raw records, rewriting only their days, which are returned. Safe to repeat."""
-        spark = records.sparkSession
-        meter = WriteMeter(pick_survivors(type_records(records)))
-        arrivals = materialize(meter.rows)
-        days = meter.result().days
+        """Merge raw records, rewriting only their days, which are returned.
 
+        This is safe to repeat. ``records`` is read three times, so it should be a stored table.
+        """
+        spark, days, arrivals = records.sparkSession, distinct_days(records), type_records(records)
         stored = scan_partitions(spark, self.root, TYPED_RECORD, days)
         invalid = scan_partitions(spark, self.invalid_root, TYPED_RECORD, days)
-        append_partitions(compact_files(arrivals.where(~is_valid())), self.invalid_root)
+
+        newly_invalid = pick_survivors(arrivals.where(~is_valid()))
+        append_partitions(compact_files(newly_invalid), self.invalid_root)
         survivors = pick_survivors(arrivals.unionByName(stored).unionByName(invalid))
         write_clean_days(finish_survivors(survivors), self.root, days)
         return days

@@ -31,7 +31,7 @@ def repair_categories(spark: SparkSession, clean_root: str) -> DataFrame:
     usage = materialize(scan_clean_days(spark, clean_root).groupBy("category", "dt").count())
     illegal = usage.where(CATEGORY_IS_LEGAL.violation())
     affected = scan_clean_days(spark, clean_root, distinct_days(illegal))
-    write_clean_days(affected.withColumn("category", legal_category()), clean_root)
+    write_clean_days(affected.withColumn("category", legal_category()), clean_root, compact=False)
 
     repairs = illegal.groupBy("category", legal_category().alias("repaired_category")).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_days")

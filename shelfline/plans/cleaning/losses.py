@@ -24,6 +24,7 @@ from shelfline.sources.tables import read_table
 REJECTED_RECORD = struct_of(*ARCHIVED_RECORD, reason=TEXT)
 
 _TYPED_FIELDS = NUMBER_TYPES | dict.fromkeys(DIMENSIONS, "double") | {"created_at": "date"}
+_UNALTERED_FIELDS = ("title", "tags", "warrantyinformation", "shippinginformation", "source")
 
 
 def _drop_reason() -> Column:
@@ -94,11 +95,13 @@ def count_cast_failures(records: DataFrame) -> DataFrame:
 
 def dropped_records(records: DataFrame) -> DataFrame:
     """Every raw record that does not become a clean row, unchanged, with the ``reason``."""
-    typed = type_records(records.withColumn("raw", F.struct("*")), "raw")
+    altered = [name for name in records.columns if name not in _UNALTERED_FIELDS]
+    typed = type_records(records.withColumn("raw", F.struct(*altered)), "raw")
     order = [name for name in SURVIVOR_ORDER if name in TYPED_RECORD.names]
     flagged = flag_survivors(typed, DAY_KEY, [*order, "raw"], "survives")
     reason = F.when(F.col("survives"), _drop_reason()).otherwise("duplicate")
-    return flagged.select("raw.*", reason.alias("reason")).where("reason IS NOT NULL")
+    judged = flagged.select("raw.*", *_UNALTERED_FIELDS, reason.alias("reason"))
+    return judged.where("reason IS NOT NULL").select(*records.columns, "reason")
 
 
 def store_rejects(records: DataFrame, root: str) -> int:

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 from shelfline.dates import resolve_batch_date
 from shelfline.operators.days import rows_per_day
+from shelfline.operators.hot_keys import shuffle_width
 from shelfline.plans.cleaning.products import clean_records
 from shelfline.plans.ingest.raw_files import lay_out_lines
 from shelfline.plans.results import flat, with_day_totals
 from shelfline.schemas import LONG, TEXT, struct_of
+from shelfline.sources import filesystem
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
-from shelfline.sources.partitions import require_days
+from shelfline.sources.partitions import day_folder, require_days
 from shelfline.sources.raw_zone import scan_raw_jsonl
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table, small_frame
 
 log = logging.getLogger(__name__)
 
+MIN_FILE_BYTES = 16 * 2**20
+
 
 def transform_days(spark: SparkSession, stores: Stores, days: Sequence[str]) -> int:
     """Replace ``days`` in the clean zone, all in one job, and return the number of clean rows.
@@ -28,7 +32,10 @@ def transform_days(spark: SparkSession, stores: Stores, days: Sequence[str]) ->
     """
     require_days(spark, stores.raw, days)
     cleaned = clean_records(scan_raw_jsonl(spark, stores.raw, days))
-    written = write_clean_days(cleaned, stores.clean, days)
+    # Deduplication leaves each day spread over all tasks. Only small days must be gathered again.
+    raw_bytes = sum(filesystem.size_in_bytes(spark, day_folder(stores.raw, day)) for day in days)
+    is_small = raw_bytes < len(days) * shuffle_width(cleaned) * MIN_FILE_BYTES
+    written = write_clean_days(cleaned, stores.clean, days, compact=is_small)
     log.info("Wrote %d clean rows of %d days to %s", written.n_rows, len(days), stores.clean)
     return written.n_rows
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfline.functions.json_text import is_json_object, parse_object, quote_numbers
+from shelfline.operators.columns import lower_names
 from shelfline.schemas import API_RECORD, pick, struct_of
 
 RECORDS_KEY = "products"
@@ -57,9 +58,6 @@ def unnest_pages(
     return (
         pages.select(*keep, F.posexplode(page[field]).alias("position", "record"))
         .where(F.col("record").isNotNull())
-        .select(
-            *keep,
-            (F.col("position") + 1).alias("record_no"),
-            *(F.col("record")[name].alias(name.lower()) for name in record.names),
-        )
+        .select(*keep, (F.col("position") + 1).alias("record_no"), "record.*")
+        .transform(lower_names)
     )

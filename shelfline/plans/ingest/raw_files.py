@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.hot_keys import Lookup, shuffle_width
 from shelfline.plans.results import with_day_totals
+from shelfline.schemas import LONG, TEXT, struct_of
 from shelfline.sources import filesystem
 from shelfline.sources.partitions import list_days, scan_partitions
-from shelfline.sources.raw_zone import STORED_LINE, scan_raw_lines, write_raw_lines
+from shelfline.sources.raw_zone import STORED_LINE, list_raw_files, scan_raw_lines, write_raw_lines
 from shelfline.sources.stores import Stores
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_table, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +26,7 @@ LINES_PER_COMPACT_FILE = 1_000_000
 LINES_PER_LANDED_FILE = 50_000
 
 _JOURNALS = "_compaction"
-_COMPLETE = "_complete"
-_RECOVERED = "_recovered"
+_RECOVERED = "recovered"
 
 
 def lay_out_lines(lines: DataFrame, raw_root: str) -> list[str]:
@@ -58,13 +58,13 @@ def recover_compactions(spark: SparkSession, raw_root: str) -> None:
     """Put back every line that an interrupted compaction took out of the zone."""
     for name in filesystem.list_names(spark, f"{raw_root}/{_JOURNALS}"):
         journal = f"{raw_root}/{_JOURNALS}/{name}"
-        markers = filesystem.list_names(spark, journal)
-        if _COMPLETE not in markers or _RECOVERED in markers:
+        is_complete = filesystem.is_marked(spark, journal, filesystem.COMPLETE)
+        if not is_complete or filesystem.is_marked(spark, journal, _RECOVERED):
             continue
         present = scan_raw_lines(spark, raw_root, list_days(spark, journal))
         missing = scan_partitions(spark, journal, STORED_LINE).exceptAll(present)
         written = write_raw_lines(missing, raw_root, LINES_PER_COMPACT_FILE, append=True)
-        filesystem.make_folder(spark, f"{journal}/{_RECOVERED}")
+        filesystem.mark(spark, journal, _RECOVERED)
         log.warning("Put back %d lines from %s, which may now be deleted", written.n_rows, journal)
 
 
@@ -76,11 +76,12 @@ def compact_days(
 ) -> None:
     """Rewrite the given days, or all, as the fewest files of at most ``max_lines`` lines each."""
     recover_compactions(spark, raw_root)
-    with filesystem.work_folder(spark, f"{raw_root}/{_JOURNALS}") as journal:
-        lines = scan_raw_lines(spark, raw_root, days)
-        lines.write.mode("append").partitionBy("dt").parquet(journal)
-        filesystem.make_folder(spark, f"{journal}/{_COMPLETE}")
-        written = write_raw_lines(_fill_files(spark, journal, max_lines), raw_root, max_lines)
+    journal = filesystem.OwnFolder(spark, f"{raw_root}/{_JOURNALS}")
+    lines = scan_raw_lines(spark, raw_root, days)
+    lines.write.mode("append").partitionBy("dt").parquet(journal.path)
+    filesystem.mark(spark, journal.path, filesystem.COMPLETE)
+    written = write_raw_lines(_fill_files(spark, journal.path, max_lines), raw_root, max_lines)
+    journal.remove()
     log.info("Compacted %d lines of %d days", written.n_rows, len(written.days))
 
 
@@ -88,15 +89,18 @@ def compact_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the files of ``raw_lines`` and describe each day before and after."""
     lines = read_table(spark, sf_dir, "raw_lines")
     stores = Stores.scratch(spark)
-    lay_out_lines(lines, stores.raw)
+    days = lay_out_lines(lines, stores.raw)
     compact_days(spark, stores.raw)
 
-    compacted = scan_raw_lines(spark, stores.raw)
-    days = lines.groupBy("dt").agg(F.count_distinct("file_path").alias("files_before"))
-    files = compacted.select("dt", F.input_file_name().alias("file"))
+    before = lines.groupBy("dt").agg(F.count_distinct("file_path").alias("files_before"))
+    after = small_frame(
+        spark,
+        [(day, len(list_raw_files(spark, stores.raw, day))) for day in days],
+        struct_of(dt=TEXT, files_after=LONG),
+    )
     return with_day_totals(
-        with_day_totals(days, files, files_after=F.count_distinct("file")),
-        compacted,
+        before.join(after, "dt"),
+        scan_raw_lines(spark, stores.raw),
         n_lines=F.count("*"),
         n_distinct_lines=F.count_distinct("line_text"),
         text_bytes=F.sum(F.octet_length("line_text")),

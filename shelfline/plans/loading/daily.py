@@ -69,7 +69,7 @@ def _status(failed: list[str] | None, stores: Stores) -> str:
 def _loaded_rows(spark: SparkSession, stores: Stores, days: Sequence[str]) -> DataFrame:
     if stores.warehouse is None:
         return empty_frame(spark, CLEAN_PRODUCT)
-    return stores.warehouse.read(spark).where(on_days(days))
+    return stores.warehouse.read(spark, days)
 
 
 def run_days(

@@ -24,7 +24,8 @@ def load_days(
     """Load days of the clean zone, unchecked, and return the number of rows loaded."""
     if stores.warehouse is not None:
         require_days(spark, stores.clean, days)
-    return load_table(scan_clean_days(spark, stores.clean, days), stores.warehouse, mode)
+    products = scan_clean_days(spark, stores.clean, days)
+    return load_table(products, stores.warehouse, mode, compact=False)
 
 
 def load_day(

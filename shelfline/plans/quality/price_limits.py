@@ -18,12 +18,15 @@ DEVIATIONS = 3
 
 # One odd price among ten lies exactly three deviations out. Rounding must not push it over.
 _ROUNDING_MARGIN = 1 + 1e-11
+# Within this many deviations of the previous mean, the variance is good to twelve digits.
+_MAX_SHIFT = 30
 
 
 def _trim_once(prices: DataFrame, state: Lookup, deviations: float) -> DataFrame:
     """Measure the prices within each unsettled category's bounds, and narrow the bounds."""
     n, log_price = F.col("n"), F.col("log_price")
-    # Measuring from the previous mean keeps the variance of close prices from cancelling out.
+    # Measuring from the previous mean keeps the variance of close prices from cancelling out. If
+    # that mean lies far outside them, this pass only moves it.
     offset = log_price - F.col("mean")
     shift = F.sum(n * offset) / F.sum(n)
     variance = F.greatest(F.sum(n * offset * offset) / F.sum(n) - shift * shift, F.lit(0.0))
@@ -38,16 +41,18 @@ def _trim_once(prices: DataFrame, state: Lookup, deviations: float) -> DataFrame
             F.max("price").alias("greatest_price"),
             (F.first("mean") + shift).alias("mean"),
             (deviations * F.sqrt(variance)).alias("reach"),
+            (F.abs(shift) <= _MAX_SHIFT * F.sqrt(variance)).alias("is_precise"),
         )
     )
     least, greatest = F.log("least_price"), F.log("greatest_price")
     low = F.col("mean") - F.col("reach") * _ROUNDING_MARGIN
     high = F.col("mean") + F.col("reach") * _ROUNDING_MARGIN
+    is_precise = F.col("is_precise")
     return measured.withColumns(
         {
-            "low": F.greatest(low, least),
-            "high": F.least(high, greatest),
-            "is_settled": (least == greatest) | ((low <= least) & (greatest <= high)),
+            "low": F.greatest(F.when(is_precise, low), least),
+            "high": F.least(F.when(is_precise, high), greatest),
+            "is_settled": (least == greatest) | (is_precise & (low <= least) & (greatest <= high)),
         }
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.columns import project_fields, stamp_lineage
+from shelfline.operators.columns import lower_names, project_fields, stamp_lineage
 from shelfline.plans.ingest.pages import is_good_page, unnest_pages
 from shelfline.plans.ingest.raw_files import lay_out_lines
 from shelfline.plans.results import flat
@@ -22,7 +22,7 @@ def page_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def api_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``raw_products`` reduced to the twelve fields that are kept of an API record."""
     records = project_fields(read_table(spark, sf_dir, "raw_products"), API_RECORD)
-    return flat(records.toDF(*map(str.lower, records.columns)))
+    return flat(lower_names(records))
 
 
 def restamped_records(spark: SparkSession, sf_dir: str) -> DataFrame:

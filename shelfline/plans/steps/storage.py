@@ -43,7 +43,7 @@ def ensured_table_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's totals in a table of ``staged_products`` that was ensured again once filled."""
     warehouse = Stores.scratch(spark).warehouse
     warehouse.ensure_table(spark)
-    warehouse.append(read_table(spark, sf_dir, "staged_products"))
+    warehouse.append(compact_files(read_table(spark, sf_dir, "staged_products")))
     warehouse.ensure_table(spark)
     return _totals_per_day(warehouse.read(spark))
 

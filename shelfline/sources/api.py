@@ -10,7 +10,6 @@ from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfline.schemas import API_PAGE, pick
 
@@ -21,6 +20,8 @@ CONCURRENT_REQUESTS = 8
 FETCHED_PAGE = pick(
     API_PAGE, "page_skip", "page_limit", "fetched_at", "elapsed_ms", "http_status", "body"
 )
+_ARROW_TYPES = pa.int64(), pa.int32(), pa.timestamp("us"), pa.int32(), pa.int32(), pa.string()
+_ARROW_PAGE = pa.schema(zip(FETCHED_PAGE.names, _ARROW_TYPES, strict=True))
 
 
 def scan_paged_api(
@@ -44,7 +45,6 @@ def scan_paged_api(
 
     Every action on the result repeats the requests, so store it before using it twice.
     """
-    arrow_schema = to_arrow_schema(FETCHED_PAGE)
 
     # Both functions are nested so that they travel with the task and need no installed package.
     def request(skip: int) -> tuple[int | None, str | None]:
@@ -63,7 +63,7 @@ def scan_paged_api(
             status, body = request(skip)
             elapsed_ms = round(1000 * (time.monotonic() - started))
             page = (skip, page_size, fetched_at, elapsed_ms, status, body)
-            yield pa.record_batch([[value] for value in page], schema=arrow_schema)
+            yield pa.record_batch([[value] for value in page], schema=_ARROW_PAGE)
             if body is None:
                 return
 

@@ -13,9 +13,16 @@ from shelfline.sources.partitions import (
 )
 
 
-def write_clean_days(products: DataFrame, root: str, days: Iterable[str] = ()) -> Written:
-    """Replace the days of ``products`` by few files each. Those of ``days`` without rows end empty."""
-    rows = compact_files(products.select(CLEAN_PRODUCT.names))
+def write_clean_days(
+    products: DataFrame, root: str, days: Iterable[str] = (), *, compact: bool = True
+) -> Written:
+    """Replace the days of ``products``, and empty those of ``days`` that have no row.
+
+    ``compact`` costs a shuffle, which rows that will make large files anyway can do without.
+    """
+    rows = products.select(CLEAN_PRODUCT.names)
+    if compact:
+        rows = compact_files(rows)
     return overwrite_partitions(rows, root, days, store_empty_days=True)
 
 

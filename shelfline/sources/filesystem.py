@@ -1,11 +1,11 @@
 """Folder listings and renames on any file system that the session can read (HDFS, S3, local)."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+COMPLETE = "complete"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,8 +20,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents. Being atomic, this also serves to set a marker."""
+    """Create a folder and its parents."""
     system, location = _locate(spark, folder)
     if not system.mkdirs(location):
         raise OSError(f"cannot create {folder}")
@@ -34,11 +40,25 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-@contextmanager
-def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A newly made folder under ``parent``, removed if the work succeeds and kept if it fails."""
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    yield folder
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
+def mark(spark: SparkSession, folder: str, marker: str) -> None:
+    """Set a marker on a folder, atomically. Spark's readers pass over it."""
+    make_folder(spark, f"{folder}/_{marker}")
+
+
+def is_marked(spark: SparkSession, folder: str, marker: str) -> bool:
+    """Whether :func:`mark` has set that marker on the folder."""
+    system, location = _locate(spark, f"{folder}/_{marker}")
+    return system.exists(location)
+
+
+class OwnFolder:
+    """A new folder with a random name. No other kind of path can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._system.delete(self._location, True)

@@ -1,7 +1,11 @@
-"""A warehouse outside Spark, reached over JDBC."""
+"""A warehouse outside Spark, reached over JDBC.
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+Tasks commit their inserts one by one, and a task that is lost after its commit runs again. So they
+write to a staging table, which is counted and then moved into the real table in one transaction.
+"""
+
+import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -9,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.values import is_finite
+from shelfline.operators.columns import lower_names
 from shelfline.operators.days import rows_per_day
 from shelfline.schemas import CLEAN_PRODUCT, DOUBLE
 from shelfline.sources.partitions import Written
 from shelfline.sources.tables import empty_frame
+from shelfline.sources.warehouse import day_predicate
 
 REQUIRED_SETTINGS = ("url", "table", "user", "password")
+OPTIONAL_SETTINGS = ("connections", "tags_sql")
 
 _ROWS_PER_INSERT = 10_000
 
@@ -23,15 +30,16 @@ _FINITE_ONLY = ("jdbc:db2:", "jdbc:derby:", "jdbc:mariadb:", "jdbc:mysql:", "jdb
 
 
 class LoadMismatchError(RuntimeError):
-    """The table does not hold the number of rows that were sent."""
+    """The staging table does not hold the number of rows that were sent."""
 
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
     """An external table, written by up to ``connections`` tasks at once.
 
-    ``tags`` travels as JSON text. Columns are created in upper case, so that standard SQL can name
-    them without quotes.
+    Columns are created in upper case, so that standard SQL can name them without quotes. ``tags``
+    travels as JSON text; for a table that has it as a semi-structured column, give the conversion
+    in ``tags_sql``, such as ``PARSE_JSON(tags)``.
     """
 
     url: str
@@ -39,77 +47,89 @@ class JdbcWarehouse:
     user: str
     password: str = field(repr=False)
     connections: int = 8
+    tags_sql: str = "tags"
 
     @classmethod
-    def from_settings(cls, settings: Mapping[str, str | None]) -> Self | None:
-        """The warehouse that the settings describe, or None if any of them is unset or empty."""
-        values = [settings.get(name) for name in REQUIRED_SETTINGS]
-        if not all(values):
-            return None
-        return cls(*values, connections=int(settings.get("connections") or cls.connections))
+    def from_settings(cls, settings: Mapping[str, object]) -> Self | None:
+        """The warehouse that the settings describe, or None if a required one is unset or empty."""
+        required = [settings.get(name) for name in REQUIRED_SETTINGS]
+        optional = {name: settings[name] for name in OPTIONAL_SETTINGS if name in settings}
+        return cls(*required, **optional) if all(required) else None
 
     def ensure_table(self, spark: SparkSession) -> None:
-        self._write(empty_frame(spark, CLEAN_PRODUCT), "ignore")
+        self._write(empty_frame(spark, CLEAN_PRODUCT), self.name, "ignore")
 
     def append(self, rows: DataFrame) -> Written:
-        return self._send(rows, rows_per_day(rows))
+        return self._load(rows, rows_per_day(rows), days_to_clear=())
 
     def replace_days(self, rows: DataFrame, days: Iterable[str] = ()) -> Written:
-        sending = rows_per_day(rows)
-        with self._connect(rows.sparkSession) as connection:
-            delete = connection.prepareStatement(f"DELETE FROM {self.name} WHERE dt = ?")
-            for day in sorted({*days, *sending}):
-                delete.setString(1, day)
-                delete.executeUpdate()
-        return self._send(rows, sending)
+        counts = rows_per_day(rows)
+        return self._load(rows, counts, days_to_clear=sorted({*days, *counts}))
 
     def days(self, spark: SparkSession) -> list[str]:
-        return sorted(self._stored_per_day(spark))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        one_per_day = [f"dt = '{day}'" for day in self.days(spark)]
-        stored = spark.read.jdbc(
-            self.url, self.name, predicates=one_per_day or None, properties=self._login()
+        return sorted(self._count_days(spark, self.name))
+
+    def read(self, spark: SparkSession, days: Iterable[str] | None = None) -> DataFrame:
+        one_per_day = [day_predicate(day) for day in (self.days(spark) if days is None else days)]
+        if not one_per_day:
+            return empty_frame(spark, CLEAN_PRODUCT)
+        stored = spark.read.jdbc(self.url, self.name, predicates=one_per_day, properties=self._login)
+        return (
+            lower_names(stored)
+            .withColumn("tags", F.from_json("tags", CLEAN_PRODUCT["tags"].dataType))
+            .select([F.col(column.name).cast(column.dataType) for column in CLEAN_PRODUCT])
         )
-        stored = stored.toDF(*(name.lower() for name in stored.columns))
-        tags = F.from_json("tags", CLEAN_PRODUCT["tags"].dataType)
-        columns = [F.col(f.name).cast(f.dataType) for f in CLEAN_PRODUCT]
-        return stored.withColumn("tags", tags).select(columns)
-
-    def _send(self, rows: DataFrame, sending: Mapping[str, int]) -> Written:
-        """Insert and count again: a task that is lost after its commit inserts its rows twice."""
-        spark = rows.sparkSession
-        before = self._stored_per_day(spark)
-        self._write(rows.repartition(self.connections), "append")
-        after = self._stored_per_day(spark)
-        wrong = [day for day, n in sending.items() if after.get(day, 0) != before.get(day, 0) + n]
-        if wrong:
-            raise LoadMismatchError(f"{self.name} has the wrong row count for {sorted(wrong)}")
-        return Written(sum(sending.values()), sorted(sending))
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
+
+    def _load(
+        self, rows: DataFrame, counts: dict[str, int], days_to_clear: Iterable[str]
+    ) -> Written:
+        spark, staging = rows.sparkSession, f"{self.name}_load_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(CLEAN_PRODUCT.names)
+        values = ", ".join(self.tags_sql if name == "tags" else name for name in CLEAN_PRODUCT.names)
+        self._write(empty_frame(spark, CLEAN_PRODUCT), staging, "errorifexists")
+        try:
+            self._write(rows.coalesce(self.connections), staging, "append")
+            if self._count_days(spark, staging) != counts:
+                raise LoadMismatchError(f"{staging} does not hold exactly the rows that were sent")
+            self._commit(
+                spark,
+                *(f"DELETE FROM {self.name} WHERE {day_predicate(day)}" for day in days_to_clear),
+                f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {staging}",
+            )
+        finally:
+            self._commit(spark, f"DROP TABLE {staging}")
+        return Written(sum(counts.values()), list(counts))
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         if self.url.startswith(_FINITE_ONLY):
             doubles = {f.name: F.col(f.name) for f in CLEAN_PRODUCT if f.dataType == DOUBLE}
             rows = rows.withColumns({name: F.when(is_finite(x), x) for name, x in doubles.items()})
-        rows = rows.withColumn("tags", F.to_json("tags")).toDF(*map(str.upper, rows.columns))
-        rows.write.options(
-            batchsize=_ROWS_PER_INSERT, createTableColumnTypes="DT VARCHAR(10)"
-        ).jdbc(self.url, self.name, mode, self._login())
-
-    def _stored_per_day(self, spark: SparkSession) -> dict[str, int]:
-        counts = f"(SELECT dt, COUNT(*) AS n_rows FROM {self.name} GROUP BY dt) counts"
-        stored = spark.read.jdbc(self.url, counts, properties=self._login())
+        # PostgreSQL departs from the standard and reads unquoted names in lower case.
+        fold = str.lower if self.url.startswith("jdbc:postgresql:") else str.upper
+        rows = rows.withColumn("tags", F.to_json("tags")).toDF(*map(fold, rows.columns))
+        options = {"batchsize": _ROWS_PER_INSERT, "createTableColumnTypes": fold("dt varchar(10)")}
+        rows.write.options(**options).jdbc(self.url, table, mode, self._login)
+
+    def _count_days(self, spark: SparkSession, table: str) -> dict[str, int]:
+        counts = f"(SELECT dt, COUNT(*) AS n_rows FROM {table} GROUP BY dt) counts"
+        stored = spark.read.jdbc(self.url, counts, properties=self._login)
         return {day: int(n_rows) for day, n_rows in stored.collect()}
 
-    def _login(self) -> dict[str, str]:
-        return {"user": self.user, "password": self.password}
-
-    @contextmanager
-    def _connect(self, spark: SparkSession) -> Iterator:
-        """A plain connection for DELETE, which Spark's JDBC source cannot issue."""
+    def _commit(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements that Spark's JDBC source cannot issue, all or none of them."""
         manager = spark._jvm.java.sql.DriverManager
         connection = manager.getConnection(self.url, self.user, self.password)
         try:
-            yield connection
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
         finally:
             connection.close()
+
+    @property
+    def _login(self) -> dict[str, str]:
+        return {"user": self.user, "password": self.password}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfline.functions.json_text import may_be_respelled, parse_object
+from shelfline.operators.columns import lower_names
 from shelfline.schemas import RAW_RECORD, TEXT, struct_of
 from shelfline.sources import filesystem
 from shelfline.sources.partitions import (
@@ -37,8 +38,8 @@ _DECIMAL_FIELDS = ("price", "rating", "weight")
 
 
 def _with_json_keys(records: DataFrame, schema: StructType) -> DataFrame:
-    fields = [F.col(name.lower()).alias(name) for name in schema.names]
-    return compact_files(records.select(*fields, "dt"))
+    keys = [*schema.names, "dt"]
+    return compact_files(records.select(*map(str.lower, keys)).toDF(*keys))
 
 
 def write_raw_jsonl(
@@ -101,7 +102,8 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     return (
         lines.select(record.alias("record"), "dt")
         .where(F.col("record").isNotNull())
-        .select(*(F.col("record")[name].alias(name.lower()) for name in schema.names), "dt")
+        .select("record.*", "dt")
+        .transform(lower_names)
     )
 
 

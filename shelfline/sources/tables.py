@@ -18,10 +18,18 @@ TABLES = {
     "quality_rules": schemas.QUALITY_RULE,
 }
 
+# JSON text compresses so well that a table too small for Spark to split can still be slow to parse.
+# These columns spread its rows evenly.
+_JSON_TABLE_KEYS = {"api_pages": ["request_id"], "raw_lines": ["file_path", "line_no"]}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder``, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    n_cores = spark.sparkContext.defaultParallelism
+    if name in _JSON_TABLE_KEYS and 2 * rows.rdd.getNumPartitions() <= n_cores:
+        return rows.repartition(n_cores, *_JSON_TABLE_KEYS[name])
+    return rows
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Parquet table that is replaced as a whole, and atomically."""
 
-from dataclasses import dataclass
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,39 +8,46 @@ from pyspark.sql.types import StructType
 from shelfline.sources import filesystem
 from shelfline.sources.tables import empty_frame
 
-# Versions take turns in this many folders, so storage stays bounded and a reader of one version
-# is safe while the next two are published.
-_SLOTS = 3
+# A reader of one version is safe while the next two are published.
+KEPT_VERSIONS = 3
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """Each version is written beside the current one and counts only once its marker is set.
 
     A version may therefore be computed from the one before, and a failed write leaves that one
-    readable. There must be a single writer.
+    readable. There must be a single writer. It clears away its own older versions, but never those
+    of an earlier run.
     """
 
-    root: str
-    schema: StructType
+    def __init__(self, root: str, schema: StructType):
+        self.root = root
+        self.schema = schema
+        self._published: deque[filesystem.OwnFolder] = deque()
 
     def version(self, spark: SparkSession) -> int:
         """The number of the current version, from 0; -1 before the first."""
-        return max(map(int, filesystem.list_names(spark, f"{self.root}/versions")), default=-1)
+        return self._current(spark)[0]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of the current version."""
-        version = self.version(spark)
-        if version < 0:
+        _, folder_name = self._current(spark)
+        if folder_name is None:
             return empty_frame(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self._slot(version))
+        return spark.read.schema(self.schema).parquet(f"{self.root}/{folder_name}")
 
     def publish(self, rows: DataFrame) -> None:
         """Make ``rows`` the next version."""
         spark = rows.sparkSession
-        version = self.version(spark) + 1
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self._slot(version))
-        filesystem.make_folder(spark, f"{self.root}/versions/{version}")
-
-    def _slot(self, version: int) -> str:
-        return f"{self.root}/slot-{version % _SLOTS}"
+        folder = filesystem.OwnFolder(spark, self.root, f"version-{self.version(spark) + 1:010d}-")
+        rows.select(self.schema.names).write.mode("append").parquet(folder.path)
+        filesystem.mark(spark, folder.path, filesystem.COMPLETE)
+        self._published.append(folder)
+        if len(self._published) > KEPT_VERSIONS:
+            self._published.popleft().remove()
+
+    def _current(self, spark: SparkSession) -> tuple[int, str | None]:
+        for name in reversed(filesystem.list_names(spark, self.root)):
+            if filesystem.is_marked(spark, f"{self.root}/{name}", filesystem.COMPLETE):
+                return int(name.split("-")[1]), name
+        return -1, None

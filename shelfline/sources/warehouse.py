@@ -4,13 +4,15 @@ import json
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from shelfline.dates import resolve_batch_date
+from shelfline.operators.columns import lower_names
+from shelfline.operators.days import on_days
 from shelfline.schemas import CLEAN_PRODUCT
 from shelfline.sources.partitions import WriteMeter, Written, compact_files, list_days
 from shelfline.sources.tables import empty_frame
@@ -41,8 +43,8 @@ class Warehouse(Protocol):
     def days(self, spark: SparkSession) -> list[str]:
         """The days that have been loaded, oldest first."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the clean zone's column types."""
+    def read(self, spark: SparkSession, days: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given days, or of all, with the clean zone's column types."""
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ class CatalogWarehouse:
         if empty_days := set(days).difference(written.days):
             nothing = empty_frame(spark, WAREHOUSE_PRODUCT).drop("dt")
             for day in sorted(empty_days.intersection(self.days(spark))):
-                partition = f"PARTITION (dt = '{resolve_batch_date(day)}')"
+                partition = f"PARTITION ({day_predicate(day)})"
                 spark.sql(f"{overwrite} {partition} BY NAME SELECT * FROM {{rows}}", rows=nothing)
         return written
 
@@ -83,12 +85,14 @@ class CatalogWarehouse:
         partitions = spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(row.partition.removeprefix("dt=") for row in partitions)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_PRODUCT]
-        return spark.table(self.name).select(columns)
+    def read(self, spark: SparkSession, days: Iterable[str] | None = None) -> DataFrame:
+        stored = spark.table(self.name).select(CLEAN_PRODUCT.names)
+        if days is not None:
+            stored = stored.where(on_days(days))
+        return stored.withColumn("tags", F.col("tags").cast("array<string>"))
 
     def _insert(self, rows: DataFrame, statement: str) -> Written:
-        meter = WriteMeter(compact_files(rows).withColumn("tags", F.col("tags").cast("variant")))
+        meter = WriteMeter(rows.withColumn("tags", F.col("tags").cast("variant")))
         rows.sparkSession.sql(f"{statement} BY NAME SELECT * FROM {{rows}}", rows=meter.rows)
         return meter.result()
 
@@ -100,18 +104,29 @@ class CatalogWarehouse:
             raise ValueError(f"{self.name} is not a Parquet table partitioned by dt")
 
 
+def day_predicate(day: str) -> str:
+    """SQL that selects one day. Anything but a date is refused."""
+    return f"dt = '{date.fromisoformat(day)}'"
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def load_table(
-    rows: DataFrame, target: Warehouse | None, mode: LoadMode = "append", days: Iterable[str] = ()
+    rows: DataFrame,
+    target: Warehouse | None,
+    mode: LoadMode = "append",
+    days: Iterable[str] = (),
+    *,
+    compact: bool = True,
 ) -> int:
     """Load clean rows, creating the table if it is missing, and return how many were loaded.
 
     Columns are matched by name, ignoring case. ``append`` doubles a day that is loaded twice;
     ``replace_days`` does not, and also empties those of ``days`` that have no row. Without a target
-    the load is skipped. A failed write raises.
+    the load is skipped. A failed write raises. Rows that come from well-sized daily files can do
+    without ``compact``, and are then not shuffled.
     """
     if mode not in ("append", "replace_days"):
         raise ValueError(f"unknown load mode {mode!r}")
@@ -119,7 +134,9 @@ def load_table(
         log.warning("No warehouse is configured; the load is skipped")
         return 0
     target.ensure_table(rows.sparkSession)
-    rows = rows.toDF(*(name.lower() for name in rows.columns)).select(CLEAN_PRODUCT.names)
+    rows = lower_names(rows).select(CLEAN_PRODUCT.names)
+    if compact:
+        rows = compact_files(rows)
     written = target.append(rows) if mode == "append" else target.replace_days(rows, days)
     log.info("Loaded %d rows of %d days into %s", written.n_rows, len(written.days), target.name)
     return written.n_rows

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.plans.cleaning.incremental import IncrementalCleanZone
 from shelfline.sources.clean_zone import scan_clean_days
 from shelfline.sources.raw_zone import parse_lines
-from shelfline.sources.scratch import scratch_folder
+from shelfline.sources.scratch import materialize, scratch_folder
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 from shelfline.streaming.job import StreamJob, replay, seconds
@@ -22,7 +22,7 @@ class LineCleaner(StreamJob):
         return parse_lines(stream)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.zone.merge(batch)
+        self.zone.merge(materialize(batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return scan_clean_days(spark, self.zone.root)

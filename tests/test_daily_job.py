@@ -73,6 +73,14 @@ def test_a_day_that_never_landed_is_not_transformed_to_nothing(spark, stores):
     assert scan_clean_days(spark, stores.clean).count() == 1
 
 
+def test_only_a_small_day_is_gathered_into_one_file(spark, stores, setting, monkeypatch):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    extract_days(pages(spark, page(*map(item, range(50)))), stores.raw)
+    assert (transform_day(spark, stores, DAY_1), len(data_files(stores.clean))) == (50, 1)
+    monkeypatch.setattr("shelfline.plans.cleaning.transform.MIN_FILE_BYTES", 1)
+    assert (transform_day(spark, stores, DAY_1), len(data_files(stores.clean))) == (50, 8)
+
+
 @pytest.fixture
 def four_days(spark):
     return pages(

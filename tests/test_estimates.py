@@ -75,14 +75,14 @@ def test_trimming_peels_as_long_as_needed_and_keeps_borderline_prices(spark, joi
     groups = {
         "peeled": [10.0] * 30 + [10 * math.exp(4.0**-n) for n in range(6)],
         "exactly three deviations": [7.3] * 9 + [730.0],
-        "close": [999_999.98, 999_999.99],
+        "close": [999_999.998, 999_999.999] * 8 + [0.01],
         "single": [0.1],
     }
     pairs = [(category, price) for category, prices in groups.items() for price in prices]
     rows = [product(n, category=category, price=price) for n, (category, price) in enumerate(pairs)]
     found = stable_price_ranges(products(spark, *rows)).collect()
     assert_same_rows(found, [trim(*group) for group in groups.items()])
-    assert sorted(row.n_removed for row in found) == [0, 0, 0, 6]
+    assert sorted(row.n_removed for row in found) == [0, 0, 1, 6]
 
 
 def test_long_tag_lists_count_in_full(spark, join_strategy):

@@ -1,11 +1,13 @@
 """Fetching, landing, quarantining and compacting. Broken bodies are made up for the tests."""
 
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 
 from shelfline.plans.ingest import raw_files
+from shelfline.plans.ingest.deliveries import audit_deliveries
 from shelfline.plans.ingest.extract import ExtractionError, extract_day
 from shelfline.plans.ingest.live import CatalogApi, fetch_catalog, fetch_day
 from shelfline.plans.ingest.malformed import QUARANTINED_LINE, quarantine_lines
@@ -16,6 +18,7 @@ from shelfline.sources.raw_zone import scan_raw_jsonl, write_raw_lines
 from tests.builders import (
     DAY_1,
     DAY_2,
+    NOON,
     data_files,
     item,
     line,
@@ -99,6 +102,19 @@ def test_the_quarantine_accounts_for_every_line_and_follows_a_rerun(spark, tmp_p
     assert scan_partitions(spark, root, QUARANTINED_LINE).isEmpty()
 
 
+def test_a_file_is_a_copy_only_with_the_same_lines_in_the_same_order(spark):
+    def file(name: str, texts: str, lag: int) -> list[dict]:
+        place = {"file_path": name, "landed_at": NOON + timedelta(days=lag)}
+        return [line(text, line_no=n, **place) for n, text in enumerate(texts, 1)]
+
+    delivered = lines(spark, *file("z", "aab", 0), *file("b", "aab", 3), *file("c", "aba", 1))
+    assert values(audit_deliveries(delivered), "file_path", "lag_days", "copy_of") == [
+        ("b", 3, "z"),
+        ("c", 1, None),
+        ("z", 0, None),
+    ]
+
+
 @pytest.fixture
 def scattered_texts(spark, stores):
     texts = ["", "", " \t", "{cut", "Ünï \x00", *(json.dumps(item(n % 9)) for n in range(20))]

@@ -3,10 +3,12 @@
 import io
 import json
 import urllib.error
+from dataclasses import replace
 from math import nan
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -94,6 +96,14 @@ def test_a_failed_version_leaves_the_earlier_one_readable(spark, tmp_path):
     assert (counter.version(spark), values(counter.read(spark), "id")) == (4, [4])
 
 
+def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path):
+    for n_versions in (1, 5):
+        writer = VersionedTable(str(tmp_path), struct_of(id=LONG))
+        for _ in range(n_versions):
+            writer.publish(spark.range(1))
+    assert sorted(int(path.name.split("-")[1]) for path in tmp_path.iterdir()) == [0, 3, 4, 5]
+
+
 @pytest.fixture(params=["catalog", "jdbc"])
 def warehouse(request, spark, stores):
     return stores.warehouse if request.param == "catalog" else rehearsal_warehouse(spark)
@@ -160,13 +170,23 @@ def test_an_incomplete_connection_means_no_warehouse(missing):
     assert JdbcWarehouse.from_settings(complete | {missing: None}) is None
 
 
-def test_rows_that_a_repeated_task_inserts_twice_are_noticed(spark, monkeypatch):
-    write = JdbcWarehouse._write
+def test_a_replacement_that_fails_in_the_database_leaves_the_day_as_it_was(spark):
+    warehouse = rehearsal_warehouse(spark)
+    load_table(products(spark, product(1)), warehouse)
+    with pytest.raises(Py4JJavaError, match="NO_SUCH_FUNCTION"):
+        misconfigured = replace(warehouse, tags_sql="no_such_function(tags)")
+        load_table(products(spark, product(2)), misconfigured, "replace_days")
+    assert values(warehouse.read(spark), "id") == [1]
+
+
+def test_rows_that_a_repeated_task_inserts_twice_never_reach_the_table(spark, monkeypatch):
+    warehouse, write = rehearsal_warehouse(spark), JdbcWarehouse._write
     monkeypatch.setattr(
         JdbcWarehouse, "_write", lambda self, rows, *rest: write(self, rows.union(rows), *rest)
     )
     with pytest.raises(LoadMismatchError):
-        load_table(products(spark, product()), rehearsal_warehouse(spark))
+        load_table(products(spark, product()), warehouse)
+    assert warehouse.days(spark) == []
 
 
 def made_up_api(failing_status: int | None = 200):

@@ -6,6 +6,7 @@ from shelfline.operators.days import distinct_days, on_days
 from shelfline.plans.cleaning.incremental import IncrementalCleanZone
 from shelfline.plans.cleaning.labels import repair_categories
 from shelfline.plans.cleaning.losses import REJECTED_RECORD, store_rejects
+from shelfline.plans.cleaning.price_units import rescaled_prices
 from shelfline.plans.cleaning.products import clean_records
 from shelfline.plans.history.versions import history_table, merge_into_history
 from shelfline.plans.loading.consistency import remove_repeats
@@ -67,6 +68,14 @@ def test_category_repairs_change_nothing_else_and_only_once(spark, stores):
     assert repair_categories(spark, stores.clean).isEmpty()
 
 
+def test_a_category_in_cents_is_corrected_but_a_single_outlier_is_not(spark):
+    loaded = products(spark, *(product(n, price=2.0) for n in range(4)))
+    in_cents = [product(n, price=210.0, dt=DAY_2) for n in (0, 1, 2, 99)]
+    one_outlier = [product(n, price=2.0 if n else 200.0, dt=DAY_3) for n in range(4)]
+    found = rescaled_prices(products(spark, *in_cents, *one_outlier), loaded)
+    assert values(found, "dt", "id", "corrected_price") == [(DAY_2, n, 2.1) for n in (0, 1, 2, 99)]
+
+
 def test_every_row_is_either_loaded_or_quarantined(spark, stores, tmp_path, join_strategy):
     def load(*rows):
         load_good_rows(products(spark, *rows), stores.warehouse, str(tmp_path))
