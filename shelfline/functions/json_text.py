@@ -63,7 +63,7 @@ def is_json_object(text: Column) -> Column:
 
 
 def quote_numbers(text: Column) -> Column:
-    """Put quotes round every bare number, so that parsing keeps its spelling (``1.50``, ``1e2``).
+    """Put quotes around every bare number, so that parsing keeps its spelling (``1.50``, ``1e2``).
 
     Valid JSON stays valid and invalid JSON stays invalid.
     """

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shelfline.functions.values import sum_or_zero
 
 ROW_KINDS = ("not_null", "between", "regex")
-KINDS = (*ROW_KINDS, "unique", "row_count")
 
 
 class QualityError(Exception):
@@ -51,9 +50,9 @@ class Check:
         return holds
 
     def violation(self) -> Column:
-        """Whether a row breaks the check; never null. Only for kinds that judge rows one by one."""
+        """Whether a row breaks the check; never null. Only for kinds that test single rows."""
         if self.kind not in ROW_KINDS:
-            raise ValueError(f"a {self.kind} check cannot judge a single row")
+            raise ValueError(f"a {self.kind} check does not apply to a single row")
         value = F.col(self.column)
         if self.kind == "not_null":
             return value.isNull()

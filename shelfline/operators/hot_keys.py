@@ -82,7 +82,8 @@ class Lookup:
     @classmethod
     def store(cls, entries: DataFrame, keys: Sequence[str]) -> Self:
         """Compute ``entries`` once and measure them."""
-        size = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(entries.columns)
+        as_text = F.struct("*").cast("string")
+        size = F.octet_length(as_text) + _BYTES_PER_FIELD * len(entries.columns)
         observation = Observation()
         stored = materialize(entries.observe(observation, F.sum(size).alias("n_bytes")))
         return cls(stored, keys, observation.get["n_bytes"] or 0)

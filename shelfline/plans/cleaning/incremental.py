@@ -1,5 +1,6 @@
 """Bring further records into days that are already clean, without rereading their raw files."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from shelfline.plans.cleaning.products import (
     type_records,
 )
 from shelfline.plans.snapshots import DAY_KEY
+from shelfline.sources.batch_log import BatchLog
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
-from shelfline.sources.partitions import append_partitions, compact_files, scan_partitions
+from shelfline.sources.partitions import scan_partitions
 from shelfline.sources.scratch import materialize
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
@@ -27,15 +29,12 @@ class IncrementalCleanZone:
     """A clean zone that always equals cleaning all records merged so far, in whatever order.
 
     An invalid record that wins is absent from the zone, yet must go on beating weaker records that
-    come later. Such records are therefore kept in a folder of their own.
+    come later. Such records are therefore kept in a log of their own. The daily transform keeps no
+    such log, so a day should be fed either by it or through this class.
     """
 
     root: str
 
-    @property
-    def invalid_root(self) -> str:
-        return f"{self.root}/_invalid"
-
     def merge(self, records: DataFrame) -> list[str]:
         """Merge raw records, rewriting only their days, which are returned.
 
@@ -43,10 +42,10 @@ class IncrementalCleanZone:
         """
         spark, days, arrivals = records.sparkSession, distinct_days(records), type_records(records)
         stored = scan_partitions(spark, self.root, TYPED_RECORD, days)
-        invalid = scan_partitions(spark, self.invalid_root, TYPED_RECORD, days)
+        invalid_log = BatchLog(f"{self.root}/_invalid", TYPED_RECORD)
+        invalid = invalid_log.read(spark, days).drop("batch_id")
 
-        newly_invalid = pick_survivors(arrivals.where(~is_valid()))
-        append_partitions(compact_files(newly_invalid), self.invalid_root)
+        invalid_log.write(pick_survivors(arrivals.where(~is_valid())), batch_id=time.time_ns())
         survivors = pick_survivors(arrivals.unionByName(stored).unionByName(invalid))
         write_clean_days(finish_survivors(survivors), self.root, days)
         return days

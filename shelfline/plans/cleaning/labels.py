@@ -80,7 +80,7 @@ def restore_known_labels(products: DataFrame) -> DataFrame:
 
 
 def repair_category_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Repair the categories of ``staged_products`` so that their days can pass; list each repair."""
+    """Repair the categories of ``staged_products`` so their days can pass; list each repair."""
     stores = Stores.scratch(spark)
     write_clean_days(read_table(spark, sf_dir, "staged_products"), stores.clean)
     return repair_categories(spark, stores.clean)

@@ -1,7 +1,7 @@
 WITH repairs AS (
     SELECT category,
-           trim(regexp_replace(regexp_replace(category, '[^A-Za-z0-9_ -]', ' ', 'g'), ' +', ' ', 'g'))
-               AS words,
+           regexp_replace(category, '[^A-Za-z0-9_ -]', ' ', 'g') AS blanked,
+           trim(regexp_replace(blanked, ' +', ' ', 'g')) AS words,
            count(*) AS n_rows, count(DISTINCT dt) AS n_days
     FROM {{staged_products > row_failures}}
     WHERE fails_regex

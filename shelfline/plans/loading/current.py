@@ -38,8 +38,8 @@ def merge_into_catalog(catalog: VersionedTable, staged: DataFrame) -> None:
         .otherwise("kept")
     )
     winner = F.when(outcome == "kept", F.col("old")).otherwise(F.col("new"))
-    merged = stored.join(offered, "id", "full").select(winner.alias("row"), outcome.alias("outcome"))
-    catalog.publish(merged.select("row.*", "outcome"))
+    merged = stored.join(offered, "id", "full").withColumn("winner", winner)
+    catalog.publish(merged.select("winner.*", outcome.alias("outcome")))
 
 
 def upsert_current_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ class CategoryModel:
             .groupBy("token", "category")
             .agg(F.count("*").alias("n"))
         )
-        counts = with_group_totals(counts, ["token"], F.col("category"), n_token=(F.sum, F.col("n")))
+        counts = with_group_totals(
+            counts, ["token"], F.col("category"), n_token=(F.sum, F.col("n"))
+        )
         evidence = (
             priors.attach_to(counts.where(F.col("n") >= _MIN_SHARE * F.col("n_token")))
             .groupBy("token", "n_token")

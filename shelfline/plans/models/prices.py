@@ -31,7 +31,7 @@ _SHRINKAGE = 1.0
 _MAX_RESIDUAL = 1.5
 _RIDGE = 0.01
 _MEDIAN_ACCURACY = 200
-# Beyond this logarithm a price would overflow or round to zero.
+# Beyond this logarithm a price would overflow or underflow.
 _MAX_LOG_PRICE = 700.0
 
 
@@ -109,8 +109,8 @@ def flag_suspicious_prices(loaded: DataFrame, staged: DataFrame) -> DataFrame:
     """Learn from the loaded products and flag the staged ones that are priced five times off."""
     known = materialize(latest_rows(loaded, "price", *ATTRIBUTES))
     waiting = flag_new(latest_rows(staged, "price", *ATTRIBUTES), known)
-    expected = F.col("expected_price")
-    is_plausible = F.col("price").between(expected / SUSPICIOUS_FACTOR, expected * SUSPICIOUS_FACTOR)
+    price, expected = F.col("price"), F.col("expected_price")
+    is_plausible = price.between(expected / SUSPICIOUS_FACTOR, expected * SUSPICIOUS_FACTOR)
     return (
         PriceModel.fit(known)
         .predict(waiting)

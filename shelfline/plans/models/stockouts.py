@@ -19,7 +19,7 @@ from shelfline.sources.tables import read_table
 
 HORIZON_DAYS = 7
 
-FEATURES = ("log_cover", "trusted_cover", "log_stock", "log_horizon", "share_out")
+FEATURES = ("log_cover", "trusted_cover", "log_usual_sale", "log_stock", "log_horizon", "share_out")
 
 # A product's rate of sale starts from one unit a day, weighted like two days of observation.
 _PRIOR_UNITS = 2.0
@@ -39,6 +39,8 @@ def _examples(products: DataFrame, cutoff: str | None) -> DataFrame:
     def so_far(amount: str) -> Column:
         return F.sum(amount).over(in_order)
 
+    # Unlike the rate, a mean of logarithms is hardly moved by one miscounted stock.
+    log_sale = F.log1p(F.try_divide("sold", "watched"))
     days_left = day_number(F.lit(cutoff)) - day
     horizon = F.when(days_left.between(1, HORIZON_DAYS), days_left).otherwise(HORIZON_DAYS)
     next_out = F.min(F.when(stock == 0, day)).over(in_order.rangeBetween(1, HORIZON_DAYS))
@@ -55,6 +57,7 @@ def _examples(products: DataFrame, cutoff: str | None) -> DataFrame:
             {
                 "rate": (so_far("sold") + _PRIOR_UNITS) / (so_far("watched") + _PRIOR_DAYS),
                 "trust": so_far("watched") / (so_far("watched") + _PRIOR_DAYS),
+                "log_usual_sale": F.coalesce(F.avg(log_sale).over(in_order), F.log1p(F.lit(1))),
                 "share_out": F.avg((stock == 0).cast("double")).over(in_order),
                 "ran_out": (next_out <= day + horizon).eqNullSafe(True),
             }
@@ -70,6 +73,7 @@ def _examples(products: DataFrame, cutoff: str | None) -> DataFrame:
         (log_cover * F.col("trust")).alias("trusted_cover"),
         F.log(stock).alias("log_stock"),
         F.log(horizon).alias("log_horizon"),
+        "log_usual_sale",
         "share_out",
     )
 

@@ -28,7 +28,8 @@ TOP_VALUES = 20
 def with_failed_checks(products: DataFrame) -> DataFrame:
     """Add to each row the checks that it fails, empty if none. All copies of an id fail."""
     repeated = products.where("id IS NOT NULL").groupBy(*DAY_KEY).count().where("count > 1")
-    failures = {c.kind: c.violation() for c in (ID_IS_PRESENT, PRICE_IS_IN_RANGE, CATEGORY_IS_LEGAL)}
+    row_checks = ID_IS_PRESENT, PRICE_IS_IN_RANGE, CATEGORY_IS_LEGAL
+    failures = {check.kind: check.violation() for check in row_checks}
     failures["unique"] = F.col("count").isNotNull()
     return (
         Lookup.store(repeated, DAY_KEY)
@@ -52,7 +53,7 @@ def load_good_rows(products: DataFrame, warehouse: Warehouse | None, quarantine_
 
 def frequent_offenders(records: DataFrame, n_values: int = TOP_VALUES) -> DataFrame:
     """Per day and check, the most frequent offending values of raw records, as they were sent."""
-    typed = read_numbers(records.withColumns({"id_text": F.col("id"), "price_text": F.col("price")}))
+    typed = read_numbers(records.selectExpr("*", "id AS id_text", "price AS price_text"))
     suspects = {
         "not_null": (ID_IS_PRESENT.violation(), F.col("id_text")),
         "unique": (F.col("id").isNotNull(), F.col("id").cast("string")),

@@ -58,7 +58,7 @@ def _trim_once(prices: DataFrame, state: Lookup, deviations: float) -> DataFrame
 
 
 def stable_price_ranges(products: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
-    """Per category, the range of ``deviations`` standard deviations round its mean log price."""
+    """Per category, the range of ``deviations`` standard deviations about its mean log price."""
     prices = materialize(
         daily_rows(products, "category", "price")
         .where("price > 0")

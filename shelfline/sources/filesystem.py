@@ -12,12 +12,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is missing."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that begin with ``prefix``; none if the folder is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

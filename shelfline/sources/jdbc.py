@@ -73,9 +73,9 @@ class JdbcWarehouse:
         one_per_day = [day_predicate(day) for day in (self.days(spark) if days is None else days)]
         if not one_per_day:
             return empty_frame(spark, CLEAN_PRODUCT)
-        stored = spark.read.jdbc(self.url, self.name, predicates=one_per_day, properties=self._login)
         return (
-            lower_names(stored)
+            spark.read.jdbc(self.url, self.name, predicates=one_per_day, properties=self._login)
+            .transform(lower_names)
             .withColumn("tags", F.from_json("tags", CLEAN_PRODUCT["tags"].dataType))
             .select([F.col(column.name).cast(column.dataType) for column in CLEAN_PRODUCT])
         )
@@ -85,7 +85,7 @@ class JdbcWarehouse:
     ) -> Written:
         spark, staging = rows.sparkSession, f"{self.name}_load_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(CLEAN_PRODUCT.names)
-        values = ", ".join(self.tags_sql if name == "tags" else name for name in CLEAN_PRODUCT.names)
+        values = ", ".join(self.tags_sql if c == "tags" else c for c in CLEAN_PRODUCT.names)
         self._write(empty_frame(spark, CLEAN_PRODUCT), staging, "errorifexists")
         try:
             self._write(rows.coalesce(self.connections), staging, "append")

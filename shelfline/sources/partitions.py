@@ -55,8 +55,7 @@ def day_folder(root: str, day: str) -> str:
 
 def list_days(spark: SparkSession, root: str) -> list[str]:
     """The days that have a folder, oldest first. A day may be stored and yet hold no rows."""
-    names = filesystem.list_names(spark, root)
-    return [name.removeprefix("dt=") for name in names if name.startswith("dt=")]
+    return [name.removeprefix("dt=") for name in filesystem.list_names(spark, root, "dt=")]
 
 
 def require_days(spark: SparkSession, root: str, days: Iterable[str]) -> None:

@@ -47,7 +47,7 @@ class VersionedTable:
             self._published.popleft().remove()
 
     def _current(self, spark: SparkSession) -> tuple[int, str | None]:
-        for name in reversed(filesystem.list_names(spark, self.root)):
+        for name in reversed(filesystem.list_names(spark, self.root, "version-")):
             if filesystem.is_marked(spark, f"{self.root}/{name}", filesystem.COMPLETE):
                 return int(name.split("-")[1]), name
         return -1, None

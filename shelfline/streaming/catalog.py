@@ -17,6 +17,7 @@ class CatalogUpserter(StreamJob):
     """Merges valid records into a stored table by their batch date, not by their arrival.
 
     The merge takes a least and a greatest value, so neither order nor repetition can affect it.
+    Each batch writes the table anew, which costs less than one day of the feed does.
     """
 
     def __init__(self, root: str):

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfline.operators.hot_keys import shuffle_width
 from shelfline.schemas import DATE, INT, LONG, TEXT, struct_of
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
@@ -19,9 +21,11 @@ LANDING_HOUR = struct_of(
     newest_dt=TEXT,
 )
 
+_STATE_STORES = 4
+
 
 class LandingMonitor(StreamJob):
-    """A streaming aggregate per UTC hour. Its state is one row an hour, so it needs no watermark."""
+    """A streaming aggregate per UTC hour. At one row of state an hour, it needs no watermark."""
 
     output_mode = "complete"
 
@@ -29,6 +33,15 @@ class LandingMonitor(StreamJob):
         super().__init__(root)
         self.hours = VersionedTable(f"{root}/hours", LANDING_HOUR)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few state stores. Spark would open one for each shuffle partition."""
+        settings, width = stream.sparkSession.conf, shuffle_width(stream)
+        settings.set("spark.sql.shuffle.partitions", min(width, _STATE_STORES))
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set("spark.sql.shuffle.partitions", width)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         landing_date = F.to_date("landed_at")
         lag = F.datediff(landing_date, "dt")

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.columns import stamp_lineage
-from shelfline.operators.days import distinct_days, on_days
+from shelfline.operators.days import distinct_days
 from shelfline.plans.ingest.pages import is_good_page, unnest_pages
 from shelfline.schemas import API_PAGE, BOOLEAN, INT, LONG, RAW_RECORD, SOURCE_NAME, pick, struct_of
+from shelfline.sources import filesystem
+from shelfline.sources.batch_log import BatchLog
 from shelfline.sources.raw_zone import append_raw_jsonl, scan_raw_jsonl, write_raw_jsonl
-from shelfline.sources.scratch import scratch_folder
+from shelfline.sources.scratch import materialize, scratch_folder
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
-from shelfline.streaming.batch_log import BatchLog
 from shelfline.streaming.job import StreamJob, replay, seconds
 
 PAGE_KEY = ["dt", "page_skip"]
@@ -34,8 +35,9 @@ class PageLander(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        is_repeat = self.landed.has(spark, batch_id)
-        chosen = self.landed.write(self._choose_pages(batch, batch_id), batch_id)
+        is_repeat = filesystem.is_marked(spark, f"{self.root}/begun", str(batch_id))
+        filesystem.mark(spark, f"{self.root}/begun", str(batch_id))
+        chosen = self._log_new_pages(batch, batch_id)
         replaces = dict(chosen.groupBy("dt").agg(F.bool_or("replaces_page")).collect())
 
         pages = batch.join(chosen, [*PAGE_KEY, "attempt"], "left_semi")
@@ -51,20 +53,20 @@ class PageLander(StreamJob):
     def read(self, spark: SparkSession) -> DataFrame:
         return scan_raw_jsonl(spark, self.raw_root, schema=LANDED_RECORD)
 
-    def _choose_pages(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _log_new_pages(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's good pages that have not landed before from the same or a lower attempt."""
-        offered = batch.where(is_good_page()).groupBy(PAGE_KEY).agg(F.min("attempt").alias("attempt"))
-        landed = (
-            self.landed.read(batch.sparkSession, before=batch_id)
-            .where(on_days(distinct_days(batch)))
-            .groupBy(PAGE_KEY)
-            .agg(F.min("attempt").alias("landed_attempt"))
-        )
-        return (
-            offered.join(landed, PAGE_KEY, "left")
-            .where("landed_attempt IS NULL OR attempt < landed_attempt")
-            .withColumn("replaces_page", F.col("landed_attempt").isNotNull())
+        spark, lowest = batch.sparkSession, F.min("attempt")
+        good = batch.where(is_good_page())
+        offered = materialize(good.groupBy(PAGE_KEY).agg(lowest.alias("attempt")))
+        days = distinct_days(offered)
+        earlier = self.landed.read(spark, days).where(F.col("batch_id") < batch_id)
+        new = (
+            offered.join(earlier.groupBy(PAGE_KEY).agg(lowest.alias("landed")), PAGE_KEY, "left")
+            .where("landed IS NULL OR attempt < landed")
+            .withColumn("replaces_page", F.col("landed").isNotNull())
         )
+        self.landed.write(new, batch_id)
+        return self.landed.read(spark, days).where(F.col("batch_id") == batch_id)
 
 
 def stream_land_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

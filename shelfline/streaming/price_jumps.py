@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.values import day_number
 from shelfline.plans.snapshots import daily_prices, product_days
 from shelfline.schemas import BOOLEAN, DOUBLE, LONG, TEXT, struct_of
+from shelfline.sources.batch_log import BatchLog
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
-from shelfline.streaming.batch_log import BatchLog
 from shelfline.streaming.job import StreamJob, replay
 
 JUMP_FACTOR = 2
@@ -57,7 +57,7 @@ class PriceJumpAlerter(StreamJob):
         self.alerts.write(self.steps.read(spark).where("direction IS NOT NULL"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.alerts.read(spark)
+        return self.alerts.read(spark).drop("batch_id")
 
 
 def stream_price_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.checks import Check, Suite
-from shelfline.operators.days import distinct_days, on_days
+from shelfline.operators.days import on_days
 from shelfline.plans.quality.gate import LOAD_CHECKS
 from shelfline.schemas import BOOLEAN, LONG, TEXT, struct_of
+from shelfline.sources.batch_log import BatchLog
+from shelfline.sources.partitions import WriteMeter
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
-from shelfline.streaming.batch_log import BatchLog
 from shelfline.streaming.job import StreamJob, replay
 
 _COUNT_NAMES = {
@@ -48,14 +49,13 @@ class QualityMonitor(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tallies = self.suite.tally(batch)
-        log = BatchLog(f"{self.root}/tallies", tallies.schema)
-        tallies = log.write(tallies, batch_id)
-        is_touched = on_days(distinct_days(tallies))
-
-        earlier = log.read(spark, before=batch_id).where(is_touched)
-        renewed = self.suite.report(self.suite.merge(tallies.unionByName(earlier)))
-        untouched = self.report.read(spark).where(~is_touched)
+        tallies = WriteMeter(self.suite.tally(batch))
+        log = BatchLog(f"{self.root}/tallies", tallies.rows.schema)
+        log.write(tallies.rows, batch_id)
+
+        touched = tallies.result().days
+        renewed = self.suite.report(self.suite.merge(log.read(spark, touched)))
+        untouched = self.report.read(spark).where(~on_days(touched))
         self.report.publish(untouched.unionByName(_one_row_per_day(renewed)))
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted text too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted text too, is made up for the tests."""
 
 import json
 import random
@@ -140,8 +140,8 @@ def _rows(seed: int) -> dict[str, list[dict]]:
     ]
     raw_lines = [
         line(text, dt=_day(day), file_path=f"{day}-{pick('ab')}", landed_at=landing(day))
-        for day in (40, 41, 42, 44, 45)
-        for text in BAD_JSON + [json.dumps(_api_item(pick, day % 2)) for _ in range(25)] * (day > 40)
+        for day, n_records in ((40, 0), (41, 25), (42, 25), (44, 25), (45, 25))
+        for text in BAD_JSON + [json.dumps(_api_item(pick, day % 2)) for _ in range(n_records)]
     ]
     raw_products = [
         record(**_raw_fields(pick, day % 2))
@@ -150,10 +150,10 @@ def _rows(seed: int) -> dict[str, list[dict]]:
         for _ in range(50)
     ]
     raw_products += raw_products[::7] + [record(price="-1", dt=_day(5))]
-    warehouse = [
-        row for day in (0, 1, 2, 4, 5, 6, 7, 8, 20, 31, 36, 37) for row in clean_day(day, 0, day % 3)
-    ]
-    staged = [row for day in (31, 38, 39, 40, 43) for row in clean_day(day, day > 38, day // 39 * 4)]
+    loaded_days = 0, 1, 2, 4, 5, 6, 7, 8, 20, 31, 36, 37
+    warehouse = [row for day in loaded_days for row in clean_day(day, False, repeats=day % 3)]
+    staged = [row for day in (31, 38) for row in clean_day(day, False, repeats=0)]
+    staged += [row for day in (39, 40, 43) for row in clean_day(day, True, repeats=4)]
     staged += [row for row in warehouse if row["dt"] >= _day(36)][3:] + warehouse[-9:-6]
     return {
         "api_pages": api_pages,

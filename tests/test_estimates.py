@@ -44,7 +44,7 @@ def grouped(pairs) -> dict:
 def test_relisted_groups_match_a_flood_fill(spark, folder):
     columns = "id, title, category, weight, width, height, depth"
     rows = fetch(folder, f"SELECT DISTINCT {columns} FROM warehouse_products")
-    traits = [(re.sub("[ \t\r\n]+", " ", (row[1] or "").lower()).strip(" "), row[0]) for row in rows]
+    traits = [(tuple(re.findall("[^ \t\r\n]+", (row[1] or "").lower())), row[0]) for row in rows]
     traits += [(row[2:], row[0]) for row in rows if all(x and 0 < x < math.inf for x in row[3:])]
     linked = [ids for trait, ids in grouped(traits).items() if trait]
 
@@ -201,7 +201,8 @@ def test_the_forecast_lists_the_right_products_and_outcomes(spark, folder):
         WITH kept AS {{warehouse_products > daily_rows}}
         SELECT id, dt, stock, EXISTS (
             FROM kept AS later
-            WHERE later.id = k.id AND later.stock = 0 AND later.dt::DATE - k.dt::DATE BETWEEN 1 AND 7
+            WHERE later.id = k.id AND later.stock = 0
+              AND later.dt::DATE - k.dt::DATE BETWEEN 1 AND 7
         )
         FROM kept AS k
         WHERE stock > 0

@@ -68,7 +68,7 @@ def _refuse(constant: str):
 
 
 def python_reading(text: str) -> list:
-    """The value of ``text`` in a list, numbers as their spelling; an empty list if it is invalid."""
+    """The value of ``text`` in a list, numbers as their spelling; empty if it is invalid."""
     try:
         return [json.loads(text, parse_int=str, parse_float=str, parse_constant=_refuse)]
     except ValueError:
@@ -92,11 +92,11 @@ def test_validity_agrees_with_python_on_every_small_damage(spark, value):
     texts += [whole[:n] + whole[n + 1 :] for n in cuts]
     texts += [whole[:n] + extra + whole[n:] for n in cuts for extra in "\"',}]0-\t\\"]
 
-    def judge(text):
+    def inspect(text):
         return F.struct(is_json(text), is_json_object(text), quote_numbers(text))
 
     n_objects = 0
-    for text, (valid, is_object, quoted) in zip(texts, apply(spark, judge, texts), strict=True):
+    for text, (valid, is_object, quoted) in zip(texts, apply(spark, inspect, texts), strict=True):
         expected = python_reading(text)
         assert valid == bool(expected), text
         assert is_object == (bool(expected) and isinstance(expected[0], dict)), text

@@ -58,7 +58,9 @@ def test_a_missing_page_fails_the_fetch_and_both_attempts_are_logged(spark, tmp_
 
 
 def test_records_keep_their_position_and_their_spelling(spark):
-    body = '{"products": [7, {"price": 1.250e+02, "title": "2, \\"3\\", 4"}, null, {"price": 1.50}]}'
+    body = r"""{"products": [
+        7, {"price": 1.250e+02, "title": "2, \"3\", 4"}, null, {"price": 1.50}
+    ]}"""
     found = unnest_pages(pages(spark, page(body=body), page(body="{}")))
     assert values(found, "record_no", "price", "title") == [
         (2, "1.250e+02", '2, "3", 4'),

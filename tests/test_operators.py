@@ -70,7 +70,8 @@ def test_the_survivor_does_not_depend_on_partitioning(spark):
 
 
 def test_each_kind_of_check_counts_its_own_offenders(spark):
-    rows = [(1, 0.0, "a\n"), (1, 10.0, "a\r"), (None, nan, None), (None, None, "a\n"), (2, 10.5, "")]
+    rows = [(1, 0.0, "a\n"), (1, 10.0, "a\r"), (None, nan, None)]
+    rows += [(None, None, "a\n"), (2, 10.5, "")]
     suite = [
         checks.not_null("id"),
         checks.unique("id"),
@@ -80,7 +81,8 @@ def test_each_kind_of_check_counts_its_own_offenders(spark):
         checks.regex("name", "^a$"),
         checks.row_count(high=5),
     ]
-    report = validate_suite(table(spark, "id long, price double, name string", rows), suite).collect()
+    batch = table(spark, "id long, price double, name string", rows)
+    report = validate_suite(batch, suite).collect()
     assert [row.unexpected_count for row in report] == [2, 2, 2, 2, 1, 2, None]
     assert [row.success for row in report] == [False] * 6 + [True]
     assert {row.element_count for row in report} == {5}

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,26 +24,32 @@ def _table_jobs() -> dict:
 
 
 JOBS = _table_jobs()
-
-
-@pytest.fixture(scope="module", params=["given", "odd"])
-def tables(request, data_dir, odd_dir):
-    folder = f"{data_dir}/sf0.001" if request.param == "given" else odd_dir
-    with connect(folder) as connection:
-        yield folder, connection
+STATED = sorted(JOBS.keys() & SQL_FILES.keys())
+CASES = [(name, tables) for name in STATED for tables in ("given", "odd")]
+CASES += [(name, "empty") for name in sorted(JOBS) if ".steps." not in JOBS[name].__module__]
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", sorted(JOBS.keys() & SQL_FILES.keys()))
-def test_job_matches_its_sql(spark, tables, name):
-    folder, connection = tables
-    assert_matches_sql(JOBS[name](spark, folder), connection, load_sql(name))
-
-
-@pytest.mark.parametrize("name", sorted(n for n in JOBS if ".steps." not in JOBS[n].__module__))
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert JOBS[name](spark, empty_tables).collect() == []
+def outcomes(request, spark, data_dir, odd_dir, tmp_path_factory):
+    """Run the selected cases side by side, since each leaves most cores idle."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    folders = {"given": f"{data_dir}/sf0.001", "odd": odd_dir, "empty": empty_dir}
+
+    def check(name: str, tables: str) -> None:
+        result = JOBS[name](spark.newSession(), folders[tables])
+        if tables == "empty":
+            assert result.collect() == []
+        else:
+            with connect(folders[tables]) as connection:
+                assert_matches_sql(result, connection, load_sql(name))
+
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    cases = sorted((case["name"], case["tables"]) for case in selected)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), sorted(CASES))
+def test_job_returns_the_stated_rows(outcomes, name, tables):
+    outcomes[name, tables].result()

@@ -1,7 +1,5 @@
 """What the merging and repairing jobs leave in storage, beyond the rows that they return."""
 
-import pytest
-
 from shelfline.operators.days import distinct_days, on_days
 from shelfline.plans.cleaning.incremental import IncrementalCleanZone
 from shelfline.plans.cleaning.labels import repair_categories
@@ -40,9 +38,8 @@ def test_an_invalid_winner_goes_on_hiding_weaker_records(spark, stores):
     zone.merge(records(spark, record(price="5"), record(dt=DAY_2)))
     other_day = data_files(zone.root, DAY_2)
 
-    arrivals = [({"price": "9", "stock": "-1"}, []), ({"price": "7"}, []), ({"price": "10"}, [10.0])]
-    for changes, prices in arrivals:
-        assert zone.merge(records(spark, record(**changes))) == [DAY_1]
+    for price, stock, prices in (("9", "-1", []), ("7", "1", []), ("10", "1", [10.0])):
+        assert zone.merge(records(spark, record(price=price, stock=stock))) == [DAY_1]
         assert values(scan_clean_days(spark, zone.root, [DAY_1]), "price") == prices
     assert data_files(zone.root, DAY_2) == other_day
 
@@ -129,7 +126,7 @@ def test_a_history_built_in_steps_equals_one_built_at_once(spark, odd_dir, tmp_p
 
 def test_a_broken_pattern_does_not_stop_the_other_rules(spark):
     rule = {"suite_name": "s", "check_kind": "regex", "column_name": "Title"}
-    rules = [rule | {"rule_id": 1, "regex_text": "(lamp"}, rule | {"rule_id": 2, "regex_text": "mp$"}]
+    rules = [rule | {"rule_id": n, "regex_text": text} for n, text in ((1, "(lamp"), (2, "mp$"))]
     report = evaluate_rules(products(spark, product()), frame(spark, rules, QUALITY_RULE))
     assert values(report, "rule_id", "outcome", "suite_passes") == [
         (1, "invalid", False),
