@@ -1,6 +1,6 @@
 """Run the daily job, or one of its stages, from a scheduler or a shell.
 
-The exit status is 1 if a day could not be extracted or failed its checks.
+The exit status is 1 if a day could not be extracted, is missing from a zone, or failed its checks.
 """
 
 import argparse
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import Config
 from shelfline.dates import resolve_batch_date
+from shelfline.frames import empty_frame
 from shelfline.operators.checks import QualityError
 from shelfline.plans.cleaning.transform import transform_day
 from shelfline.plans.ingest.extract import ExtractionError, extract_day
@@ -22,7 +23,6 @@ from shelfline.plans.loading.load import load_day
 from shelfline.plans.quality.gate import validate_day
 from shelfline.schemas import API_PAGE, ARCHIVED_RECORD
 from shelfline.session import build_session
-from shelfline.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -147,6 +147,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     config = Config.load(options.config)
     try:
         return 0 if options.run(build_session(config.spark), config, options) else 1
-    except ExtractionError as error:
+    except (ExtractionError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

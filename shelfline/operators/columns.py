@@ -21,11 +21,6 @@ def project_fields(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def lower_names(rows: DataFrame) -> DataFrame:
-    """The same rows with their column names in lower case."""
-    return rows.toDF(*map(str.lower, rows.columns))
-
-
 def _day(batch_date: str | Column | None) -> Column:
     return batch_date if isinstance(batch_date, Column) else F.lit(resolve_batch_date(batch_date))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.hot_keys import with_group_totals
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 
 
 def _from_both_ends(links: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.frames import small_frame
 from shelfline.schemas import LONG, TEXT, struct_of
-from shelfline.sources.tables import small_frame
 
 
 def distinct_days(rows: DataFrame) -> list[str]:

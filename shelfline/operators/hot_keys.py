@@ -7,7 +7,8 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from shelfline.sources.scratch import materialize
+from shelfline.frames import shuffle_width
+from shelfline.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.shelfline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -16,11 +17,6 @@ _MIN_SALTS = 64
 _BYTES_PER_FIELD = 16
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def salt_of(rows: DataFrame, spread_by: Column | None = None) -> Column:
     """A number that splits a group into at least as many parts as a shuffle has partitions.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:

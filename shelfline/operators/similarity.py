@@ -10,8 +10,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.hot_keys import shuffle_width, with_group_totals
-from shelfline.sources.scratch import materialize
+from shelfline.frames import shuffle_width
+from shelfline.operators.hot_keys import with_group_totals
+from shelfline.scratch import materialize
 
 # Sets up to this size are matched on two words, which makes at most a few dozen signatures each.
 _SHORT_SET = 24

@@ -16,10 +16,10 @@ from shelfline.plans.cleaning.products import (
     type_records,
 )
 from shelfline.plans.snapshots import DAY_KEY
+from shelfline.scratch import materialize
 from shelfline.sources.batch_log import BatchLog
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.partitions import scan_partitions
-from shelfline.sources.scratch import materialize
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 

@@ -10,8 +10,8 @@ from shelfline.plans.cleaning.products import DEFAULTS
 from shelfline.plans.quality.gate import CATEGORY_IS_LEGAL
 from shelfline.plans.snapshots import daily_rows, product_days
 from shelfline.schemas import DEFAULT_BRAND, DEFAULT_CATEGORY
+from shelfline.scratch import materialize
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
-from shelfline.sources.scratch import materialize
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 

@@ -17,8 +17,8 @@ from shelfline.plans.cleaning.products import (
 )
 from shelfline.plans.snapshots import DAY_KEY, SURVIVOR_ORDER
 from shelfline.schemas import ARCHIVED_RECORD, DIMENSIONS, TEXT, struct_of
+from shelfline.scratch import scratch_folder
 from shelfline.sources.partitions import compact_files, overwrite_partitions, scan_partitions
-from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 
 REJECTED_RECORD = struct_of(*ARCHIVED_RECORD, reason=TEXT)

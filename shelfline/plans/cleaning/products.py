@@ -7,6 +7,7 @@ day. The survivor is the greatest record rather than any one, which makes reruns
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.frames import lower_names
 from shelfline.operators.columns import (
     all_non_negative,
     cast_columns,
@@ -15,6 +16,8 @@ from shelfline.operators.columns import (
     flag_threshold,
     flatten_struct,
     parse_dates,
+    project_fields,
+    stamp_partition,
 )
 from shelfline.operators.dedup import dedup_by_key
 from shelfline.plans.results import flat
@@ -25,6 +28,7 @@ from shelfline.schemas import (
     DEFAULT_CATEGORY,
     DIMENSIONS,
     MAX_PRICE,
+    RAW_RECORD,
     pick,
 )
 from shelfline.sources.tables import read_table
@@ -84,6 +88,15 @@ def clean_records(records: DataFrame) -> DataFrame:
     return finish_survivors(pick_survivors(type_records(records)))
 
 
+def clean_batch(records: DataFrame, batch_date: str | None = None) -> DataFrame:
+    """Clean one date's records from any source, such as JSON read with an inferred schema.
+
+    Fields may be absent, already typed or named in another case. The date defaults to today in UTC.
+    """
+    known = lower_names(project_fields(records, RAW_RECORD))
+    return clean_records(stamp_partition(known, batch_date))
+
+
 def clean_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean products of every day in ``raw_products``."""
     return flat(clean_records(read_table(spark, sf_dir, "raw_products")))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.dates import resolve_batch_date
+from shelfline.frames import shuffle_width, small_frame
 from shelfline.operators.days import rows_per_day
-from shelfline.operators.hot_keys import shuffle_width
 from shelfline.plans.cleaning.products import clean_records
 from shelfline.plans.ingest.raw_files import lay_out_lines
 from shelfline.plans.results import flat, with_day_totals
@@ -18,7 +18,7 @@ from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.partitions import day_folder, require_days
 from shelfline.sources.raw_zone import scan_raw_jsonl
 from shelfline.sources.stores import Stores
-from shelfline.sources.tables import read_table, small_frame
+from shelfline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

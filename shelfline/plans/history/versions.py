@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.days import distinct_days, on_days
 from shelfline.plans.snapshots import daily_rows
 from shelfline.schemas import CLEAN_PRODUCT, INT, LONG, TEXT, pick, struct_of
-from shelfline.sources.scratch import scratch_folder
+from shelfline.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 

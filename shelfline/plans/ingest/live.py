@@ -10,8 +10,8 @@ from shelfline.dates import resolve_batch_date
 from shelfline.plans.ingest.extract import ExtractionError
 from shelfline.plans.ingest.pages import with_page_size
 from shelfline.schemas import API_PAGE
+from shelfline.scratch import materialize
 from shelfline.sources.api import CONCURRENT_REQUESTS, PAGE_SIZE, TIMEOUT_SECONDS, scan_paged_api
-from shelfline.sources.scratch import materialize
 
 ATTEMPTS = (1, 2)
 

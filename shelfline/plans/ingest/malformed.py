@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfline.functions.json_text import is_json, is_json_object
 from shelfline.operators.days import rows_per_day
 from shelfline.schemas import LONG, TEXT, struct_of
+from shelfline.scratch import scratch_folder
 from shelfline.sources.partitions import compact_files, overwrite_partitions, scan_partitions
-from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 
 log = logging.getLogger(__name__)

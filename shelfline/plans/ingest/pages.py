@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shelfline.frames import lower_names
 from shelfline.functions.json_text import is_json_object, parse_object, quote_numbers
-from shelfline.operators.columns import lower_names
 from shelfline.schemas import API_RECORD, pick, struct_of
 
 RECORDS_KEY = "products"

@@ -11,14 +11,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.hot_keys import Lookup, shuffle_width
+from shelfline.frames import shuffle_width, small_frame
+from shelfline.operators.hot_keys import Lookup
 from shelfline.plans.results import with_day_totals
 from shelfline.schemas import LONG, TEXT, struct_of
 from shelfline.sources import filesystem
 from shelfline.sources.partitions import list_days, scan_partitions
 from shelfline.sources.raw_zone import STORED_LINE, list_raw_files, scan_raw_lines, write_raw_lines
 from shelfline.sources.stores import Stores
-from shelfline.sources.tables import read_table, small_frame
+from shelfline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

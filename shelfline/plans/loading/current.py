@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.plans.snapshots import latest_rows
 from shelfline.schemas import CLEAN_PRODUCT, TEXT, struct_of
-from shelfline.sources.scratch import scratch_folder
+from shelfline.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 

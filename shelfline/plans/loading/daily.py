@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.dates import resolve_batch_date
+from shelfline.frames import empty_frame, small_frame
 from shelfline.operators.checks import Check
 from shelfline.operators.days import distinct_days, on_days
 from shelfline.plans.cleaning.products import clean_records
@@ -25,7 +26,7 @@ from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.partitions import list_days
 from shelfline.sources.raw_zone import scan_raw_lines
 from shelfline.sources.stores import Stores
-from shelfline.sources.tables import empty_frame, read_table, small_frame
+from shelfline.sources.tables import read_table
 from shelfline.sources.warehouse import load_table
 
 log = logging.getLogger(__name__)

@@ -5,11 +5,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.frames import empty_frame
 from shelfline.plans.results import with_day_totals
 from shelfline.schemas import CLEAN_PRODUCT
+from shelfline.scratch import is_single_process
 from shelfline.sources.jdbc import JdbcWarehouse
-from shelfline.sources.scratch import is_single_process
-from shelfline.sources.tables import empty_frame, read_table
+from shelfline.sources.tables import read_table
 from shelfline.sources.warehouse import load_table
 
 

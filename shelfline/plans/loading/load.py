@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.dates import resolve_batch_date
+from shelfline.frames import small_frame
 from shelfline.operators.checks import Check, validate_suite
 from shelfline.operators.days import on_days
 from shelfline.plans.quality.gate import LOAD_CHECKS, failed_checks
@@ -14,7 +15,7 @@ from shelfline.schemas import TEXT, struct_of
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.partitions import require_days
 from shelfline.sources.stores import Stores
-from shelfline.sources.tables import read_table, small_frame
+from shelfline.sources.tables import read_table
 from shelfline.sources.warehouse import LoadMode, Warehouse, load_table
 
 

@@ -8,7 +8,7 @@ from shelfline.functions.values import is_positive
 from shelfline.operators.components import connected_components
 from shelfline.operators.hot_keys import with_group_totals
 from shelfline.schemas import MEASURES
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
 

@@ -16,7 +16,7 @@ from shelfline.operators.hot_keys import Lookup, with_group_totals
 from shelfline.plans.models.novelty import flag_new
 from shelfline.plans.snapshots import latest_rows
 from shelfline.schemas import DEFAULT_CATEGORY
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
 # A category is listed for a token from this share on, so a token lists at most twenty.

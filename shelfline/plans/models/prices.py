@@ -20,7 +20,7 @@ from shelfline.operators.hot_keys import Lookup
 from shelfline.plans.models.novelty import flag_new
 from shelfline.plans.snapshots import latest_rows
 from shelfline.schemas import MEASURES
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
 ATTRIBUTES = ("category", "brand", *MEASURES)

@@ -14,7 +14,7 @@ from shelfline.dates import shift_date
 from shelfline.functions.values import day_number
 from shelfline.operators.days import distinct_days
 from shelfline.plans.snapshots import daily_rows
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
 HORIZON_DAYS = 7

@@ -7,7 +7,7 @@ from shelfline.functions.values import is_positive
 from shelfline.operators.hot_keys import Lookup
 from shelfline.plans.snapshots import latest_rows
 from shelfline.schemas import DIMENSIONS, MEASURES
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
 MIN_VOLUMES = 3

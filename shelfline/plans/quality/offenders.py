@@ -12,8 +12,8 @@ from shelfline.plans.cleaning.products import read_numbers
 from shelfline.plans.quality.gate import CATEGORY_IS_LEGAL, ID_IS_PRESENT, PRICE_IS_IN_RANGE
 from shelfline.plans.snapshots import DAY_KEY
 from shelfline.schemas import CLEAN_PRODUCT, TEXT, struct_of
+from shelfline.scratch import scratch_folder
 from shelfline.sources.partitions import compact_files, overwrite_partitions, scan_partitions
-from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 from shelfline.sources.warehouse import Warehouse, load_table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.hot_keys import Lookup
 from shelfline.plans.snapshots import daily_rows
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
 DEVIATIONS = 3

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
 from shelfline.dates import date_range
+from shelfline.frames import small_frame
 from shelfline.functions.values import is_finite
 from shelfline.operators.days import distinct_days
 from shelfline.schemas import BOOLEAN, MEASURES, TEXT, struct_of
-from shelfline.sources.tables import read_table, small_frame
+from shelfline.sources.tables import read_table
 
 PROFILED_NUMBERS = ("price", "rating", "stock", *MEASURES)
 PROFILED_TEXTS = ("title", "category", "brand", "warrantyinformation", "shippinginformation")

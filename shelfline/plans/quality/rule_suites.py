@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
+from shelfline.frames import small_frame
 from shelfline.operators import checks
 from shelfline.operators.checks import Check, Suite
 from shelfline.schemas import BOOLEAN, INT, LONG, TEXT, struct_of
-from shelfline.sources.tables import read_table, small_frame
+from shelfline.sources.tables import read_table
 
 # Every rule becomes a column of one aggregate, so a table beyond this size is refused.
 MAX_RULES = 5_000

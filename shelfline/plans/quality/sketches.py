@@ -15,8 +15,8 @@ from shelfline.operators.columns import fill_defaults
 from shelfline.operators.hot_keys import salt_of
 from shelfline.plans.cleaning.products import DEFAULTS, read_numbers
 from shelfline.schemas import LONG, TEXT, struct_of
+from shelfline.scratch import scratch_folder
 from shelfline.sources.partitions import overwrite_partitions, scan_partitions
-from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 
 DISTINCT_SUMMARY = struct_of(dt=TEXT, field_name=TEXT, n_values=LONG, sketch=BinaryType())

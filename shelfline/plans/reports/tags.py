@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.frames import shuffle_width
 from shelfline.functions.text import tag_set
-from shelfline.operators.hot_keys import Lookup, shuffle_width
+from shelfline.operators.hot_keys import Lookup
 from shelfline.plans.snapshots import latest_rows
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
 MIN_PRODUCTS = 2

@@ -7,7 +7,7 @@ from shelfline.operators.checks import Check, quality_gate, validate_suite
 from shelfline.plans.cleaning.products import read_numbers
 from shelfline.plans.quality import gate
 from shelfline.plans.snapshots import latest_rows
-from shelfline.sources.scratch import materialize
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
 

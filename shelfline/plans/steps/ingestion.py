@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.columns import lower_names, project_fields, stamp_lineage
+from shelfline.frames import lower_names
+from shelfline.operators.columns import project_fields, stamp_lineage
 from shelfline.plans.ingest.pages import is_good_page, unnest_pages
 from shelfline.plans.ingest.raw_files import lay_out_lines
 from shelfline.plans.results import flat

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline.frames import empty_frame
 from shelfline.operators.days import on_days
 from shelfline.schemas import LONG, TEXT, struct_of
 from shelfline.sources import filesystem
-from shelfline.sources.tables import empty_frame
 
 
 @dataclass(frozen=True)

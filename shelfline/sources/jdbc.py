@@ -12,12 +12,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.frames import empty_frame, lower_names
 from shelfline.functions.values import is_finite
-from shelfline.operators.columns import lower_names
 from shelfline.operators.days import rows_per_day
 from shelfline.schemas import CLEAN_PRODUCT, DOUBLE
 from shelfline.sources.partitions import Written
-from shelfline.sources.tables import empty_frame
 from shelfline.sources.warehouse import day_predicate
 
 REQUIRED_SETTINGS = ("url", "table", "user", "password")

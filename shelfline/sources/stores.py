@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from shelfline.sources.scratch import scratch_folder
+from shelfline.scratch import scratch_folder
 from shelfline.sources.warehouse import CatalogWarehouse, Warehouse
 
 

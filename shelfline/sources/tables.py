@@ -1,11 +1,6 @@
 """The exported tables that jobs can be run on, one ``<name>.parquet`` each in a common folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfline import schemas
 
@@ -30,17 +25,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in _JSON_TABLE_KEYS and 2 * rows.rdd.getNumPartitions() <= n_cores:
         return rows.repartition(n_cores, *_JSON_TABLE_KEYS[name])
     return rows
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows, which the optimizer removes from any plan."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A frame of a few rows, such as one per day. Arrow hands them over without Python workers."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    if not records:
-        return empty_frame(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records), schema)

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from shelfline.operators.columns import lower_names
+from shelfline.frames import empty_frame, lower_names
 from shelfline.operators.days import on_days
 from shelfline.schemas import CLEAN_PRODUCT
 from shelfline.sources.partitions import WriteMeter, Written, compact_files, list_days
-from shelfline.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 

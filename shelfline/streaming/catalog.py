@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.plans.cleaning.products import read_numbers
 from shelfline.schemas import DOUBLE, LONG, MAX_PRICE, TEXT, struct_of
-from shelfline.sources.scratch import scratch_folder
+from shelfline.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob, replay, seconds

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans.cleaning.incremental import IncrementalCleanZone
+from shelfline.scratch import materialize, scratch_folder
 from shelfline.sources.clean_zone import scan_clean_days
 from shelfline.sources.raw_zone import parse_lines
-from shelfline.sources.scratch import materialize, scratch_folder
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 from shelfline.streaming.job import StreamJob, replay, seconds

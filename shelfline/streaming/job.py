@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfline.scratch import scratch_folder
 from shelfline.sources import filesystem
-from shelfline.sources.scratch import scratch_folder
 
 REPLAY_WAVES = 3
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.operators.hot_keys import shuffle_width
+from shelfline.frames import shuffle_width
 from shelfline.schemas import DATE, INT, LONG, TEXT, struct_of
-from shelfline.sources.scratch import scratch_folder
+from shelfline.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob, replay, seconds

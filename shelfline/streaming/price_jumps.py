@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfline.functions.values import day_number
 from shelfline.plans.snapshots import daily_prices, product_days
 from shelfline.schemas import BOOLEAN, DOUBLE, LONG, TEXT, struct_of
+from shelfline.scratch import scratch_folder
 from shelfline.sources.batch_log import BatchLog
-from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob, replay

@@ -9,9 +9,9 @@ from shelfline.operators.checks import Check, Suite
 from shelfline.operators.days import on_days
 from shelfline.plans.quality.gate import LOAD_CHECKS
 from shelfline.schemas import BOOLEAN, LONG, TEXT, struct_of
+from shelfline.scratch import scratch_folder
 from shelfline.sources.batch_log import BatchLog
 from shelfline.sources.partitions import WriteMeter
-from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob, replay

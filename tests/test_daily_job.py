@@ -8,7 +8,7 @@ import pytest
 from shelfline import cli
 from shelfline.config import PASSWORD_VARIABLE, USER_VARIABLE, Config
 from shelfline.operators.checks import QualityError
-from shelfline.plans.cleaning.products import clean_records
+from shelfline.plans.cleaning.products import clean_batch, clean_records
 from shelfline.plans.cleaning.transform import transform_day
 from shelfline.plans.ingest.extract import extract_days
 from shelfline.plans.loading import daily
@@ -55,6 +55,14 @@ def test_cleaning_rules(spark):
     ]
 
 
+def test_a_batch_with_an_inferred_schema_is_cleaned_alike(spark, tmp_path):
+    sent = item(stock=7.9, dimensions=None, created_at=DAY_1, minOrder=2)
+    (tmp_path / "batch.json").write_text(json.dumps(sent))
+    cleaned = clean_batch(spark.read.json(str(tmp_path)), DAY_2)
+    absent = dict.fromkeys(["width", "height", "depth", "source"])
+    assert cleaned.first().asDict() == product(dt=DAY_2, **absent)
+
+
 def test_a_failing_or_absent_day_raises_its_report(spark, stores):
     rows = product(category="a\n"), product(None, category="a&b", dt=DAY_2)
     write_clean_days(products(spark, *rows), stores.clean)

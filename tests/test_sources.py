@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from shelfline.plans.loading.external import rehearsal_warehouse
 from shelfline.schemas import CLEAN_PRODUCT, LONG, RAW_RECORD, struct_of
+from shelfline.scratch import materialize, shared_folder
 from shelfline.sources.api import scan_paged_api
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.jdbc import JdbcWarehouse, LoadMismatchError
 from shelfline.sources.partitions import compact_files, list_days, overwrite_partitions
 from shelfline.sources.raw_zone import write_raw_jsonl
-from shelfline.sources.scratch import materialize, shared_folder
 from shelfline.sources.versioned import VersionedTable
 from shelfline.sources.warehouse import CatalogWarehouse, load_table
 from tests.builders import (

@@ -13,9 +13,9 @@ from shelfline.plans.quality.offenders import QUARANTINED_PRODUCT, load_good_row
 from shelfline.plans.quality.rule_suggestions import suggest_rules
 from shelfline.plans.quality.rule_suites import evaluate_rules
 from shelfline.schemas import QUALITY_RULE
+from shelfline.scratch import materialize
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.partitions import scan_partitions
-from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table
 from shelfline.sources.warehouse import load_table
 from tests.builders import (
