@@ -22,6 +22,7 @@ from shelfline.plans.loading.daily import FAILED_STATUSES, backfill_days, resume
 from shelfline.plans.loading.load import load_day
 from shelfline.plans.quality.gate import validate_day
 from shelfline.schemas import API_PAGE, ARCHIVED_RECORD
+from shelfline.scratch import scratch_scope
 from shelfline.session import build_session
 
 log = logging.getLogger(__name__)
@@ -145,8 +146,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     config = Config.load(options.config)
+    spark = build_session(config.spark)
     try:
-        return 0 if options.run(build_session(config.spark), config, options) else 1
+        with scratch_scope(spark):
+            return 0 if options.run(spark, config, options) else 1
     except (ExtractionError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

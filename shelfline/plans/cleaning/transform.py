@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline import filesystem
 from shelfline.dates import resolve_batch_date
 from shelfline.frames import shuffle_width, small_frame
 from shelfline.operators.days import rows_per_day
 from shelfline.plans.cleaning.products import clean_records
-from shelfline.plans.ingest.raw_files import lay_out_lines
+from shelfline.plans.ingest.raw_files import lay_out_lines, recover_compactions
 from shelfline.plans.results import flat, with_day_totals
 from shelfline.schemas import LONG, TEXT, struct_of
-from shelfline.sources import filesystem
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.partitions import day_folder, require_days
 from shelfline.sources.raw_zone import scan_raw_jsonl
@@ -30,6 +30,7 @@ def transform_days(spark: SparkSession, stores: Stores, days: Sequence[str]) ->
 
     A landed day that yields no rows ends up empty. A day that was never landed is an error.
     """
+    recover_compactions(spark, stores.raw)
     require_days(spark, stores.raw, days)
     cleaned = clean_records(scan_raw_jsonl(spark, stores.raw, days))
     # Deduplication leaves each day spread over all tasks. Only small days must be gathered again.

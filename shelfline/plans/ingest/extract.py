@@ -9,6 +9,7 @@ from shelfline.dates import resolve_batch_date
 from shelfline.operators.columns import stamp_lineage
 from shelfline.operators.days import on_days
 from shelfline.plans.ingest.pages import is_good_page, unnest_pages
+from shelfline.plans.ingest.raw_files import recover_compactions
 from shelfline.plans.results import flat
 from shelfline.schemas import SOURCE_NAME
 from shelfline.sources.partitions import Written
@@ -38,6 +39,7 @@ def extract_days(pages: DataFrame, raw_root: str) -> Written:
     The result names the days that were landed, with or without records. Other days stay as they
     were.
     """
+    recover_compactions(pages.sparkSession, raw_root)
     attempts = usable_attempts(pages)
     is_chosen = F.lit(False)
     for attempt in set(attempts.values()):

@@ -1,8 +1,8 @@
 """Rebuild the raw zone's files from exported lines, and compact them.
 
 Compaction first copies the lines to a journal beside the days, and drops the journal only when the
-new files are in place. If it stops in between, the next run finds the journal and puts back the
-lines that are missing. Nothing else may write to a day while it is being compacted.
+new files are in place. If it stops in between, the next stage to use the zone finds the journal and
+puts back the missing lines. Nothing else may write to a day while it is being compacted.
 """
 
 import logging
@@ -11,11 +11,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfline import filesystem
 from shelfline.frames import shuffle_width, small_frame
 from shelfline.operators.hot_keys import Lookup
 from shelfline.plans.results import with_day_totals
 from shelfline.schemas import LONG, TEXT, struct_of
-from shelfline.sources import filesystem
 from shelfline.sources.partitions import list_days, scan_partitions
 from shelfline.sources.raw_zone import STORED_LINE, list_raw_files, scan_raw_lines, write_raw_lines
 from shelfline.sources.stores import Stores

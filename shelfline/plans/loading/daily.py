@@ -17,7 +17,7 @@ from shelfline.operators.days import distinct_days, on_days
 from shelfline.plans.cleaning.products import clean_records
 from shelfline.plans.cleaning.transform import transform_days
 from shelfline.plans.ingest.extract import extract_days
-from shelfline.plans.ingest.raw_files import lay_out_lines
+from shelfline.plans.ingest.raw_files import lay_out_lines, recover_compactions
 from shelfline.plans.loading.load import load_days
 from shelfline.plans.quality.gate import LOAD_CHECKS, failed_checks, validate_days
 from shelfline.plans.results import with_day_totals
@@ -130,6 +130,7 @@ def resume_days(
 ) -> DataFrame:
     """Carry every day on from the last stage that it finished, and return one row per day."""
     spark = pages.sparkSession
+    recover_compactions(spark, stores.raw)
     progress = find_progress(pages, stores)
 
     def waiting_for(stage: str) -> list[str]:

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.filesystem import OwnFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
@@ -23,10 +30,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _parent_folder(spark: SparkSession) -> str:
+    return _scope.get() or f"{shared_folder(spark)}/shelfline-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder, grouped by application for easy expiry."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/shelfline-{application}/{uuid.uuid4().hex}"
+    return f"{_parent_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space used inside the block. Frames made there must not outlive it."""
+    folder = OwnFolder(spark, _parent_folder(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline import filesystem
 from shelfline.frames import empty_frame
 from shelfline.operators.days import on_days
 from shelfline.schemas import LONG, TEXT, struct_of
-from shelfline.sources import filesystem
+from shelfline.sources.partitions import WriteMeter
 
 
 @dataclass(frozen=True)
@@ -24,11 +25,13 @@ class BatchLog:
     root: str
     schema: StructType
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's entry."""
+    def write(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Store a batch's entry and return the days that it touches."""
+        meter = WriteMeter(rows.select(self.schema.names))
         filing = {"month": F.substring_index("dt", "-", 2), "batch_id": F.lit(batch_id)}
-        writer = rows.select(self.schema.names).withColumns(filing).write.partitionBy(*filing)
+        writer = meter.rows.withColumns(filing).write.partitionBy(*filing)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root)
+        return meter.result().days
 
     def read(self, spark: SparkSession, days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all, each with its ``batch_id``."""

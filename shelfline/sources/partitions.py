@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline import filesystem
 from shelfline.frames import empty_frame
-from shelfline.sources import filesystem
 
 
 @dataclass(frozen=True)

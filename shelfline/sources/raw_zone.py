@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shelfline import filesystem
 from shelfline.frames import lower_names
 from shelfline.functions.json_text import may_be_respelled, parse_object
 from shelfline.schemas import RAW_RECORD, TEXT, struct_of
-from shelfline.sources import filesystem
 from shelfline.sources.partitions import (
     FileFormat,
     Written,

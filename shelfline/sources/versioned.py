@@ -5,8 +5,8 @@ from collections import deque
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfline import filesystem
 from shelfline.frames import empty_frame
-from shelfline.sources import filesystem
 
 # A reader of one version is safe while the next two are published.
 KEPT_VERSIONS = 3

@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans.cleaning.incremental import IncrementalCleanZone
-from shelfline.scratch import materialize, scratch_folder
-from shelfline.sources.clean_zone import scan_clean_days
+from shelfline.plans.cleaning.products import (
+    TYPED_RECORD,
+    finish_survivors,
+    pick_survivors,
+    type_records,
+)
+from shelfline.scratch import scratch_folder
+from shelfline.sources.batch_log import BatchLog
+from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.raw_zone import parse_lines
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
@@ -12,20 +18,27 @@ from shelfline.streaming.job import StreamJob, replay, seconds
 
 
 class LineCleaner(StreamJob):
-    """Merges each batch of lines into the days that it touches. The zone itself is the state."""
+    """Logs each batch's typed records, and cleans the days that it touches anew from that log.
+
+    Every line is parsed once. The log also remembers the invalid records, which can displace valid
+    ones, and since the zone is only derived from it, a stop in the middle of a write loses nothing.
+    """
 
     def __init__(self, root: str, clean_root: str):
         super().__init__(root)
-        self.zone = IncrementalCleanZone(clean_root)
+        self.clean_root = clean_root
+        self.records = BatchLog(f"{root}/records", TYPED_RECORD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream)
+        return type_records(parse_lines(stream))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.zone.merge(materialize(batch))
+        days = self.records.write(batch, batch_id)
+        survivors = pick_survivors(self.records.read(batch.sparkSession, days))
+        write_clean_days(finish_survivors(survivors), self.clean_root, days)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return scan_clean_days(spark, self.zone.root)
+        return scan_clean_days(spark, self.clean_root)
 
 
 def stream_clean_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

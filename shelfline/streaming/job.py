@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfline.scratch import scratch_folder
-from shelfline.sources import filesystem
+from shelfline import filesystem
+from shelfline.scratch import scratch_folder, scratch_scope
 
 REPLAY_WAVES = 3
 
@@ -45,10 +45,14 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._absorb_tidily)
             .start()
         )
 
+    def _absorb_tidily(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.absorb(batch, batch_id)
+
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files that appear under ``folder``, as a stream. Options go to Spark's reader."""

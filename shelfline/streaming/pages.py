@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline import filesystem
 from shelfline.operators.columns import stamp_lineage
 from shelfline.operators.days import distinct_days
 from shelfline.plans.ingest.pages import is_good_page, unnest_pages
 from shelfline.schemas import API_PAGE, BOOLEAN, INT, LONG, RAW_RECORD, SOURCE_NAME, pick, struct_of
 from shelfline.scratch import materialize, scratch_folder
-from shelfline.sources import filesystem
 from shelfline.sources.batch_log import BatchLog
 from shelfline.sources.raw_zone import append_raw_jsonl, scan_raw_jsonl, write_raw_jsonl
 from shelfline.sources.stores import Stores

@@ -11,7 +11,6 @@ from shelfline.plans.quality.gate import LOAD_CHECKS
 from shelfline.schemas import BOOLEAN, LONG, TEXT, struct_of
 from shelfline.scratch import scratch_folder
 from shelfline.sources.batch_log import BatchLog
-from shelfline.sources.partitions import WriteMeter
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob, replay
@@ -49,11 +48,10 @@ class QualityMonitor(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tallies = WriteMeter(self.suite.tally(batch))
-        log = BatchLog(f"{self.root}/tallies", tallies.rows.schema)
-        log.write(tallies.rows, batch_id)
+        tallies = self.suite.tally(batch)
+        log = BatchLog(f"{self.root}/tallies", tallies.schema)
+        touched = log.write(tallies, batch_id)
 
-        touched = tallies.result().days
         renewed = self.suite.report(self.suite.merge(log.read(spark, touched)))
         untouched = self.report.read(spark).where(~on_days(touched))
         self.report.publish(untouched.unionByName(_one_row_per_day(renewed)))

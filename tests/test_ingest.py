@@ -138,17 +138,26 @@ def test_compaction_gives_the_fewest_files_and_the_same_lines(
     assert not list(local_path(stores.raw).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("n_written", [0, 11, 25])
-def test_a_compaction_that_stops_midway_loses_no_line(
-    spark, stores, scattered_texts, monkeypatch, n_written
-):
+def stop_a_compaction(spark, raw_root: str, n_written: int) -> None:
     def write_some_and_stop(rows, root, max_lines):
         write_raw_lines(rows.limit(n_written), root, max_lines)
         raise ConnectionError
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(raw_files, "write_raw_lines", write_some_and_stop)
-        compact_days(spark, stores.raw, [DAY_1])
+        compact_days(spark, raw_root, [DAY_1])
+
+
+@pytest.mark.parametrize("n_written", [0, 11, 25])
+def test_a_compaction_that_stops_midway_loses_no_line(spark, stores, scattered_texts, n_written):
+    stop_a_compaction(spark, stores.raw, n_written)
     compact_days(spark, stores.raw)
     assert stored_lines(stores.raw, DAY_1) == scattered_texts
     assert len(data_files(stores.raw, DAY_1)) == 1
+
+
+def test_a_stopped_compaction_does_not_haunt_a_day_landed_anew(spark, stores, scattered_texts):
+    stop_a_compaction(spark, stores.raw, n_written=11)
+    extract_day(pages(spark, page(item(77))), stores.raw, DAY_1)
+    compact_days(spark, stores.raw)
+    assert values(scan_raw_jsonl(spark, stores.raw), "id") == ["77"]

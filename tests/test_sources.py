@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.plans.loading.external import rehearsal_warehouse
 from shelfline.schemas import CLEAN_PRODUCT, LONG, RAW_RECORD, struct_of
-from shelfline.scratch import materialize, shared_folder
+from shelfline.scratch import materialize, scratch_scope, shared_folder
 from shelfline.sources.api import scan_paged_api
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.jdbc import JdbcWarehouse, LoadMismatchError
@@ -86,6 +86,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
         assert local_path(file).is_relative_to(local_path(shared_folder(spark)))
 
 
+def test_a_scope_gives_back_only_the_space_used_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(local_path(file).exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_failed_version_leaves_the_earlier_one_readable(spark, tmp_path):
     counter = VersionedTable(str(tmp_path), struct_of(id=LONG))
     counter.publish(spark.range(1))
