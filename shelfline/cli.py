@@ -104,7 +104,7 @@ def backfill(spark: SparkSession, config: Config, options: argparse.Namespace) -
 
 def compact(spark: SparkSession, config: Config, options: argparse.Namespace) -> bool:
     """Rewrite a date's raw files as few large ones."""
-    compact_days(spark, config.stores.raw, [options.date])
+    _emit(dt=options.date, n_lines=compact_days(spark, config.stores.raw, [options.date]))
     return True
 
 

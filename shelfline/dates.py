@@ -15,6 +15,6 @@ def date_range(first: str, last: str) -> list[str]:
     return [(start + timedelta(days=n)).isoformat() for n in range((end - start).days + 1)]
 
 
-def shift_date(day: str, n_days: int) -> str:
-    """The day that lies ``n_days`` after ``day``."""
-    return (date.fromisoformat(day) + timedelta(days=n_days)).isoformat()
+def days_between(first: str, last: str) -> int:
+    """The number of days from ``first`` to ``last``."""
+    return (date.fromisoformat(last) - date.fromisoformat(first)).days

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions, built from Spark's own functions so that they run in the JVM."""

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfline.functions.patterns import matches
 from shelfline.functions.values import sum_or_zero
 
 ROW_KINDS = ("not_null", "between", "regex")
@@ -58,8 +59,7 @@ class Check:
             return value.isNull()
         if self.kind == "between":
             return value.isNotNull() & (F.isnan(value) | ~self.admits(value))
-        # With (?d) only a line feed ends a line, so '$' does not match before a carriage return.
-        return value.isNotNull() & ~value.rlike(f"(?d){self.pattern}")
+        return value.isNotNull() & ~matches(value, self.pattern)
 
 
 def _exact(bound: float) -> float:

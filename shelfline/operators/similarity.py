@@ -41,6 +41,7 @@ def _join_pieces(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
 def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's signatures. ``reach`` is the most it can share if no earlier word is shared."""
     words = sets.select("set_id", "block", F.explode("words").alias("word"))
+    # Each list is put together again from one set's own words, so it is no longer than before.
     ordered = (
         with_group_totals(words, ["block", "word"], F.col("set_id"), n_sets=(F.sum, F.lit(1)))
         .groupBy("set_id", "block")

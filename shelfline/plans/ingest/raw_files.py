@@ -74,8 +74,8 @@ def compact_days(
     raw_root: str,
     days: Iterable[str] | None = None,
     max_lines: int = LINES_PER_COMPACT_FILE,
-) -> None:
-    """Rewrite the given days, or all, as the fewest files of at most ``max_lines`` lines each."""
+) -> int:
+    """Rewrite the given days, or all, as the fewest files of ``max_lines``; count the lines."""
     recover_compactions(spark, raw_root)
     journal = filesystem.OwnFolder(spark, f"{raw_root}/{_JOURNALS}")
     lines = scan_raw_lines(spark, raw_root, days)
@@ -84,6 +84,7 @@ def compact_days(
     written = write_raw_lines(_fill_files(spark, journal.path, max_lines), raw_root, max_lines)
     journal.remove()
     log.info("Compacted %d lines of %d days", written.n_rows, len(written.days))
+    return written.n_rows
 
 
 def compact_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:

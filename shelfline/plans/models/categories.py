@@ -89,6 +89,7 @@ class CategoryModel:
         tokens = products.select("id", F.explode(_tokens()).alias("token"))
         score = F.log("prior") + F.sum("weight") / _WEIGHT_UNIT
         candidate = F.struct("score", "category", "prior")
+        # A product has at most twenty candidates for each of its tokens.
         ranked = (
             self.evidence.attach_to(tokens)
             .select("id", F.inline("evidence"))

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.dates import shift_date
+from shelfline.dates import days_between
 from shelfline.functions.values import day_number
 from shelfline.operators.days import distinct_days
 from shelfline.plans.snapshots import daily_rows
@@ -104,7 +104,7 @@ def forecast_from(products: DataFrame, cutoff: str | None) -> DataFrame:
 def backtest_last_week(products: DataFrame) -> DataFrame:
     """Forecast from the last day that has a full week after it; without one there are no rows."""
     days = distinct_days(products)
-    early_enough = [day for day in days if shift_date(day, HORIZON_DAYS) <= days[-1]]
+    early_enough = [day for day in days if days_between(day, days[-1]) >= HORIZON_DAYS]
     return forecast_from(products, max(early_enough, default=None))
 
 

@@ -45,7 +45,10 @@ def validate_days(
 
 
 def failed_checks(report: DataFrame) -> dict[str, list[str]]:
-    """Log a per-day report and return each day's failed checks in alphabetical order."""
+    """Log a per-day report and return each day's failed checks in alphabetical order.
+
+    The report has one row per day and check, so it can be collected however large the days are.
+    """
     failures: dict[str, list[str]] = {}
     for row in sorted(report.collect(), key=lambda row: (row.dt, row.check_name)):
         log.info("Checked %s", row.asDict())

@@ -49,6 +49,7 @@ def tags_seen_together(products: DataFrame, min_products: int = MIN_PRODUCTS) ->
     tagged = materialize(latest_rows(products, "tags").select("id", tag_set("tags").alias("tags")))
     uses = tagged.select("id", F.explode("tags").alias("tag"))
     frequent = uses.groupBy("tag").agg(F.count("*").alias("n")).where(F.col("n") >= min_products)
+    # Each list is put together again from one product's own tags, so it is no longer than before.
     tag_lists = (
         Lookup.store(frequent, ["tag"])
         .attach_to(uses)

@@ -124,8 +124,8 @@ def load_table(
 
     Columns are matched by name, ignoring case. ``append`` doubles a day that is loaded twice;
     ``replace_days`` does not, and also empties those of ``days`` that have no row. Without a target
-    the load is skipped. A failed write raises. Rows that come from well-sized daily files can do
-    without ``compact``, and are then not shuffled.
+    the load is skipped. A failed write raises. ``compact`` shuffles the rows so that a catalog
+    table gets few files; rows that come from well-sized daily files can do without it.
     """
     if mode not in ("append", "replace_days"):
         raise ValueError(f"unknown load mode {mode!r}")
@@ -134,7 +134,7 @@ def load_table(
         return 0
     target.ensure_table(rows.sparkSession)
     rows = lower_names(rows).select(CLEAN_PRODUCT.names)
-    if compact:
+    if compact and isinstance(target, CatalogWarehouse):
         rows = compact_files(rows)
     written = target.append(rows) if mode == "append" else target.replace_days(rows, days)
     log.info("Loaded %d rows of %d days into %s", written.n_rows, len(written.days), target.name)

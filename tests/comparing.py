@@ -23,7 +23,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    doubles = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact, [f"{value:.6e}" for value in doubles], repr(doubles)
 
 
 def _is_same(left: object, right: object) -> bool:

@@ -206,7 +206,7 @@ def test_the_stages_run_one_by_one_from_the_command_line(command, tmp_path):
     assert command("extract", "--date", DAY_1) == (1, [])
     (tmp_path / "0.json").write_text(page(item(1), item(1), item(2))["body"])
     assert command("extract", "--date", DAY_1) == (0, [{"dt": DAY_1, "landed_rows": 3}])
-    assert command("compact", "--date", DAY_1) == (0, [])
+    assert command("compact", "--date", DAY_1) == (0, [{"dt": DAY_1, "n_lines": 3}])
     assert command("transform", "--date", DAY_1) == (0, [{"dt": DAY_1, "clean_rows": 2}])
     assert [command("validate", "--date", day)[0] for day in (DAY_1, DAY_2)] == [0, 1]
     assert command("load", "--date", DAY_1) == (0, [{"dt": DAY_1, "loaded_rows": 2}])

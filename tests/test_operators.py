@@ -88,6 +88,12 @@ def test_each_kind_of_check_counts_its_own_offenders(spark):
     assert {row.element_count for row in report} == {5}
 
 
+def test_a_repeated_group_is_matched_against_the_whole_of_a_long_text(spark):
+    texts = [start + end for start in ("ab", "ab" * 50_000) for end in ("", "\n", "\r", "c")]
+    rows = table(spark, "title string", [(text,) for text in (*texts, None)]).repartition(2)
+    assert validate_suite(rows, [checks.regex("title", "^(a|b)+$")]).first().unexpected_count == 4
+
+
 def test_bounds_are_exact_for_large_whole_numbers(spark):
     rows = table(spark, "id long", [(2**53,), (2**53 + 1,)])
     report = validate_suite(rows, [checks.between("id", high=float(2**53))])
