@@ -10,6 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Noting the Python line behind every column expression takes longer than a small day's work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stages, batches and passes generate the same code again and again. These let them share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
