@@ -61,3 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a step whose shuffle files should not pile up with the next.
+
+    Spark drops shuffle files once their plan has been garbage-collected, which an idle coordinating
+    JVM would put off for up to half an hour.
+    """
+    stored = materialize(rows)
+    rows.sparkSession._jvm.System.gc()
+    return stored
