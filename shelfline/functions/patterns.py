@@ -1,30 +1,76 @@
-"""Search whole texts for patterns that users supply."""
+"""Search whole texts for patterns that users supply, in Java's syntax.
+
+Java's matcher recurses once for each repetition of a group, and may backtrack without end. Patterns
+that repeat a group therefore go to Arrow's RE2, which takes linear time. The pattern alone decides,
+so it has one meaning for texts of every length.
+"""
 
 import re
+import sys
+from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Java recurses once for each repetition of a group, and runs out of stack on a long text.
-_REPEATED_GROUP = re.compile(r"\)[*+{]")
-_SAFE_LENGTH = 400
+_TOKEN = re.compile(r"\\Q.*?(?:\\E|\Z)|\\[pPx]\{.*?\}|\\[pPc].|\\u.{4}|\\.|\[\^?\]?|.", re.DOTALL)
+
+# Sets of characters, and those among them that both engines read alike.
+_CHARACTER_SET = re.compile(r"\[|\\[pPsShHvVuce]")
+_PLAIN_SET = re.compile(r"\[(?:[^\[\]\\&]|\\[dwnrt\[\]\\.^-])+\]")
+
+_SURROGATES = range(0xD800, 0xE000)
+
+
+def _atoms(pattern: str) -> Iterator[str]:
+    """The pattern's characters, with each escape and each bracketed set as one."""
+    atom, depth = "", 0
+    for token in _TOKEN.findall(pattern):
+        atom += token
+        depth += token.startswith("[") - (token == "]" and depth > 0)
+        if not depth:
+            yield atom
+            atom = ""
+
+
+@cache
+def _as_ranges(character_set: str) -> str:
+    """A set that is written in Java's own way, as the plain ranges that Java finds in it."""
+    everything = "".join(chr(n) for n in range(sys.maxunicode + 1) if n not in _SURROGATES)
+    run = f"(?=({character_set}))({character_set})++|(?s:.)"
+    matcher = SparkSession.active()._jvm.java.util.regex.Pattern.compile(run).matcher(everything)
+    ends = [f"\\x{{{ord(character):x}}}" for character in matcher.replaceAll("$1$2")]
+    ranges = "".join(map("-".join, zip(ends[::2], ends[1::2], strict=True)))
+    return f"[{ranges}]" if ranges else r"[^\x00-\x{10ffff}]"
+
+
+def _for_re2(atom: str) -> str:
+    if atom in ("$", r"\Z"):
+        return r"(?:\n?\z)"
+    if _CHARACTER_SET.match(atom) and not _PLAIN_SET.fullmatch(atom):
+        return _as_ranges(atom)
+    return atom
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether ``pattern`` matches somewhere. ``$`` matches at the end or before a last line feed.
 
-    The search runs in the JVM, except for long texts under a pattern that repeats a group.
+    A pattern that repeats a group and cannot be matched in linear time, because it also looks
+    around or refers back, raises a ``ValueError``.
     """
-    in_jvm = text.rlike(f"(?d){pattern}")
-    if not _REPEATED_GROUP.search(pattern):
-        return in_jvm
-    try:
-        search = re.compile(pattern, re.ASCII).search
-    except re.error:
-        return in_jvm
+    atoms = list(_atoms(pattern))
+    if not any(atom == ")" and after in ("*", "+", "{") for atom, after in pairwise(atoms)):
+        return text.rlike(f"(?d){pattern}")
+    translated = "".join(map(_for_re2, atoms))
 
-    @F.udf("boolean", useArrow=True)
-    def in_python(value: str | None) -> bool | None:
-        return None if value is None else search(value) is not None
+    def search(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, translated)
 
-    return F.coalesce(in_python(F.when(F.length(text) > _SAFE_LENGTH, text)), in_jvm)
+    try:
+        search(pa.array([""]))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"{pattern!r} cannot be matched in linear time: {error}") from error
+    return F.arrow_udf(search, "boolean")(text)

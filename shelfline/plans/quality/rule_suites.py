@@ -1,18 +1,23 @@
 """Evaluate check suites that are kept in a table rather than in code."""
 
+from functools import reduce
+from itertools import islice
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from shelfline.frames import small_frame
+from shelfline.functions.patterns import matches
 from shelfline.operators import checks
 from shelfline.operators.checks import Check, Suite
 from shelfline.schemas import BOOLEAN, INT, LONG, TEXT, struct_of
+from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
-# Every rule becomes a column of one aggregate, so a table beyond this size is refused.
-MAX_RULES = 5_000
+# Every rule becomes a column of one aggregate, so this many share a scan.
+RULES_PER_SCAN = 500
 
 
 def _is_valid_pattern(spark: SparkSession, pattern: str | None) -> bool:
@@ -20,7 +25,8 @@ def _is_valid_pattern(spark: SparkSession, pattern: str | None) -> bool:
         return False
     try:
         spark.sql("SELECT text RLIKE :p FROM VALUES ('') t(text)", {"p": pattern}).collect()
-    except PySparkException:
+        matches(F.lit(""), pattern)
+    except (PySparkException, ValueError):
         return False
     return True
 
@@ -44,12 +50,8 @@ def rule_as_check(spark: SparkSession, rule: Row, schema: StructType) -> Check |
     return None
 
 
-def evaluate_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per day and rule, from a single scan. A rule that cannot apply is ``invalid``."""
+def _evaluate_in_one_scan(rows: DataFrame, configured: list[Row]) -> DataFrame:
     spark = rows.sparkSession
-    configured = rules.take(MAX_RULES + 1)
-    if len(configured) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; evaluate the suites separately")
     compiled = [rule_as_check(spark, rule, rows.schema) for rule in configured]
 
     # Invalid rules point to check 0, which supplies their day's row count and nothing else.
@@ -63,22 +65,25 @@ def evaluate_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
         struct_of(check_no=INT, rule_id=LONG, suite_name=TEXT, applies=BOOLEAN),
     )
     outcome = F.when(~F.col("applies"), "invalid").when(F.col("success"), "passed")
-    passed = F.col("applies") & F.col("success")
     return (
         suite.report(suite.tally(rows))
         .join(F.broadcast(legend), "check_no")
-        .select(
-            "dt",
-            "rule_id",
-            "suite_name",
-            outcome.otherwise("failed").alias("outcome"),
-            "element_count",
-            "unexpected_count",
-            F.bool_and(passed).over(Window.partitionBy("dt", "suite_name")).alias("suite_passes"),
-        )
+        .withColumn("outcome", outcome.otherwise("failed"))
+        .select("dt", "rule_id", "suite_name", "outcome", "element_count", "unexpected_count")
     )
 
 
+def evaluate_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per day and rule, for any number of rules. One that cannot apply is ``invalid``."""
+    waiting, finished = rules.toLocalIterator(), []
+    report = _evaluate_in_one_scan(rows, list(islice(waiting, RULES_PER_SCAN)))
+    while further := list(islice(waiting, RULES_PER_SCAN)):
+        finished.append(materialize(report))
+        report = _evaluate_in_one_scan(rows, further)
+    passes = F.bool_and(F.col("outcome") == "passed").over(Window.partitionBy("dt", "suite_name"))
+    return reduce(DataFrame.union, finished, report).withColumn("suite_passes", passes)
+
+
 def run_rule_suites(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Evaluate ``quality_rules`` against every day of ``staged_products``."""
     staged = read_table(spark, sf_dir, "staged_products")
