@@ -1,5 +1,7 @@
 """Fetch the whole catalog from the live API."""
 
+import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,23 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.dates import resolve_batch_date
+from shelfline.functions.json_text import parse_object
+from shelfline.functions.raw_values import whole_number
 from shelfline.plans.ingest.extract import ExtractionError
 from shelfline.plans.ingest.pages import with_page_size
-from shelfline.schemas import API_PAGE
+from shelfline.schemas import API_PAGE, TEXT, struct_of
 from shelfline.scratch import materialize
 from shelfline.sources.api import CONCURRENT_REQUESTS, PAGE_SIZE, TIMEOUT_SECONDS, scan_paged_api
 
 ATTEMPTS = (1, 2)
 
-# One empty page may be a hiccup of the API; this many in a row mark the end of the catalog.
-EMPTY_PAGES_AT_END = 4
-
 
 @dataclass(frozen=True)
 class CatalogApi:
     """How to reach the catalog. ``url`` holds the placeholders ``{skip}`` and ``{limit}``.
 
-    ``total`` is the number of records to ask for; without it the catalog is read to its end.
+    ``total`` is the number of records to ask for. Without it the first page must give it in a field
+    ``total``, since empty pages also occur in mid-catalog and cannot mark its end. ``open_url`` may
+    be replaced to add authentication.
     """
 
     url: str
@@ -31,42 +34,42 @@ class CatalogApi:
     page_size: int = PAGE_SIZE
     timeout: float = TIMEOUT_SECONDS
     concurrency: int = CONCURRENT_REQUESTS
+    open_url: Callable = urllib.request.urlopen
+
+
+def _fetch(spark: SparkSession, api: CatalogApi, start: int, end: int) -> DataFrame:
+    pages = scan_paged_api(
+        spark,
+        api.url,
+        end,
+        start=start,
+        page_size=api.page_size,
+        timeout=api.timeout,
+        concurrency=api.concurrency,
+        on_error="record",
+        open_url=api.open_url,
+    )
+    return materialize(with_page_size(pages))
+
+
+def _fetch_announced(spark: SparkSession, api: CatalogApi) -> DataFrame:
+    """The first page and, if that is good, as many more as its ``total`` calls for."""
+    first_page = _fetch(spark, api, 0, api.page_size)
+    announced = whole_number(parse_object(F.col("body"), struct_of(total=TEXT))["total"])
+    page_size, total = first_page.select("page_size", announced).first()
+    if page_size is None:
+        return first_page
+    if total is None or total < page_size:
+        raise ExtractionError("the API does not tell the catalog's size; configure a total")
+    if total <= api.page_size:
+        return first_page
+    return first_page.unionByName(_fetch(spark, api, api.page_size, total))
 
 
 def _attempt(spark: SparkSession, api: CatalogApi) -> tuple[DataFrame, int | None]:
-    """The stored pages of one attempt, and the offset of its first bad page if it has one.
-
-    A catalog of unknown size is fetched in waves, each as long as all before it together.
-    """
-    waves, start, last_filled = [], 0, -api.page_size
-    end = api.concurrency * api.page_size if api.total is None else api.total
-    while True:
-        wave = scan_paged_api(
-            spark,
-            api.url,
-            end,
-            start=start,
-            page_size=api.page_size,
-            timeout=api.timeout,
-            concurrency=api.concurrency,
-            on_error="record",
-        )
-        waves.append(materialize(with_page_size(wave)))
-        first_bad, last_filled = (
-            waves[-1]
-            .agg(
-                F.min(F.when(F.col("page_size").isNull(), F.col("page_skip"))),
-                F.max(F.when(F.col("page_size") > 0, F.col("page_skip")).otherwise(last_filled)),
-            )
-            .first()
-        )
-        if (
-            first_bad is not None
-            or api.total is not None
-            or end - last_filled > EMPTY_PAGES_AT_END * api.page_size
-        ):
-            return reduce(DataFrame.unionByName, waves), first_bad
-        start, end = end, 2 * end
+    """The stored pages of one attempt, and the offset of its first bad page if it has one."""
+    pages = _fetch_announced(spark, api) if api.total is None else _fetch(spark, api, 0, api.total)
+    return pages, pages.where("page_size IS NULL").agg(F.min("page_skip")).first()[0]
 
 
 def fetch_catalog(spark: SparkSession, api: CatalogApi) -> DataFrame:

@@ -39,8 +39,8 @@ def scan_paged_api(
     """One row per request for the records from offset ``start`` up to ``total``.
 
     ``url`` holds the placeholders ``{skip}`` and ``{limit}``. At most ``concurrency`` requests run
-    at once. An HTTP error or a timeout fails the job; with ``on_error="record"`` it gives a row
-    instead, with a null status if no answer came, and that task asks for no further page.
+    at once. An HTTP error, a timeout or a body that is not UTF-8 fails the job. With
+    ``on_error="record"`` it gives a row without a body instead, and without a status if none came.
     ``open_url`` may be replaced to add authentication.
 
     Every action on the result repeats the requests, so store it before using it twice.
@@ -48,14 +48,15 @@ def scan_paged_api(
 
     # Both functions are nested so that they travel with the task and need no installed package.
     def request(skip: int) -> tuple[int | None, str | None]:
-        address = url.format(skip=skip, limit=page_size)
+        address, status = url.format(skip=skip, limit=page_size), None
         try:
             with open_url(address, timeout=timeout) as answer:
-                return answer.status or 200, answer.read().decode("utf-8-sig", errors="replace")
-        except (OSError, HTTPException) as error:
+                status = answer.status or 200
+                return status, answer.read().decode("utf-8-sig")
+        except (OSError, HTTPException, UnicodeDecodeError) as error:
             if on_error == "raise":
                 raise OSError(f"the request at offset {skip} failed: {error}") from error
-            return (error.code if isinstance(error, urllib.error.HTTPError) else None), None
+            return (error.code if isinstance(error, urllib.error.HTTPError) else status), None
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for skip in (skip for batch in batches for skip in batch["id"].to_pylist()):
@@ -64,7 +65,5 @@ def scan_paged_api(
             elapsed_ms = round(1000 * (time.monotonic() - started))
             page = (skip, page_size, fetched_at, elapsed_ms, status, body)
             yield pa.record_batch([[value] for value in page], schema=_ARROW_PAGE)
-            if body is None:
-                return
 
     return spark.range(start, total, page_size, concurrency).mapInArrow(fetch, FETCHED_PAGE)

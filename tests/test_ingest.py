@@ -31,12 +31,12 @@ from tests.builders import (
 )
 
 
-def serve(folder, page_sizes: list[int], **settings) -> CatalogApi:
-    """An API made of files, with pages of the given sizes."""
+def serve(folder, page_sizes: list[int], announced: int | None = None, **settings) -> CatalogApi:
+    """An API made of files, with pages of the given sizes that may announce a total."""
     for number, size in enumerate(page_sizes):
-        body = {"products": [item(100 * number + n) for n in range(size)]}
+        body = {"products": [item(100 * number + n) for n in range(size)], "total": announced}
         (folder / f"{100 * number}.json").write_text(json.dumps(body))
-    return CatalogApi(folder.as_uri() + "/{skip}.json", concurrency=2, **settings)
+    return CatalogApi(folder.as_uri() + "/{skip}.json", **settings)
 
 
 def test_a_known_total_limits_the_requests(spark, tmp_path):
@@ -44,9 +44,21 @@ def test_a_known_total_limits_the_requests(spark, tmp_path):
     assert values(fetched, "page_skip", "page_size") == [(0, 100), (100, 100)]
 
 
-def test_an_unknown_catalog_is_read_past_an_empty_page_to_its_end(spark, tmp_path):
-    fetched = fetch_catalog(spark, serve(tmp_path, [100, 0, 100, 0, 100, 7] + [0] * 10))
-    assert sum(values(fetched, "page_size")) == 307
+@pytest.mark.parametrize("concurrency", [5, 8])
+def test_an_announced_catalog_is_read_past_any_empty_pages(spark, tmp_path, concurrency):
+    api = serve(tmp_path, [100] * 4 + [0] * 9 + [100, 7], 1407, concurrency=concurrency)
+    assert sum(values(fetch_catalog(spark, api), "page_size")) == 507
+
+
+def test_the_end_of_a_catalog_is_never_guessed(spark, tmp_path):
+    with pytest.raises(ExtractionError, match="configure a total"):
+        fetch_catalog(spark, serve(tmp_path, [100] + [0] * 15))
+
+
+def test_a_page_that_is_not_utf_8_is_bad(spark, tmp_path):
+    api = serve(tmp_path, [1], total=100)
+    (tmp_path / "0.json").write_bytes(b'{"products": [{"title": "caf\xe9"}]}')
+    assert values(fetch_day(spark, api, DAY_1), "http_status", "body") == [(200, None)] * 2
 
 
 def test_a_missing_page_fails_the_fetch_and_both_attempts_are_logged(spark, tmp_path):
