@@ -1,30 +1,27 @@
 """Propose a category from a product's title words and tags, by naive Bayes.
 
-The model is a table with one row per token, so neither the vocabulary nor the number of categories
-has to fit in one process. A token lists the categories that hold a fair share of its products; the
-remaining products are pooled, and stand for all other categories in proportion to their size.
+The model is a table with one row for each token and category that occur together, so neither the
+vocabulary nor the number of categories has to fit in one process.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import tag_set, word_set
-from shelfline.operators.hot_keys import Lookup, with_group_totals
+from shelfline.operators.hot_keys import Lookup
 from shelfline.plans.models.novelty import flag_new
 from shelfline.plans.snapshots import latest_rows
 from shelfline.schemas import DEFAULT_CATEGORY
 from shelfline.scratch import materialize
 from shelfline.sources.tables import read_table
 
-# A category is listed for a token from this share on, so a token lists at most twenty.
-_MIN_SHARE = 0.05
 # Every token is taken to have this many further products, spread like the whole catalog.
 _SMOOTHING = 4.0
-# Weights are whole millionths, so that their sum does not depend on the order of addition.
-_WEIGHT_UNIT = 1e6
+# Terms are whole millionths, so that their sum does not depend on the order of addition.
+_UNIT = 1e6
 
 
 def _tokens() -> Column:
@@ -32,81 +29,62 @@ def _tokens() -> Column:
     return F.concat(F.coalesce(word_set("title"), F.array()), F.coalesce(tags, F.array()))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
-def _evidence(listed: Column, n_token: Column) -> Column:
-    """For each listed category, the log of how much more the token favours it than the others."""
-    other_prior = F.greatest(1 - _total(listed["prior"]), F.lit(1e-12))
-    others = (n_token - _total(listed["n"])) / other_prior + _SMOOTHING
-
-    def weigh(entry: Column) -> Column:
-        weight = F.log((entry["n"] / entry["prior"] + _SMOOTHING) / others) * _WEIGHT_UNIT
-        return entry.withField("weight", weight.cast("long")).dropFields("n")
-
-    return F.transform(listed, weigh)
+def _exact_sum(terms: Column) -> Column:
+    return F.sum((terms * _UNIT).cast("long")) / _UNIT
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Each token's evidence, and the largest category as the answer where there is none."""
+    """Each token's evidence, and the largest category as the answer where there is none.
+
+    A ``weight`` is the log of how much more the token favours a category than one it never met.
+    """
 
     evidence: Lookup
+    n_examples: int
     largest_category: str | None
-    largest_prior: float | None
+    largest_size: int | None
 
     @classmethod
     def fit(cls, products: DataFrame) -> Self:
         """Learn from one row per product, leaving out those with the default category."""
         examples = products.where(F.col("category") != DEFAULT_CATEGORY)
-        prior = F.try_divide(F.count("*"), F.lit(examples.count())).alias("prior")
-        priors = Lookup.store(examples.groupBy("category").agg(prior), ["category"])
+        n_examples = examples.count()
+        by_category = examples.groupBy("category").agg(F.count("*").alias("size"))
+        sizes = Lookup.store(by_category, ["category"])
         counts = (
             examples.select("category", F.explode(_tokens()).alias("token"))
             .groupBy("token", "category")
             .agg(F.count("*").alias("n"))
         )
-        counts = with_group_totals(
-            counts, ["token"], F.col("category"), n_token=(F.sum, F.col("n"))
-        )
-        evidence = (
-            priors.attach_to(counts.where(F.col("n") >= _MIN_SHARE * F.col("n_token")))
-            .groupBy("token", "n_token")
-            .agg(F.sort_array(F.collect_list(F.struct("category", "prior", "n"))).alias("listed"))
-            .select("token", _evidence(F.col("listed"), F.col("n_token")).alias("evidence"))
-        )
-        largest = priors.entries.orderBy(F.desc("prior"), "category").first() or (None, None)
-        return cls(Lookup.store(evidence, ["token"]), *largest)
+        weight = F.log1p(F.col("n") / F.col("size") * n_examples / _SMOOTHING).alias("weight")
+        evidence = sizes.attach_to(counts).select("token", "category", "size", weight)
+        largest = sizes.entries.orderBy(F.desc("size"), "category").first() or (None, None)
+        return cls(Lookup.store(evidence, ["token"]), n_examples, *largest)
 
     def predict(self, products: DataFrame) -> DataFrame:
         """``predicted_category`` and its probability ``confidence`` for each id."""
-        fallback = F.struct(
+        fallback = products.select(
+            "id",
             F.lit(self.largest_category).cast("string").alias("category"),
-            F.lit(self.largest_prior).cast("double").alias("prior"),
-            F.lit(0).cast("long").alias("weight"),
+            F.lit(self.largest_size).cast("long").alias("size"),
+            F.lit(0.0).alias("weight"),
         )
         tokens = products.select("id", F.explode(_tokens()).alias("token"))
-        score = F.log("prior") + F.sum("weight") / _WEIGHT_UNIT
-        candidate = F.struct("score", "category", "prior")
-        # A product has at most twenty candidates for each of its tokens.
-        ranked = (
+        candidates = (
             self.evidence.attach_to(tokens)
-            .select("id", F.inline("evidence"))
-            .unionByName(products.select("id", F.inline(F.array(fallback))))
-            .groupBy("id", "category", "prior")
-            .agg(score.alias("score"))
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("ranked"))
+            .select(fallback.columns)
+            .union(fallback)
+            .groupBy("id", "category", "size")
+            .agg((F.log("size") + _exact_sum(F.col("weight"))).alias("score"))
+            .withColumn("top", F.max("score").over(Window.partitionBy("id")))
         )
-        best = F.col("ranked")[0]
-        listed_odds = _total(F.transform("ranked.score", lambda s: F.exp(s - best["score"])))
-        other_prior = F.greatest(1 - _total(F.col("ranked.prior")), F.lit(1e-300))
-        other_odds = F.exp(F.log(other_prior) - best["score"])
-        return ranked.select(
-            "id",
-            best["category"].alias("predicted_category"),
-            (1 / (listed_odds + other_odds)).alias("confidence"),
+        # The categories that none of the tokens has met score by their size alone.
+        other_odds = (self.n_examples - F.sum("size")) * F.exp(-F.max("top"))
+        odds = _exact_sum(F.exp(F.col("score") - F.col("top"))) + other_odds
+        return candidates.groupBy("id").agg(
+            F.max(F.struct("score", "category"))["category"].alias("predicted_category"),
+            (1 / odds).alias("confidence"),
         )
 
 

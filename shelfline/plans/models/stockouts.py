@@ -25,7 +25,7 @@ FEATURES = ("log_cover", "trusted_cover", "log_usual_sale", "log_stock", "log_ho
 _PRIOR_UNITS = 2.0
 _PRIOR_DAYS = 2.0
 _RIDGE = 1e-3
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 1000
 
 
 def _examples(products: DataFrame, cutoff: str | None) -> DataFrame:
@@ -87,6 +87,8 @@ def _learn_risk(past: DataFrame) -> Column:
     labelled = past.withColumn("label", F.col("ran_out").cast("double"))
     training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS).fit(training)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the risk model did not converge in {_MAX_ITERATIONS} iterations")
     weights = zip(model.coefficients.toArray().tolist(), FEATURES, strict=True)
     log_odds = model.intercept + sum(weight * F.col(name) for weight, name in weights)
     return 1 / (1 + F.exp(-log_odds))

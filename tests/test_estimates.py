@@ -222,3 +222,10 @@ def test_the_forecast_ranks_well_without_seeing_the_last_week(spark, data_dir):
     altered = F.when(F.col("dt") > found[0].cutoff_dt, 0).otherwise(F.col("stock"))
     again = backtest_last_week(loaded.withColumn("stock", altered))
     assert_same_rows(values(again, "id", "risk"), [(row.id, row.risk) for row in found])
+
+
+def test_many_categories_that_share_their_words_are_told_apart(spark):
+    names = [f"kind{a} size{b}" for a in range(21) for b in range(21)]
+    rows = [product(n, title=name, category=name, tags=None) for n, name in enumerate(names)]
+    found = propose_categories(products(spark, *rows), products(spark, *rows)).collect()
+    assert sum(row.category == row.predicted_category for row in found) == len(names)
