@@ -9,12 +9,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from shelfline.schemas import TEXT, struct_of
 
-MEMBERS = MapType(TEXT, VariantType())
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,9 +21,12 @@ _STRICT = {
 _END_KEY = "__end_of_json_text__"
 _END_MARK = f'{{"{_END_KEY}":"."}}'
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Group 1 steps over all but strings, and over keys, up to the next string that is a value.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 # Group 1 steps over punctuation and whole strings; group 2 is the next bare number.
 _NEXT_BARE_NUMBER = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    rf'\G((?:[^"0-9-]++|{_STRING})*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
 
@@ -70,9 +71,49 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
 
 
+def outline(text: Column) -> Column:
+    """Valid JSON with every string value emptied, so that none can pass for another kind."""
+    return F.regexp_replace(text, _NEXT_STRING_VALUE, '$1""')
+
+
+def has_overflowed(value: Column) -> Column:
+    """Whether a parsed text looks like Spark's spelling of a bare number too large for a double."""
+    return value.endswith('Infinity"')
+
+
 def may_be_respelled(value: Column) -> Column:
     """Whether a parsed text looks like Spark's own spelling of a bare floating-point number."""
-    return (value.contains(".") & value.rlike(r"\A-?[0-9]+\.")) | value.endswith('Infinity"')
+    return (value.contains(".") & value.rlike(r"\A-?[0-9]+\.")) | has_overflowed(value)
+
+
+def _read_by_levels(text: Column, shape: Column, dtype: DataType) -> Column:
+    """Read a valid value one level at a time, so that a misshapen part spoils nothing but itself.
+
+    Each level yields its parts as text, in which a string can look like an object. ``shape``, the
+    value's :func:`outline`, is read alongside to tell them apart.
+    """
+    if isinstance(dtype, ArrayType):
+        parts, shapes = (F.from_json(side, ArrayType(TEXT)) for side in (text, shape))
+        if dtype.elementType != TEXT:
+            parts = F.zip_with(parts, shapes, lambda a, b: _read_by_levels(a, b, dtype.elementType))
+        return F.when(shape.startswith("["), parts)
+    if not isinstance(dtype, StructType):
+        return text.try_cast(dtype)
+
+    as_texts = struct_of(**dict.fromkeys(dtype.names, TEXT))
+    nested = [field for field in dtype if field.dataType != TEXT]
+
+    def descend(sides: Column) -> Column:
+        fields = sides[0]
+        for field in nested:
+            part = _read_by_levels(sides[0][field.name], sides[1][field.name], field.dataType)
+            fields = fields.withField(f"`{field.name}`", part)
+        return fields
+
+    fields = F.from_json(text, as_texts)
+    if nested:
+        fields = _once(F.array(fields, F.from_json(shape, as_texts)), descend)
+    return F.when(shape.startswith("{"), fields)
 
 
 def parse_object(
@@ -80,10 +121,10 @@ def parse_object(
 ) -> Column:
     """The fields of ``schema`` as a struct, or null unless ``text`` is one valid JSON object.
 
-    An absent field or one of the wrong shape is null and leaves its neighbours alone. Bare
-    floating-point numbers keep their value but not their spelling; ``respelled`` tells from a
-    parsed object whether that matters. Only such objects, and those with a misshapen field, take
-    the slower way through a variant.
+    An absent field, or a field or element of the wrong shape, is null and leaves its neighbours
+    alone. Of two equal keys the last counts. Bare floating-point numbers keep their value but not
+    their spelling; ``respelled`` tells from a parsed object whether that matters. Only such objects,
+    and those with a misshapen part, are read a second time.
     """
 
     def settle(parsed: Column) -> Column:
@@ -91,33 +132,40 @@ def parse_object(
         is_final = _is_flawless_object(parsed)
         if respelled is not None:
             is_final &= ~respelled(value).eqNullSafe(True)
-        reread = F.try_parse_json(quote_numbers(text)).try_cast(schema)
-        # A variant cannot hold an object that repeats a key; the first reading stands then.
-        return F.when(is_final, value).when(is_json_object(text), F.coalesce(reread, value))
+        shape = F.regexp_replace(outline(text), r"\A\s+", "")
+        reread = _read_by_levels(quote_numbers(text), shape, schema)
+        return F.when(is_final, value).when(is_json_object(text), reread)
 
     return _once(_parse_marked(text, struct_of(*schema, **{_END_KEY: TEXT})), settle)
 
 
-def parse_members(text: Column, shape: DataType = MEMBERS) -> Column:
-    """Like :func:`parse_object` for a ``shape`` that ends in variants, which keep their kind."""
-    as_variant = F.try_parse_json(text).try_cast(shape)
-    return F.when(is_json_object(text), F.coalesce(as_variant, F.from_json(text, shape)))
+def member_kinds(shape: Column) -> Column:
+    """Each ``key`` of an object's :func:`outline`, once, with the ``kind`` of its last value.
 
-
-def json_kind(value: Column) -> Column:
-    """The kind of a variant: null, boolean, string, array, object, integer or number.
-
-    An integer has neither fraction nor exponent and fits 64 bits.
+    The kinds are null, boolean, string, array, object, integer and number. An integer has neither
+    fraction nor exponent and fits 64 bits.
     """
-    kinds = {
-        "VOID": "null",
-        "BOOLEAN": "boolean",
-        "STRING": "string",
-        "ARRAY": "array",
-        "OBJECT": "object",
-        "BIGINT": "integer",
-    }
-    by_type = F.create_map(*(F.lit(word) for entry in kinds.items() for word in entry))
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    kind = F.coalesce(F.try_element_at(by_type, spark_type), F.lit("number"))
-    return F.when(value.isNull(), "null").otherwise(kind)
+
+    def with_kind(member: Column) -> Column:
+        value = member["value"]
+        kind = (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.startswith("["), "array")
+            .when(value.startswith("{"), "object")
+            .when(value.contains(".") | value.try_cast("bigint").isNull(), "number")
+            .otherwise("integer")
+        )
+        return F.struct(member["key"].alias("key"), kind.alias("kind"))
+
+    def last_of_each_key(members: Column) -> Column:
+        def is_last(member: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), member["key"])
+
+        keys = members["key"]
+        has_repeats = F.size(F.array_distinct(keys)) < F.size(members)
+        return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
+
+    members = F.map_entries(F.from_json(shape, MapType(TEXT, TEXT)))
+    return F.transform(_once(members, last_of_each_key), with_kind)

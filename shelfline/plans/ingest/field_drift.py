@@ -4,29 +4,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfline.functions.json_text import MEMBERS, json_kind, parse_members
+from shelfline.functions.json_text import is_json_object, member_kinds, outline, parse_object
 from shelfline.functions.values import sum_or_zero
-from shelfline.plans.ingest.pages import RECORDS_KEY, is_answered
-from shelfline.schemas import API_RECORD, struct_of
+from shelfline.plans.ingest.pages import RECORDS_KEY, is_good_page
+from shelfline.schemas import API_RECORD, TEXT, struct_of
 from shelfline.sources.tables import read_table
 
 
-def _count_kinds(records: DataFrame, members: Column) -> DataFrame:
+def _count_kinds(records: DataFrame, shape: Column) -> DataFrame:
     """The number of records per day, top-level key and kind of value."""
     return (
-        records.select("dt", F.explode(members).alias("field_name", "value"))
-        .groupBy("dt", "field_name", json_kind(F.col("value")).alias("kind"))
+        records.select("dt", F.inline(member_kinds(shape)).alias("field_name", "kind"))
+        .groupBy("dt", "field_name", "kind")
         .agg(F.count("*").alias("n"))
     )
 
 
 def field_types_over_time(pages: DataFrame) -> DataFrame:
     """Per key and JSON type on the good pages: how often and when it came, and if it is kept."""
-    page = parse_members(F.col("body"), struct_of(**{RECORDS_KEY: ArrayType(MEMBERS)}))
-    records = pages.where(is_answered()).select("dt", F.explode(page[RECORDS_KEY]).alias("members"))
+    page = parse_object(outline(F.col("body")), struct_of(**{RECORDS_KEY: ArrayType(TEXT)}))
+    elements = pages.where(is_good_page()).select("dt", F.explode(page[RECORDS_KEY]).alias("shape"))
     json_type = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
     return (
-        _count_kinds(records, F.col("members"))
+        _count_kinds(elements.where(F.col("shape").startswith("{")), F.col("shape"))
         .groupBy("field_name", json_type.alias("json_type"))
         .agg(
             F.sum("n").alias("n_records"),
@@ -54,7 +54,7 @@ def infer_daily_schemas(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _count_kinds(lines, parse_members(F.col("line_text")))
+        _count_kinds(lines.where(is_json_object(F.col("line_text"))), outline(F.col("line_text")))
         .groupBy("dt", "field_name")
         .agg(
             inferred_type.alias("inferred_type"),
