@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.frames import empty_frame
+from shelfline.functions.values import is_finite
+from shelfline.operators.days import distinct_days, on_days
 from shelfline.plans.results import with_day_totals
-from shelfline.schemas import CLEAN_PRODUCT
+from shelfline.schemas import CLEAN_PRODUCT, DOUBLE
 from shelfline.scratch import is_single_process
 from shelfline.sources.jdbc import JdbcWarehouse
 from shelfline.sources.tables import read_table
@@ -23,12 +25,19 @@ def rehearsal_warehouse(spark: SparkSession) -> JdbcWarehouse | None:
 
 
 def load_and_compare(products: DataFrame, warehouse: JdbcWarehouse | None) -> DataFrame:
-    """Replace the days of ``products`` over JDBC, and set what was sent against what is stored."""
+    """Replace the days of ``products`` over JDBC, and set what was sent against what is stored.
+
+    Many databases cannot store NaN or infinity. A day with ``non_finite_rows`` is therefore
+    ``refused`` and stays as it was in the warehouse. Without a warehouse all days are ``skipped``.
+    """
     spark = products.sparkSession
-    load_table(products, warehouse, "replace_days")
-    sent = products.groupBy("dt").agg(
-        F.lit("loaded" if warehouse else "skipped").alias("status"),
-        F.count("*").alias("staged_rows"),
+    doubles = F.array(*(field.name for field in CLEAN_PRODUCT if field.dataType == DOUBLE))
+    is_non_finite = F.exists(doubles, lambda number: ~is_finite(number))
+    is_refused = on_days(distinct_days(products.where(is_non_finite)))
+    load_table(products.where(~is_refused), warehouse, "replace_days")
+    status = F.when(is_refused, "refused").otherwise("loaded") if warehouse else F.lit("skipped")
+    sent = products.groupBy("dt", status.alias("status")).agg(
+        F.count("*").alias("staged_rows"), F.count_if(is_non_finite).alias("non_finite_rows")
     )
     stored = warehouse.read(spark) if warehouse else empty_frame(spark, CLEAN_PRODUCT)
     return with_day_totals(sent, stored, loaded_rows=F.count("*"), loaded_stock=F.sum("stock"))

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.frames import empty_frame, lower_names
-from shelfline.functions.values import is_finite
 from shelfline.operators.days import rows_per_day
-from shelfline.schemas import CLEAN_PRODUCT, DOUBLE
+from shelfline.schemas import CLEAN_PRODUCT
 from shelfline.sources.partitions import Written
 from shelfline.sources.warehouse import day_predicate
 
@@ -24,9 +23,6 @@ OPTIONAL_SETTINGS = ("connections", "tags_sql")
 
 _ROWS_PER_INSERT = 10_000
 
-# These databases refuse NaN and infinity, and are sent null instead.
-_FINITE_ONLY = ("jdbc:db2:", "jdbc:derby:", "jdbc:mariadb:", "jdbc:mysql:", "jdbc:sqlserver:")
-
 
 class LoadMismatchError(RuntimeError):
     """The staging table does not hold the number of rows that were sent."""
@@ -38,7 +34,8 @@ class JdbcWarehouse:
 
     Columns are created in upper case, so that standard SQL can name them without quotes. ``tags``
     travels as JSON text; for a table that has it as a semi-structured column, give the conversion
-    in ``tags_sql``, such as ``PARSE_JSON(tags)``.
+    in ``tags_sql``, such as ``PARSE_JSON(tags)``. Numbers are sent as they are, so a database that
+    cannot store NaN or infinity fails a load that has one, and keeps its table as it was.
     """
 
     url: str
@@ -100,9 +97,6 @@ class JdbcWarehouse:
         return Written(sum(counts.values()), list(counts))
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        if self.url.startswith(_FINITE_ONLY):
-            doubles = {f.name: F.col(f.name) for f in CLEAN_PRODUCT if f.dataType == DOUBLE}
-            rows = rows.withColumns({name: F.when(is_finite(x), x) for name, x in doubles.items()})
         # PostgreSQL departs from the standard and reads unquoted names in lower case.
         fold = str.lower if self.url.startswith("jdbc:postgresql:") else str.upper
         rows = rows.withColumn("tags", F.to_json("tags")).toDF(*map(fold, rows.columns))
