@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.hot_keys import Lookup
+
+# A key with more rows than this is not sent to a single task.
+HOT_KEY_ROWS = 250_000
+
 
 def _full_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> list[str]:
     return [*order_by, *(name for name in rows.columns if name not in {*keys, *order_by})]
@@ -29,14 +34,26 @@ def flag_survivors(
 ) -> DataFrame:
     """Keep all rows and add the flag ``name``, true for exactly one greatest row of each key.
 
-    One window per key would send all copies of a hot key to one task. Instead the copies first
-    compete within their input partition, and only those winners meet.
+    Rows are shuffled once, for one window per key. That would send all copies of a hot key to one
+    task, so such keys are found first, from the key columns alone. Their copies compete within
+    their input partition, and only those winners meet.
     """
     order = [F.desc_nulls_last(column) for column in order_by]
-    is_first = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(~is_first, F.col("_heat")))
-        .withColumn(name, is_first & F.col("_heat").isNull())
-        .drop("_heat")
+
+    def is_first(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
+
+    keyed = rows.withColumn("_key", F.xxhash64(*keys))
+    sizes = keyed.groupBy("_key").agg(F.count("*").alias("_n_rows"))
+    hot_keys = Lookup.store(sizes.where(F.col("_n_rows") > HOT_KEY_ROWS), ["_key"])
+    if not hot_keys.n_bytes:
+        return rows.withColumn(name, is_first(*keys))
+    sized = hot_keys.attach_to(keyed, "left")
+    usual = sized.where("_n_rows IS NULL").withColumn(name, is_first(*keys))
+    hot = (
+        sized.where("_n_rows IS NOT NULL")
+        .withColumn("_heat", F.spark_partition_id())
+        .withColumn("_heat", F.when(~is_first(*keys, "_heat"), F.col("_heat")))
+        .withColumn(name, is_first(*keys, "_heat") & F.col("_heat").isNull())
     )
+    return usual.select(*rows.columns, name).union(hot.select(*rows.columns, name))

@@ -56,7 +56,9 @@ def test_the_partition_stamp_defaults_to_today(spark):
         columns.stamp_partition(spark.range(1), "2025-02-30")
 
 
-def test_the_survivor_does_not_depend_on_partitioning(spark):
+@pytest.mark.parametrize("hot_key_rows", [0, 6, 100])
+def test_the_survivor_does_not_depend_on_partitioning(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("shelfline.operators.dedup.HOT_KEY_ROWS", hot_key_rows)
     rows = [(1, 5.0, "a"), (1, nan, None), (2, None, "z"), (2, -1.0, "a"), (2, -1.0, "b")]
     rows += [(None, 1.0, "￿"), (None, 1.0, "🌿")]
     expected = [(1, nan, None), (2, -1.0, "b"), (None, 1.0, "🌿")]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators.hot_keys import Lookup
+from shelfline.plans.cleaning.losses import dropped_records
 from shelfline.plans.cleaning.products import clean_products
 from shelfline.plans.history.stock import stockout_spells
 from shelfline.plans.quality.gate import validate_raw_feed
@@ -37,6 +38,11 @@ def test_cleaning_shuffles_once_after_reducing_and_stays_in_the_jvm(spark, odd_d
     assert "partial_max" in plan and "Python" not in plan
 
 
+def test_finding_the_rejects_shuffles_whole_rows_once(spark, odd_dir, plan_of):
+    plan = plan_of(dropped_records(read_table(spark, odd_dir, "raw_products")))
+    assert plan.count("Exchange") == 1
+
+
 def test_the_five_checks_share_one_scan_of_the_checked_columns(spark, odd_dir, plan_of):
     plan = plan_of(validate_raw_feed(spark, odd_dir))
     assert columns_read(plan) == [{"dt", "id", "price", "category"}]
