@@ -111,7 +111,11 @@ def compact(spark: SparkSession, config: Config, options: argparse.Namespace) ->
 _OPTIONS = {
     "--date": {"type": resolve_batch_date, "default": "", "help": "default: today in UTC"},
     "--pages": {"help": "a Parquet log of API pages, to be read instead of the live API"},
-    "--mode": {"choices": ["append", "replace_days"], "default": "append"},
+    "--mode": {
+        "choices": ["replace_days", "append"],
+        "default": "replace_days",
+        "help": "default: replace_days; append doubles a day that is loaded twice",
+    },
     "--archive": {"required": True, "help": "the raw archive, as Parquet"},
     "--first": {"help": "the first date; default: the archive's first"},
     "--last": {"help": "the last date; default: the archive's last"},

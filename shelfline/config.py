@@ -42,9 +42,10 @@ class Config:
         """Read a configuration file. Only ``raw_root`` and ``clean_root`` are required."""
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         warehouse = _warehouse(settings.get("warehouse", {}), environment)
+        prefixes = {key: settings[key] for key in ("raw_prefix", "clean_prefix") if key in settings}
         return cls(
             api=CatalogApi(**settings["api"]) if "api" in settings else None,
-            stores=Stores.at(settings["raw_root"], settings["clean_root"], warehouse),
+            stores=Stores.at(settings["raw_root"], settings["clean_root"], warehouse, **prefixes),
             checks=load_checks(settings.get("max_rows_per_day", MAX_ROWS_PER_DAY)),
             spark=settings.get("spark", {}),
         )

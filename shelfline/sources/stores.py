@@ -19,9 +19,16 @@ class Stores:
     warehouse: Warehouse | None = None
 
     @classmethod
-    def at(cls, raw_root: str, clean_root: str, warehouse: Warehouse | None = None) -> Self:
-        """The usual layout under two roots, such as two buckets."""
-        return cls(f"{raw_root}/products_api", f"{clean_root}/products_clean", warehouse)
+    def at(
+        cls,
+        raw_root: str,
+        clean_root: str,
+        warehouse: Warehouse | None = None,
+        raw_prefix: str = "products_api",
+        clean_prefix: str = "products_clean",
+    ) -> Self:
+        """The zones under two roots, such as two buckets."""
+        return cls(f"{raw_root}/{raw_prefix}", f"{clean_root}/{clean_prefix}", warehouse)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
