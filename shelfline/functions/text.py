@@ -30,5 +30,8 @@ def title_key(title: Column | str) -> Column:
 
 
 def brand_key(brand: Column | str) -> Column:
-    """The brand in lower case, reduced to its Unicode letters and digits."""
-    return F.regexp_replace(F.lower(brand), r"[^\p{L}\p{Nd}]+", "")
+    """The brand in lower case, reduced to its Unicode letters and digits.
+
+    A sigma is lowered differently at the end of a word, which would let spacing separate brands.
+    """
+    return F.regexp_replace(F.translate(F.lower(brand), "ς", "σ"), r"[^\p{L}\p{Nd}]+", "")

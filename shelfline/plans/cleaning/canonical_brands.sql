@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT brand, regexp_replace(lower(brand), '[^\p{L}\p{Nd}]', '', 'g') AS brand_key,
+    SELECT brand,
+           regexp_replace(replace(lower(brand), 'ς', 'σ'), '[^\p{L}\p{Nd}]', '', 'g') AS brand_key,
            count(DISTINCT id) AS n_products
     FROM warehouse_products
     GROUP BY brand
