@@ -1,6 +1,7 @@
 """Folder listings and renames on any file system that the session can read (HDFS, S3, local)."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,12 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """The full URI of an existing path, on the file system that really holds it."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toUri().toString()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     system, location = _locate(spark, folder)
@@ -52,6 +59,20 @@ def is_marked(spark: SparkSession, folder: str, marker: str) -> bool:
     return system.exists(location)
 
 
+def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Store a short text in a folder. Spark's readers pass over it."""
+    system, location = _locate(spark, f"{folder}/_{name}")
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> str:
+    """The text that :func:`write_note` stored."""
+    system, location = _locate(spark, f"{folder}/_{name}")
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class OwnFolder:
     """A new folder with a random name. No other kind of path can be removed through this module."""
 

@@ -24,13 +24,52 @@ PRODUCT_VERSION = struct_of(
 )
 
 
-def history_table(root: str) -> VersionedTable:
-    """The history that is stored at ``root``."""
-    return VersionedTable(root, PRODUCT_VERSION)
+class BackfillError(ValueError):
+    """A day is older than the history's newest, and yet was never merged."""
 
 
-def extend_history(history: DataFrame, products: DataFrame) -> DataFrame:
-    """``history`` continued by later snapshots. Closed versions pass through without a shuffle.
+class HistoryTable:
+    """The history that is stored at ``root``.
+
+    A merge publishes the open versions together with those that it closed. The next merge files the
+    closed ones away for good, so no version is copied again and again as the history grows.
+    """
+
+    def __init__(self, root: str):
+        self.recent = VersionedTable(f"{root}/recent", PRODUCT_VERSION)
+        self._archive = f"{root}/closed"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All versions, open and closed."""
+        recent, n_filed = self.recent.read(spark), self.recent.version(spark)
+        if n_filed < 1:
+            return recent
+        folders = [f"{self._archive}/merge-{number}" for number in range(n_filed)]
+        return recent.union(spark.read.schema(PRODUCT_VERSION).parquet(*folders))
+
+    def merge(self, products: DataFrame) -> None:
+        """Add the days that are not in the history yet. Merging a day again changes nothing.
+
+        A new day before the newest merged one raises :class:`BackfillError`, and nothing is merged.
+        Versions do not tell on which days they were seen, so that takes a history built anew.
+        """
+        spark = products.sparkSession
+        merged = self.recent.note(spark).split()
+        new = sorted(set(distinct_days(products)).difference(merged))
+        if not new:
+            return
+        if merged and new[0] < merged[-1]:
+            raise BackfillError(f"{new[0]} is new, but the history has reached {merged[-1]}")
+        recent = self.recent.read(spark)
+        if merged:
+            folder = f"{self._archive}/merge-{self.recent.version(spark)}"
+            recent.where("valid_to IS NOT NULL").write.mode("overwrite").parquet(folder)
+        continued = continue_versions(recent.where("valid_to IS NULL"), products.where(on_days(new)))
+        self.recent.publish(continued, note=" ".join([*merged, *new]))
+
+
+def continue_versions(open_versions: DataFrame, products: DataFrame) -> DataFrame:
+    """The open versions as later snapshots extend or close them, and the versions that follow.
 
     A version starts wherever a tracked value changes. A day of absence changes nothing.
     """
@@ -46,9 +85,8 @@ def extend_history(history: DataFrame, products: DataFrame) -> DataFrame:
     is_change = ~values.eqNullSafe(F.lag(values).over(in_order))
     # The open version comes first and brings its number; each change after it adds one.
     step = F.coalesce("version_no", is_change.cast("int"))
-    continued = (
-        history.where("valid_to IS NULL")
-        .unionByName(sightings, allowMissingColumns=True)
+    return (
+        open_versions.unionByName(sightings, allowMissingColumns=True)
         .withColumn("step", step)
         .withColumn("version_no", F.sum("step").over(in_order).cast("int"))
         .groupBy("id", "version_no", *TRACKED)
@@ -59,22 +97,13 @@ def extend_history(history: DataFrame, products: DataFrame) -> DataFrame:
         )
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
     )
-    return history.where("valid_to IS NOT NULL").unionByName(continued)
-
-
-def merge_into_history(table: VersionedTable, products: DataFrame) -> None:
-    """Add the days after the last one in the table. Merging a day again changes nothing."""
-    history = table.read(products.sparkSession)
-    if merged_until := history.agg(F.max("last_seen")).first()[0]:
-        products = products.where(F.col("dt") > merged_until)
-    table.publish(extend_history(history, products))
 
 
 def product_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the history of ``warehouse_products`` up to its last day, then merge that day in."""
     products = read_table(spark, sf_dir, "warehouse_products")
     is_last_day = on_days(distinct_days(products)[-1:])
-    table = history_table(scratch_folder(spark))
-    merge_into_history(table, products.where(~is_last_day))
-    merge_into_history(table, products.where(is_last_day))
+    table = HistoryTable(scratch_folder(spark))
+    table.merge(products.where(~is_last_day))
+    table.merge(products.where(is_last_day))
     return table.read(spark).drop("last_seen")

@@ -11,6 +11,8 @@ from shelfline.frames import empty_frame
 # A reader of one version is safe while the next two are published.
 KEPT_VERSIONS = 3
 
+_NOTE = "note"
+
 
 class VersionedTable:
     """Each version is written beside the current one and counts only once its marker is set.
@@ -36,11 +38,19 @@ class VersionedTable:
             return empty_frame(spark, self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.root}/{folder_name}")
 
-    def publish(self, rows: DataFrame) -> None:
-        """Make ``rows`` the next version."""
+    def note(self, spark: SparkSession) -> str:
+        """The note that was published with the current version."""
+        _, folder_name = self._current(spark)
+        if folder_name is None:
+            return ""
+        return filesystem.read_note(spark, f"{self.root}/{folder_name}", _NOTE)
+
+    def publish(self, rows: DataFrame, note: str = "") -> None:
+        """Make ``rows`` the next version, together with a short ``note`` about them."""
         spark = rows.sparkSession
         folder = filesystem.OwnFolder(spark, self.root, f"version-{self.version(spark) + 1:010d}-")
         rows.select(self.schema.names).write.mode("append").parquet(folder.path)
+        filesystem.write_note(spark, folder.path, _NOTE, note)
         filesystem.mark(spark, folder.path, filesystem.COMPLETE)
         self._published.append(folder)
         if len(self._published) > KEPT_VERSIONS:

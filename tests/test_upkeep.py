@@ -1,12 +1,14 @@
 """What the merging and repairing jobs leave in storage, beyond the rows that they return."""
 
+import pytest
+
 from shelfline.operators.days import distinct_days, on_days
 from shelfline.plans.cleaning.incremental import IncrementalCleanZone
 from shelfline.plans.cleaning.labels import repair_categories
 from shelfline.plans.cleaning.losses import REJECTED_RECORD, store_rejects
 from shelfline.plans.cleaning.price_units import rescaled_prices
 from shelfline.plans.cleaning.products import clean_records
-from shelfline.plans.history.versions import history_table, merge_into_history
+from shelfline.plans.history.versions import BackfillError, HistoryTable
 from shelfline.plans.loading.consistency import remove_repeats
 from shelfline.plans.loading.current import current_catalog, merge_into_catalog, seed_catalog
 from shelfline.plans.quality.offenders import QUARANTINED_PRODUCT, load_good_rows
@@ -22,6 +24,7 @@ from tests.builders import (
     DAY_1,
     DAY_2,
     DAY_3,
+    DAY_4,
     data_files,
     frame,
     product,
@@ -116,14 +119,39 @@ def test_a_history_built_in_steps_equals_one_built_at_once(spark, odd_dir, tmp_p
     loaded = read_table(spark, odd_dir, "warehouse_products")
     steady = products(spark, *(product(500, dt=day) for day in distinct_days(loaded)))
     loaded, days = loaded.unionByName(steady), distinct_days(loaded)
-    at_once, in_steps = (history_table(str(tmp_path / name)) for name in ("once", "steps"))
-    merge_into_history(at_once, loaded)
+    at_once, in_steps = (HistoryTable(str(tmp_path / name)) for name in ("once", "steps"))
+    at_once.merge(loaded)
     for chunk in (days[:1], days[1:5], days[3:5], days[5:]):
-        merge_into_history(in_steps, loaded.where(on_days(chunk)))
+        in_steps.merge(loaded.where(on_days(chunk)))
     assert_same_rows(in_steps.read(spark).collect(), at_once.read(spark).collect())
     assert values(in_steps.read(spark).where("id = 500"), "n_days") == [len(days)]
 
 
+def test_an_earlier_new_day_is_refused_and_leaves_the_history_as_it_was(spark, tmp_path):
+    history = HistoryTable(str(tmp_path))
+    history.merge(products(spark, product(), product(dt=DAY_3)))
+    with pytest.raises(BackfillError, match=DAY_2):
+        history.merge(products(spark, product(price=1.0, dt=DAY_2), product(dt=DAY_4)))
+    assert values(history.read(spark), "price", "n_days") == [(19.5, 2)]
+
+
+def test_closed_versions_are_filed_away_once(spark, tmp_path):
+    history, filed = HistoryTable(str(tmp_path)), set()
+    for price, day in enumerate([DAY_1, DAY_2, DAY_3, DAY_4]):
+        history.merge(products(spark, product(price=price, dt=day)))
+        assert filed <= (filed := set(tmp_path.glob("closed/*/part-*")))
+    assert values(history.recent.read(spark), "version_no") == [3, 4]
+    assert values(history.read(spark), "version_no") == [1, 2, 3, 4]
+
+
+def test_any_number_of_rules_is_evaluated_and_judged_together(spark, monkeypatch):
+    monkeypatch.setattr("shelfline.plans.quality.rule_suites.RULES_PER_SCAN", 2)
+    rule = {"suite_name": "s", "check_kind": "between", "column_name": "stock"}
+    rules = frame(spark, [rule | {"rule_id": n, "min_value": n} for n in range(4, 9)], QUALITY_RULE)
+    report = values(evaluate_rules(products(spark, product()), rules), "outcome", "suite_passes")
+    assert report == [("failed", False)] + [("passed", False)] * 4
+
+
 def test_a_broken_pattern_does_not_stop_the_other_rules(spark):
     rule = {"suite_name": "s", "check_kind": "regex", "column_name": "Title"}
     rules = [rule | {"rule_id": n, "regex_text": text} for n, text in ((1, "(lamp"), (2, "mp$"))]
