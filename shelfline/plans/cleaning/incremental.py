@@ -1,55 +1,47 @@
 """Bring further records into days that are already clean, without rereading their raw files."""
 
-import time
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.days import distinct_days
-from shelfline.plans.cleaning.products import (
-    AMOUNTS,
-    TYPED_RECORD,
-    finish_survivors,
-    is_valid,
-    pick_survivors,
-    type_records,
-)
+from shelfline.plans.cleaning.products import AMOUNTS, TYPED_RECORD, pick_winners, type_records
 from shelfline.plans.snapshots import DAY_KEY
 from shelfline.scratch import materialize
-from shelfline.sources.batch_log import BatchLog
-from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
-from shelfline.sources.partitions import scan_partitions
+from shelfline.sources.clean_zone import (
+    VALID_FLAG,
+    rewrite_winners,
+    scan_clean_days,
+    scan_winners,
+    write_winners,
+)
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class IncrementalCleanZone:
-    """A clean zone that always equals cleaning all records merged so far, in whatever order.
+    """A clean zone that always equals cleaning all its records at once, in whatever order they came.
 
-    An invalid record that wins is absent from the zone, yet must go on beating weaker records that
-    come later. Such records are therefore kept in a log of their own. The daily transform keeps no
-    such log, so a day should be fed either by it or through this class.
+    A day may have been cleaned by the daily job, by a backfill or by earlier merges. A merge is
+    safe to repeat, and loses no row if it is stopped.
     """
 
     root: str
 
     def merge(self, records: DataFrame) -> list[str]:
-        """Merge raw records, rewriting only their days, which are returned.
-
-        This is safe to repeat. ``records`` is read three times, so it should be a stored table.
-        """
-        spark, days, arrivals = records.sparkSession, distinct_days(records), type_records(records)
-        stored = scan_partitions(spark, self.root, TYPED_RECORD, days)
-        invalid_log = BatchLog(f"{self.root}/_invalid", TYPED_RECORD)
-        invalid = invalid_log.read(spark, days).drop("batch_id")
-
-        invalid_log.write(pick_survivors(arrivals.where(~is_valid())), batch_id=time.time_ns())
-        survivors = pick_survivors(arrivals.unionByName(stored).unionByName(invalid))
-        write_clean_days(finish_survivors(survivors), self.root, days)
+        """Merge raw records, rewriting only their days, which are returned."""
+        days = distinct_days(records)
+        self.merge_days(records, days)
         return days
 
+    def merge_days(self, records: DataFrame, days: Collection[str]) -> None:
+        """Merge raw records that are known to belong to ``days``, reading them only once."""
+        stored = scan_winners(records.sparkSession, self.root, days).select(TYPED_RECORD.names)
+        rewrite_winners(pick_winners(type_records(records).unionByName(stored)), self.root, days)
+
 
 def changed_amounts(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days and ids, null included, whose presence, price or stock differs between states."""
@@ -76,8 +68,9 @@ def changed_amounts(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_and_report(zone: IncrementalCleanZone, records: DataFrame) -> DataFrame:
     """Merge raw records into ``zone`` and return what they changed."""
     spark, days = records.sparkSession, distinct_days(records)
-    before = materialize(scan_clean_days(spark, zone.root, days).select(*DAY_KEY, *AMOUNTS))
-    zone.merge(records)
+    stored = scan_winners(spark, zone.root, days).where(VALID_FLAG)
+    before = materialize(stored.select(*DAY_KEY, *AMOUNTS))
+    zone.merge_days(records, days)
     return changed_amounts(before, scan_clean_days(spark, zone.root, days))
 
 
@@ -85,6 +78,6 @@ def merge_late_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the punctual records of ``raw_products``, merge the late ones, and list the changes."""
     records = read_table(spark, sf_dir, "raw_products")
     is_late = F.to_date("landed_at") > F.to_date("dt")
-    zone = IncrementalCleanZone(Stores.scratch(spark).clean)
-    zone.merge(records.where(~is_late))
+    zone, punctual = IncrementalCleanZone(Stores.scratch(spark).clean), records.where(~is_late)
+    write_winners(pick_winners(type_records(punctual)), zone.root, distinct_days(punctual))
     return merge_and_report(zone, records.where(is_late))

@@ -11,7 +11,13 @@ from shelfline.plans.quality.gate import CATEGORY_IS_LEGAL
 from shelfline.plans.snapshots import daily_rows, product_days
 from shelfline.schemas import DEFAULT_BRAND, DEFAULT_CATEGORY
 from shelfline.scratch import materialize
-from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
+from shelfline.sources.clean_zone import (
+    recover_clean_zone,
+    rewrite_winners,
+    scan_clean_days,
+    scan_winners,
+    write_clean_days,
+)
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 
@@ -26,12 +32,14 @@ def legal_category() -> Column:
 def repair_categories(spark: SparkSession, clean_root: str) -> DataFrame:
     """Rewrite the clean days that hold an illegal category, and return one row per repair.
 
-    ``is_known`` tells whether the repaired name was already in use.
+    ``is_known`` tells whether the repaired name was already in use. A stop midway loses no row.
     """
+    recover_clean_zone(spark, clean_root)
     usage = materialize(scan_clean_days(spark, clean_root).groupBy("category", "dt").count())
     illegal = usage.where(CATEGORY_IS_LEGAL.violation())
-    affected = scan_clean_days(spark, clean_root, distinct_days(illegal))
-    write_clean_days(affected.withColumn("category", legal_category()), clean_root, compact=False)
+    days = distinct_days(illegal)
+    affected = scan_winners(spark, clean_root, days)
+    rewrite_winners(affected.withColumn("category", legal_category()), clean_root, days)
 
     repairs = illegal.groupBy("category", legal_category().alias("repaired_category")).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_days")

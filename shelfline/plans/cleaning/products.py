@@ -12,7 +12,6 @@ from shelfline.operators.columns import (
     all_non_negative,
     cast_columns,
     fill_defaults,
-    filter_non_negative,
     flag_threshold,
     flatten_struct,
     parse_dates,
@@ -31,6 +30,7 @@ from shelfline.schemas import (
     RAW_RECORD,
     pick,
 )
+from shelfline.sources.clean_zone import VALID_FLAG
 from shelfline.sources.tables import read_table
 
 NUMBER_TYPES = {
@@ -69,23 +69,18 @@ def is_valid() -> Column:
     return all_non_negative(map(F.col, AMOUNTS))
 
 
-def pick_survivors(typed: DataFrame) -> DataFrame:
-    """One typed record per day and id, valid or not."""
-    return dedup_by_key(typed.select(TYPED_RECORD.names), DAY_KEY, AMOUNTS)
-
-
-def finish_survivors(survivors: DataFrame) -> DataFrame:
-    """Drop the invalid survivors and flag the prices of the others."""
+def pick_winners(typed: DataFrame) -> DataFrame:
+    """One typed record per day and id, in the clean columns, and whether it ``is_valid``."""
     return (
-        survivors.transform(filter_non_negative, AMOUNTS)
+        dedup_by_key(typed.select(TYPED_RECORD.names), DAY_KEY, AMOUNTS)
         .transform(flag_threshold, "price", MAX_PRICE, PRICE_FLAG)
-        .select(CLEAN_PRODUCT.names)
+        .select(*CLEAN_PRODUCT.names, is_valid().eqNullSafe(True).alias(VALID_FLAG))
     )
 
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Clean the raw records of any number of days, with a single shuffle."""
-    return finish_survivors(pick_survivors(type_records(records)))
+    return pick_winners(type_records(records)).where(VALID_FLAG).drop(VALID_FLAG)
 
 
 def clean_batch(records: DataFrame, batch_date: str | None = None) -> DataFrame:

@@ -6,37 +6,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline import filesystem
 from shelfline.dates import resolve_batch_date
-from shelfline.frames import shuffle_width, small_frame
+from shelfline.frames import small_frame
 from shelfline.operators.days import rows_per_day
-from shelfline.plans.cleaning.products import clean_records
-from shelfline.plans.ingest.raw_files import lay_out_lines, recover_compactions
+from shelfline.plans.cleaning.products import pick_winners, type_records
+from shelfline.plans.ingest.raw_files import lay_out_lines, recover_raw_zone
 from shelfline.plans.results import flat, with_day_totals
 from shelfline.schemas import LONG, TEXT, struct_of
-from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
-from shelfline.sources.partitions import day_folder, require_days
+from shelfline.sources.clean_zone import scan_clean_days, write_clean_days, write_winners
+from shelfline.sources.partitions import require_days
 from shelfline.sources.raw_zone import scan_raw_jsonl
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-MIN_FILE_BYTES = 16 * 2**20
-
 
 def transform_days(spark: SparkSession, stores: Stores, days: Sequence[str]) -> int:
     """Replace ``days`` in the clean zone, all in one job, and return the number of clean rows.
 
     A landed day that yields no rows ends up empty. A day that was never landed is an error.
     """
-    recover_compactions(spark, stores.raw)
+    recover_raw_zone(spark, stores.raw)
     require_days(spark, stores.raw, days)
-    cleaned = clean_records(scan_raw_jsonl(spark, stores.raw, days))
-    # Deduplication leaves each day spread over all tasks. Only small days must be gathered again.
-    raw_bytes = sum(filesystem.size_in_bytes(spark, day_folder(stores.raw, day)) for day in days)
-    is_small = raw_bytes < len(days) * shuffle_width(cleaned) * MIN_FILE_BYTES
-    written = write_clean_days(cleaned, stores.clean, days, compact=is_small)
+    winners = pick_winners(type_records(scan_raw_jsonl(spark, stores.raw, days)))
+    written = write_winners(winners, stores.clean, days)
     log.info("Wrote %d clean rows of %d days to %s", written.n_rows, len(days), stores.clean)
     return written.n_rows
 

@@ -9,7 +9,7 @@ from shelfline.dates import resolve_batch_date
 from shelfline.operators.columns import stamp_lineage
 from shelfline.operators.days import on_days
 from shelfline.plans.ingest.pages import is_good_page, unnest_pages
-from shelfline.plans.ingest.raw_files import recover_compactions
+from shelfline.plans.ingest.raw_files import recover_raw_zone
 from shelfline.plans.results import flat
 from shelfline.schemas import SOURCE_NAME
 from shelfline.sources.partitions import Written
@@ -36,10 +36,10 @@ def usable_attempts(pages: DataFrame) -> dict[str, int]:
 def extract_days(pages: DataFrame, raw_root: str) -> Written:
     """Land every day of ``pages`` that has a usable attempt, replacing that day's files.
 
-    The result names the days that were landed, with or without records. Other days stay as they
-    were.
+    The result names and counts the days that were landed, with or without records. Other days stay
+    as they were.
     """
-    recover_compactions(pages.sparkSession, raw_root)
+    recover_raw_zone(pages.sparkSession, raw_root)
     attempts = usable_attempts(pages)
     is_chosen = F.lit(False)
     for attempt in set(attempts.values()):
@@ -49,7 +49,7 @@ def extract_days(pages: DataFrame, raw_root: str) -> Written:
     records = unnest_pages(pages.where(is_chosen), keep=["dt"])
     written = write_raw_jsonl(stamp_lineage(records, F.col("dt"), SOURCE_NAME), raw_root, attempts)
     log.info("Landed %d records of %d days in %s", written.n_rows, len(attempts), raw_root)
-    return Written(written.n_rows, sorted(attempts))
+    return Written(written.n_rows, sorted(attempts), written.rows_per_day)
 
 
 def extract_day(pages: DataFrame, raw_root: str, batch_date: str | None = None) -> int:

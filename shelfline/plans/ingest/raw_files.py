@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline import filesystem
-from shelfline.frames import shuffle_width, small_frame
+from shelfline.frames import small_frame
 from shelfline.operators.hot_keys import Lookup
 from shelfline.plans.results import with_day_totals
 from shelfline.schemas import LONG, TEXT, struct_of
+from shelfline.sources.journal import recover_journals
 from shelfline.sources.partitions import list_days, scan_partitions
-from shelfline.sources.raw_zone import STORED_LINE, list_raw_files, scan_raw_lines, write_raw_lines
+from shelfline.sources.raw_zone import (
+    STORED_LINE,
+    list_raw_files,
+    recover_raw_rewrites,
+    scan_raw_lines,
+    write_raw_lines,
+)
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 
@@ -27,18 +34,17 @@ LINES_PER_COMPACT_FILE = 1_000_000
 LINES_PER_LANDED_FILE = 50_000
 
 _JOURNALS = "_compaction"
-_RECOVERED = "recovered"
 
 
 def lay_out_lines(lines: DataFrame, raw_root: str) -> list[str]:
     """Write exported lines as small files, much as they first landed, and return their days."""
     piece = F.floor(F.col("line_no") / LINES_PER_LANDED_FILE)
-    by_file = lines.repartition(shuffle_width(lines), "file_path", piece)
+    by_file = lines.select(*STORED_LINE.names, "file_path", piece.alias("piece"))
     return write_raw_lines(by_file, raw_root, LINES_PER_LANDED_FILE).days
 
 
 def _fill_files(spark: SparkSession, journal: str, max_lines: int) -> DataFrame:
-    """The journal's lines, shuffled so that each day's files but one come out full.
+    """The journal's lines, each with a ``file_no`` that makes a day's files but one come out full.
 
     A line's place in its day is its row in its journal file plus the rows of the files before it,
     so no day has to pass through one task to be numbered.
@@ -52,21 +58,21 @@ def _fill_files(spark: SparkSession, journal: str, max_lines: int) -> DataFrame:
     rows_so_far = F.sum("count").over(Window.partitionBy("dt").orderBy("file_name"))
     offsets = files.select("dt", "file_name", (rows_so_far - F.col("count")).alias("rows_before"))
     numbered = Lookup.store(offsets, ["dt", "file_name"]).attach_to(lines)
-    return numbered.repartition("dt", F.expr(f"(rows_before + row_index) div {max_lines}"))
+    file_no = F.expr(f"(rows_before + row_index) div {max_lines}")
+    return numbered.select(*STORED_LINE.names, file_no.alias("file_no"))
 
 
-def recover_compactions(spark: SparkSession, raw_root: str) -> None:
-    """Put back every line that an interrupted compaction took out of the zone."""
-    for name in filesystem.list_names(spark, f"{raw_root}/{_JOURNALS}"):
-        journal = f"{raw_root}/{_JOURNALS}/{name}"
-        is_complete = filesystem.is_marked(spark, journal, filesystem.COMPLETE)
-        if not is_complete or filesystem.is_marked(spark, journal, _RECOVERED):
-            continue
+def recover_raw_zone(spark: SparkSession, raw_root: str) -> None:
+    """Put back every line that an interrupted compaction or rewrite took out of the zone."""
+
+    def put_back(journal: str) -> None:
         present = scan_raw_lines(spark, raw_root, list_days(spark, journal))
         missing = scan_partitions(spark, journal, STORED_LINE).exceptAll(present)
-        written = write_raw_lines(missing, raw_root, LINES_PER_COMPACT_FILE, append=True)
-        filesystem.mark(spark, journal, _RECOVERED)
-        log.warning("Put back %d lines from %s, which may now be deleted", written.n_rows, journal)
+        spread = missing.withColumn("piece", F.spark_partition_id())
+        write_raw_lines(spread, raw_root, LINES_PER_COMPACT_FILE, append=True)
+
+    recover_raw_rewrites(spark, raw_root)
+    recover_journals(spark, f"{raw_root}/{_JOURNALS}", put_back)
 
 
 def compact_days(
@@ -76,7 +82,7 @@ def compact_days(
     max_lines: int = LINES_PER_COMPACT_FILE,
 ) -> int:
     """Rewrite the given days, or all, as the fewest files of ``max_lines``; count the lines."""
-    recover_compactions(spark, raw_root)
+    recover_raw_zone(spark, raw_root)
     journal = filesystem.OwnFolder(spark, f"{raw_root}/{_JOURNALS}")
     lines = scan_raw_lines(spark, raw_root, days)
     lines.write.mode("append").partitionBy("dt").parquet(journal.path)

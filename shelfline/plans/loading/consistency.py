@@ -55,10 +55,11 @@ def reconcile(staged: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def remove_repeats(spark: SparkSession, warehouse: CatalogWarehouse) -> dict[str, int]:
     """Rewrite only the days that repeat an id, and return how many rows each of them lost."""
+    warehouse.ensure_table(spark)
     products = warehouse.read(spark)
     surplus = (F.count("*") - F.count_distinct(F.struct("id"))).alias("surplus")
     removed = dict(sorted(products.groupBy("dt").agg(surplus).where("surplus > 0").collect()))
-    load_table(daily_rows(products.where(on_days(removed))), warehouse, "replace_days")
+    warehouse.rewrite_days(daily_rows(products.where(on_days(removed))), removed)
     for day, n_rows in removed.items():
         log.info("%s: removed %d repeated rows", day, n_rows)
     return removed

@@ -7,24 +7,23 @@ replaces whole days, so it can be retried, rerun or resumed without doubling a r
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.dates import resolve_batch_date
 from shelfline.frames import empty_frame, small_frame
 from shelfline.operators.checks import Check
 from shelfline.operators.days import distinct_days, on_days
-from shelfline.plans.cleaning.products import clean_records
+from shelfline.plans.cleaning.products import pick_winners, type_records
 from shelfline.plans.cleaning.transform import transform_days
 from shelfline.plans.ingest.extract import extract_days
-from shelfline.plans.ingest.raw_files import lay_out_lines, recover_compactions
+from shelfline.plans.ingest.raw_files import lay_out_lines, recover_raw_zone
 from shelfline.plans.loading.load import load_days
 from shelfline.plans.quality.gate import LOAD_CHECKS, failed_checks, validate_days
 from shelfline.plans.results import with_day_totals
-from shelfline.schemas import CLEAN_PRODUCT, TEXT, struct_of
-from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
+from shelfline.schemas import CLEAN_PRODUCT, LONG, TEXT, struct_of
+from shelfline.sources.clean_zone import recover_clean_zone, write_clean_days, write_winners
 from shelfline.sources.partitions import list_days
-from shelfline.sources.raw_zone import scan_raw_lines
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 from shelfline.sources.warehouse import load_table
@@ -33,6 +32,8 @@ log = logging.getLogger(__name__)
 
 FAILED_STATUSES = ("extract_failed", "rejected")
 
+_OUTCOME = struct_of(dt=TEXT, status=TEXT, landed_rows=LONG, clean_rows=LONG, failed_checks=TEXT)
+
 
 def _retry_once(stage: Callable, *arguments):
     try:
@@ -44,18 +45,22 @@ def _retry_once(stage: Callable, *arguments):
 
 def _validate(
     spark: SparkSession, stores: Stores, days: Sequence[str], suite: Sequence[Check]
-) -> dict[str, list[str]]:
-    return failed_checks(validate_days(spark, stores.clean, days, suite))
+) -> list[Row]:
+    return validate_days(spark, stores.clean, days, suite).collect()
 
 
 def _validate_and_load(
     spark: SparkSession, stores: Stores, days: Sequence[str], suite: Sequence[Check]
-) -> dict[str, list[str]]:
-    """A rejected day stays in the clean zone and leaves the warehouse as it was."""
-    failures = _retry_once(_validate, spark, stores, days, suite)
+) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """Load the days that pass, and return each day's failed checks and number of clean rows.
+
+    A rejected day stays in the clean zone and leaves the warehouse as it was.
+    """
+    report = _retry_once(_validate, spark, stores, days, suite)
+    failures = failed_checks(report)
     passing = [day for day in days if not failures[day]]
     _retry_once(load_days, spark, stores, passing, "replace_days")
-    return failures
+    return failures, {row.dt: row.element_count for row in report}
 
 
 def _status(failed: list[str] | None, stores: Stores) -> str:
@@ -82,25 +87,17 @@ def run_days(
     fails does not stop the others.
     """
     spark = pages.sparkSession
-    landed = _retry_once(extract_days, pages.where(on_days(days)), stores.raw).days
-    _retry_once(transform_days, spark, stores, landed)
-    failures = _validate_and_load(spark, stores, landed, suite)
+    landed = _retry_once(extract_days, pages.where(on_days(days)), stores.raw)
+    _retry_once(transform_days, spark, stores, landed.days)
+    failures, clean_rows = _validate_and_load(spark, stores, landed.days, suite)
 
-    report = small_frame(
-        spark,
-        [(d, _status(failures.get(d), stores), ",".join(failures.get(d, []))) for d in days],
-        struct_of(dt=TEXT, status=TEXT, failed_checks=TEXT),
-    )
-    n_rows = F.count("*")
-    raw = scan_raw_lines(spark, stores.raw, landed)
-    clean = scan_clean_days(spark, stores.clean, landed)
-    loaded = _loaded_rows(spark, stores, [day for day in landed if not failures[day]])
-    return (
-        report.transform(with_day_totals, raw, landed_rows=n_rows)
-        .transform(with_day_totals, clean, clean_rows=n_rows)
-        .select("dt", "status", "landed_rows", "clean_rows", "failed_checks")
-        .transform(with_day_totals, loaded, loaded_rows=n_rows, loaded_stock=F.sum("stock"))
-    )
+    def outcome(day: str) -> tuple:
+        counts = landed.rows_per_day.get(day, 0), clean_rows.get(day, 0)
+        return day, _status(failures.get(day), stores), *counts, ",".join(failures.get(day, []))
+
+    report = small_frame(spark, map(outcome, days), _OUTCOME)
+    loaded = _loaded_rows(spark, stores, [day for day in landed.days if not failures[day]])
+    return with_day_totals(report, loaded, loaded_rows=F.count("*"), loaded_stock=F.sum("stock"))
 
 
 def run_day(
@@ -130,7 +127,8 @@ def resume_days(
 ) -> DataFrame:
     """Carry every day on from the last stage that it finished, and return one row per day."""
     spark = pages.sparkSession
-    recover_compactions(spark, stores.raw)
+    recover_raw_zone(spark, stores.raw)
+    recover_clean_zone(spark, stores.clean)
     progress = find_progress(pages, stores)
 
     def waiting_for(stage: str) -> list[str]:
@@ -139,7 +137,7 @@ def resume_days(
     unlanded = pages.where(on_days(waiting_for("extract")))
     raw_days = waiting_for("transform") + _retry_once(extract_days, unlanded, stores.raw).days
     _retry_once(transform_days, spark, stores, raw_days)
-    failures = _validate_and_load(spark, stores, waiting_for("validate") + raw_days, suite)
+    failures, _ = _validate_and_load(spark, stores, waiting_for("validate") + raw_days, suite)
     failures |= {day: [] for day in waiting_for("done")}
 
     report = small_frame(
@@ -169,8 +167,9 @@ def backfill_days(
     if last:
         archive = archive.where(F.col("dt") <= resolve_batch_date(last))
     days = distinct_days(archive)
-    _retry_once(write_clean_days, clean_records(archive), stores.clean, days)
-    return _validate_and_load(archive.sparkSession, stores, days, suite)
+    _retry_once(write_winners, pick_winners(type_records(archive)), stores.clean, days)
+    failures, _ = _validate_and_load(archive.sparkSession, stores, days, suite)
+    return failures
 
 
 def run_daily_batch(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shelfline.operators.days import on_days
 from shelfline.plans.quality.gate import LOAD_CHECKS, failed_checks
 from shelfline.plans.results import flat, with_day_totals
 from shelfline.schemas import TEXT, struct_of
-from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
+from shelfline.sources.clean_zone import recover_clean_zone, scan_clean_days, write_clean_days
 from shelfline.sources.partitions import require_days
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
@@ -23,6 +23,7 @@ def load_days(
     spark: SparkSession, stores: Stores, days: Sequence[str], mode: LoadMode = "append"
 ) -> int:
     """Load days of the clean zone, unchecked, and return the number of rows loaded."""
+    recover_clean_zone(spark, stores.clean)
     if stores.warehouse is not None:
         require_days(spark, stores.clean, days)
     products = scan_clean_days(spark, stores.clean, days)
@@ -40,7 +41,7 @@ def load_if_passing(
     products: DataFrame, warehouse: Warehouse | None, suite: Sequence[Check] = LOAD_CHECKS
 ) -> dict[str, list[str]]:
     """Let each day that passes replace that day in the warehouse; return each day's failures."""
-    failures = failed_checks(validate_suite(products, suite, ["dt"]))
+    failures = failed_checks(validate_suite(products, suite, ["dt"]).collect())
     passing = [day for day, failed in failures.items() if not failed]
     load_table(products.where(on_days(passing)), warehouse, "replace_days")
     return failures

@@ -12,7 +12,7 @@ from shelfline.operators.checks import Check, QualityError, validate_suite
 from shelfline.operators.days import number_days
 from shelfline.plans.cleaning.products import read_numbers
 from shelfline.schemas import MAX_PRICE
-from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
+from shelfline.sources.clean_zone import recover_clean_zone, scan_clean_days, write_clean_days
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 
@@ -40,17 +40,18 @@ def validate_days(
     spark: SparkSession, clean_root: str, days: Sequence[str], suite: Sequence[Check] = LOAD_CHECKS
 ) -> DataFrame:
     """One row per day and check, also for days that are empty or absent from the clean zone."""
+    recover_clean_zone(spark, clean_root)
     rows = scan_clean_days(spark, clean_root, days)
     return validate_suite(rows, suite, ["dt"], groups=number_days(spark, days))
 
 
-def failed_checks(report: DataFrame) -> dict[str, list[str]]:
+def failed_checks(report: Sequence[Row]) -> dict[str, list[str]]:
     """Log a per-day report and return each day's failed checks in alphabetical order.
 
     The report has one row per day and check, so it can be collected however large the days are.
     """
     failures: dict[str, list[str]] = {}
-    for row in sorted(report.collect(), key=lambda row: (row.dt, row.check_name)):
+    for row in sorted(report, key=lambda row: (row.dt, row.check_name)):
         log.info("Checked %s", row.asDict())
         failures.setdefault(row.dt, [])
         if not row.success:

@@ -1,31 +1,84 @@
-"""The clean zone: Snappy Parquet with the 18 clean columns, one folder to a day."""
+"""The clean zone: Snappy Parquet with the 18 clean columns, one folder to a day.
 
-from collections.abc import Iterable
+An invalid record that wins its day and id is absent from the zone, yet must go on beating weaker
+records that come late. Such winners are kept beside the days, where readers do not see them.
+"""
+
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.frames import empty_frame
 from shelfline.schemas import CLEAN_PRODUCT
+from shelfline.sources.journal import Rewriter
 from shelfline.sources.partitions import (
     Written,
     compact_files,
+    list_days,
     overwrite_partitions,
     scan_partitions,
 )
 
+VALID_FLAG = "is_valid"
+
+
+def _invalid_root(root: str) -> str:
+    return f"{root}/_invalid"
 
-def write_clean_days(
-    products: DataFrame, root: str, days: Iterable[str] = (), *, compact: bool = True
-) -> Written:
-    """Replace the days of ``products``, and empty those of ``days`` that have no row.
 
-    ``compact`` costs a shuffle, which rows that will make large files anyway can do without.
-    """
-    rows = products.select(CLEAN_PRODUCT.names)
-    if compact:
-        rows = compact_files(rows)
+def _replace_products(products: DataFrame, root: str, days: Iterable[str]) -> Written:
+    rows = compact_files(products.select(CLEAN_PRODUCT.names))
     return overwrite_partitions(rows, root, days, store_empty_days=True)
 
 
+def _replace_winners(winners: DataFrame, root: str, days: Collection[str]) -> Written:
+    invalid = winners.where(~F.col(VALID_FLAG)).select(CLEAN_PRODUCT.names)
+    overwrite_partitions(compact_files(invalid), _invalid_root(root), days)
+    return _replace_products(winners.where(VALID_FLAG), root, days)
+
+
+def _rewriter(root: str) -> Rewriter:
+    return Rewriter(root, lambda winners, days: _replace_winners(winners, root, days))
+
+
+def recover_clean_zone(spark: SparkSession, root: str) -> None:
+    """Complete a merge or repair that was cut short."""
+    _rewriter(root).recover(spark)
+
+
+def write_clean_days(products: DataFrame, root: str, days: Collection[str] = ()) -> Written:
+    """Replace the days of ``products``, and empty those of ``days`` that have no row."""
+    spark = products.sparkSession
+    recover_clean_zone(spark, root)
+    written = _replace_products(products, root, days)
+    if outdated := {*days, *written.days}.intersection(list_days(spark, _invalid_root(root))):
+        overwrite_partitions(empty_frame(spark, CLEAN_PRODUCT), _invalid_root(root), outdated)
+    return written
+
+
+def write_winners(winners: DataFrame, root: str, days: Collection[str]) -> Written:
+    """Replace ``days`` by rows of the clean columns and ``is_valid``, and count the valid ones."""
+    recover_clean_zone(winners.sparkSession, root)
+    winners.persist()
+    try:
+        return _replace_winners(winners, root, days)
+    finally:
+        winners.unpersist()
+
+
+def rewrite_winners(winners: DataFrame, root: str, days: Collection[str]) -> None:
+    """Like :func:`write_winners` for rows made from :func:`scan_winners`. A stop loses none."""
+    _rewriter(root).rewrite(winners, days)
+
+
+def scan_winners(spark: SparkSession, root: str, days: Collection[str]) -> DataFrame:
+    """The products and the invalid winners of ``days``, told apart by ``is_valid``."""
+    recover_clean_zone(spark, root)
+    invalid = scan_clean_days(spark, _invalid_root(root), days).withColumn(VALID_FLAG, F.lit(False))
+    return scan_clean_days(spark, root, days).withColumn(VALID_FLAG, F.lit(True)).union(invalid)
+
+
 def scan_clean_days(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
     """The products of the given days, or of all."""
     return scan_partitions(spark, root, CLEAN_PRODUCT, days)

@@ -27,25 +27,29 @@ PARQUET = FileFormat("parquet", {"compression": "snappy"})
 
 @dataclass(frozen=True)
 class Written:
-    """How many rows a write stored, and for which days."""
+    """How many rows a write stored, for which days, and how many for each day that was counted."""
 
     n_rows: int
     days: list[str]
+    rows_per_day: Mapping[str, int] = field(default_factory=dict)
 
 
 class WriteMeter:
     """Counts rows and notes their days as they pass into a write, which saves a second scan."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, counted_days: Iterable[str] = ()):
         self._observation = Observation()
         self.rows = rows.observe(
-            self._observation, F.count("*").alias("n_rows"), F.collect_set("dt").alias("days")
+            self._observation,
+            F.count("*").alias("n_rows"),
+            F.collect_set("dt").alias("days"),
+            *(F.count_if(F.col("dt") == day).alias(day) for day in sorted(set(counted_days))),
         )
 
     def result(self) -> Written:
         """The totals, available once ``rows`` has been written."""
-        seen = self._observation.get
-        return Written(seen["n_rows"], sorted(seen["days"]))
+        seen = dict(self._observation.get)
+        return Written(seen.pop("n_rows"), sorted(seen.pop("days")), seen)
 
 
 def day_folder(root: str, day: str) -> str:
@@ -67,8 +71,8 @@ def require_days(spark: SparkSession, root: str, days: Iterable[str]) -> None:
 def compact_files(rows: DataFrame, n_files: int | None = None) -> DataFrame:
     """Arrange rows so that a write gives few files per day.
 
-    By default Spark sizes the files: a small day becomes one file and a large one is split. With
-    ``n_files`` every day gets at most that many.
+    By default Spark sizes the files: a large day is split, and a small one becomes one file unless it
+    hashes to the same task as a large one. With ``n_files`` every day gets at most that many.
     """
     if n_files is None:
         return rows.hint("rebalance", "dt")
@@ -99,6 +103,7 @@ def overwrite_partitions(
     file_format: FileFormat = PARQUET,
     *,
     store_empty_days: bool = False,
+    counted_days: Iterable[str] = (),
 ) -> Written:
     """Replace every day that occurs in ``rows`` or in ``days``, and leave all others untouched.
 
@@ -106,7 +111,7 @@ def overwrite_partitions(
     place, so such days are emptied separately. With ``store_empty_days`` they also get a folder if
     they had none, as a record that they were processed.
     """
-    meter = WriteMeter(rows)
+    meter = WriteMeter(rows, counted_days)
     writer = file_format.writer(meter.rows, "overwrite").partitionBy("dt")
     writer.option("partitionOverwriteMode", "dynamic").save(root)
     written = meter.result()

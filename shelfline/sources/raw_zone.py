@@ -1,21 +1,28 @@
 """The raw zone: gzipped JSON lines, one record to a line and one folder to a day."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfline import filesystem
-from shelfline.frames import lower_names
-from shelfline.functions.json_text import may_be_respelled, parse_object
-from shelfline.schemas import RAW_RECORD, TEXT, struct_of
+from shelfline.frames import lower_names, shuffle_width
+from shelfline.functions.json_text import (
+    has_overflowed,
+    is_json_object,
+    may_be_respelled,
+    parse_object,
+)
+from shelfline.schemas import DIMENSIONS, RAW_RECORD, TEXT, struct_of
+from shelfline.sources.journal import Rewriter
 from shelfline.sources.partitions import (
     FileFormat,
     Written,
     append_partitions,
     compact_files,
     day_folder,
+    list_days,
     overwrite_partitions,
     scan_partitions,
 )
@@ -28,45 +35,90 @@ SUFFIX = ".json.gz"
 _FRESH_SUFFIX = ".txt.gz"
 
 _RECORDS = FileFormat("json", {"compression": "gzip", "ignoreNullFields": "false"})
-_LINES = FileFormat(
-    "text",
-    {"compression": "gzip", "lineSep": "\n", "pathGlobFilter": f"*{{{SUFFIX},{_FRESH_SUFFIX}}}"},
-)
+_FILE_NAMES = f"*{{{SUFFIX},{_FRESH_SUFFIX}}}"
+_LINES = FileFormat("text", {"compression": "gzip", "lineSep": "\n", "pathGlobFilter": _FILE_NAMES})
 
 # These are only ever read as doubles, so it does not matter how a number in them is spelled.
-_DECIMAL_FIELDS = ("price", "rating", "weight")
+_DECIMAL_FIELDS = ("price", "rating", "weight", *DIMENSIONS)
+
+_BYTE_ORDER_MARK = "\ufeff"
+_UNREADABLE = "_unreadable_line"
 
 
 def _with_json_keys(records: DataFrame, schema: StructType) -> DataFrame:
     keys = [*schema.names, "dt"]
-    return compact_files(records.select(*map(str.lower, keys)).toDF(*keys))
+    return records.select(*map(str.lower, keys)).toDF(*keys)
+
+
+def _replace_records(rows: DataFrame, root: str, days: Collection[str]) -> Written:
+    return overwrite_partitions(
+        compact_files(rows), root, days, _RECORDS, store_empty_days=True, counted_days=days
+    )
+
+
+def _rewriter(root: str) -> Rewriter:
+    return Rewriter(root, lambda rows, days: _replace_records(rows, root, days))
 
 
 def write_raw_jsonl(
-    records: DataFrame, root: str, days: Iterable[str] = (), schema: StructType = RAW_RECORD
+    records: DataFrame, root: str, days: Collection[str] = (), schema: StructType = RAW_RECORD
 ) -> Written:
     """Replace the days of ``records``, and empty those of ``days`` that have no record.
 
     Each line holds every key of ``schema``, with explicit nulls and unescaped non-ASCII text. Gzip
     cannot be split, so a large day is written as many files.
     """
-    rows = _with_json_keys(records, schema)
-    return overwrite_partitions(rows, root, days, _RECORDS, store_empty_days=True)
+    return _replace_records(_with_json_keys(records, schema), root, days)
+
+
+def rewrite_raw_jsonl(
+    records: DataFrame, root: str, days: Iterable[str], schema: StructType = RAW_RECORD
+) -> None:
+    """Like :func:`write_raw_jsonl` for records read from those very days. A stop loses none."""
+    _rewriter(root).rewrite(_with_json_keys(records, schema), days)
+
+
+def recover_raw_rewrites(spark: SparkSession, root: str) -> None:
+    """Complete a :func:`rewrite_raw_jsonl` that was cut short."""
+    _rewriter(root).recover(spark)
 
 
 def append_raw_jsonl(records: DataFrame, root: str, schema: StructType = RAW_RECORD) -> Written:
     """Add records to their days, in the form that :func:`write_raw_jsonl` gives them."""
-    return append_partitions(_with_json_keys(records, schema), root, _RECORDS)
+    return append_partitions(compact_files(_with_json_keys(records, schema)), root, _RECORDS)
+
+
+def _in_file_order(lines: DataFrame, max_lines: int) -> DataFrame:
+    """The lines as the tasks will write them, ready to be read back unchanged.
+
+    Readers drop a byte-order mark at the start of a file. A file whose first line begins with that
+    character is therefore given a mark of its own.
+    """
+    n_tasks, text = shuffle_width(lines), F.col("line_text")
+    bundle = [name for name in lines.columns if name != "line_text"]
+    place = F.row_number().over(Window.partitionBy("dt", "task").orderBy("task")) - 1
+    needs_mark = (F.col("place") % max_lines == 0) & text.startswith(_BYTE_ORDER_MARK)
+    marked = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+    return (
+        lines.select(*STORED_LINE.names, F.pmod(F.hash(*bundle), F.lit(n_tasks)).alias("task"))
+        .repartitionById(n_tasks, F.col("task"))
+        .withColumn("place", place)
+        .sortWithinPartitions("dt", "place")
+        .select(marked.alias("line_text"), "dt")
+    )
 
 
 def write_raw_lines(
     lines: DataFrame, root: str, max_lines: int, *, append: bool = False
 ) -> Written:
-    """Store ``line_text`` verbatim, at most ``max_lines`` to a file, replacing its days."""
+    """Store ``line_text`` verbatim, at most ``max_lines`` to a file, replacing its days.
+
+    Lines that agree in ``dt`` and in any further columns are written by the same task.
+    """
     spark = lines.sparkSession
     file_format = FileFormat("text", {**_LINES.options, "maxRecordsPerFile": str(max_lines)})
     write = append_partitions if append else overwrite_partitions
-    written = write(lines.select(STORED_LINE.names), root, file_format=file_format)
+    written = write(_in_file_order(lines, max_lines), root, file_format=file_format)
     for day in written.days:
         for path in list_raw_files(spark, root, day):
             if path.endswith(_FRESH_SUFFIX):
@@ -86,16 +138,26 @@ def scan_raw_lines(spark: SparkSession, root: str, days: Iterable[str] | None =
     return scan_partitions(spark, root, STORED_LINE, days, _LINES)
 
 
+def _is_misread(record: Column, schema: StructType) -> Column:
+    """Whether Spark's own spelling of some bare number would change what the record says."""
+    found = F.lit(False)
+    texts = [field.name for field in schema if field.dataType == TEXT]
+    for test, is_decimal in ((has_overflowed, True), (may_be_respelled, False)):
+        if values := [record[name] for name in texts if (name in _DECIMAL_FIELDS) == is_decimal]:
+            found |= F.exists(F.array(*values), test)
+    for field in schema:
+        if field.dataType == ArrayType(TEXT):
+            found |= F.exists(record[field.name], may_be_respelled)
+        elif isinstance(field.dataType, StructType):
+            found |= _is_misread(record[field.name], field.dataType)
+    return found
+
+
 def parse_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """One record, with its ``dt``, for each line that is one valid JSON object."""
-    texts = [f.name for f in schema if f.dataType == TEXT and f.name not in _DECIMAL_FIELDS]
-    lists = [f.name for f in schema if f.dataType == ArrayType(TEXT)]
 
     def respelled(record: Column) -> Column:
-        found = F.exists(F.array(*(record[name] for name in texts)), may_be_respelled)
-        for name in lists:
-            found |= F.exists(record[name], may_be_respelled)
-        return found
+        return _is_misread(record, schema)
 
     # Exploding keeps the optimizer from copying the parse into the filter that follows.
     record = F.explode(F.array(parse_object(F.col("line_text"), schema, respelled)))
@@ -107,11 +169,27 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     )
 
 
+def _with_inferred_schema(spark: SparkSession, root: str, days: Collection[str]) -> DataFrame:
+    options = {"pathGlobFilter": _FILE_NAMES, "columnNameOfCorruptRecord": _UNREADABLE}
+    reader = spark.read.options(**options, allowSingleQuotes="false", recursiveFileLookup="true")
+    lines = scan_raw_lines(spark, root, days).where(is_json_object(F.col("line_text")))
+    if lines.isEmpty():
+        return lines.select("dt")
+    seen = reader.json([day_folder(root, day) for day in days]).drop(_UNREADABLE, "dt").schema
+    return lines.select(F.from_json("line_text", seen).alias("record"), "dt").select("record.*", "dt")
+
+
 def scan_raw_jsonl(
     spark: SparkSession,
     root: str,
     days: Iterable[str] | None = None,
-    schema: StructType = RAW_RECORD,
+    schema: StructType | None = RAW_RECORD,
 ) -> DataFrame:
-    """The records of the given days, or of all. Malformed lines give nothing."""
+    """The records of the given days, or of all. Malformed lines give nothing.
+
+    With ``schema=None`` the fields and their types are inferred, which costs a further pass.
+    """
+    if schema is None:
+        stored = set(list_days(spark, root))
+        return _with_inferred_schema(spark, root, stored if days is None else stored & set(days))
     return parse_lines(scan_raw_lines(spark, root, days), schema)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from shelfline.frames import empty_frame, lower_names
 from shelfline.operators.days import on_days
 from shelfline.schemas import CLEAN_PRODUCT
+from shelfline.sources.journal import Rewriter
 from shelfline.sources.partitions import WriteMeter, Written, compact_files, list_days
 
 log = logging.getLogger(__name__)
@@ -54,8 +55,11 @@ class CatalogWarehouse:
     location: str | None = None
 
     def ensure_table(self, spark: SparkSession) -> None:
-        if spark.catalog.tableExists(self.name):
-            return
+        if not spark.catalog.tableExists(self.name):
+            self._create_table(spark)
+        self._rewriter(spark).recover(spark)
+
+    def _create_table(self, spark: SparkSession) -> None:
         location = f"LOCATION {_sql_string(self.location)}" if self.location else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({WAREHOUSE_PRODUCT.toDDL()}) "
@@ -80,6 +84,11 @@ class CatalogWarehouse:
                 spark.sql(f"{overwrite} {partition} BY NAME SELECT * FROM {{rows}}", rows=nothing)
         return written
 
+    def rewrite_days(self, rows: DataFrame, days: Iterable[str]) -> None:
+        """Replace ``days`` by rows read from them. After a stop, :meth:`ensure_table` finishes it."""
+        self._require_daily_partitions(rows.sparkSession)
+        self._rewriter(rows.sparkSession).rewrite(rows, days)
+
     def days(self, spark: SparkSession) -> list[str]:
         partitions = spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(row.partition.removeprefix("dt=") for row in partitions)
@@ -95,9 +104,16 @@ class CatalogWarehouse:
         rows.sparkSession.sql(f"{statement} BY NAME SELECT * FROM {{rows}}", rows=meter.rows)
         return meter.result()
 
+    def _describe(self, spark: SparkSession) -> dict:
+        return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+
+    def _rewriter(self, spark: SparkSession) -> Rewriter:
+        root = self.location or self._describe(spark)["location"]
+        return Rewriter(root, lambda rows, days: self.replace_days(compact_files(rows), days))
+
     def _require_daily_partitions(self, spark: SparkSession) -> None:
         """On any other kind of table the overwrite would remove all days, not just the new ones."""
-        table = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        table = self._describe(spark)
         partitions = [name.lower() for name in table.get("partition_columns", [])]
         if table.get("provider", "").lower() != "parquet" or partitions != ["dt"]:
             raise ValueError(f"{self.name} is not a Parquet table partitioned by dt")

@@ -2,15 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans.cleaning.products import (
-    TYPED_RECORD,
-    finish_survivors,
-    pick_survivors,
-    type_records,
-)
+from shelfline.operators.days import distinct_days
+from shelfline.plans.cleaning.incremental import IncrementalCleanZone
 from shelfline.scratch import scratch_folder
-from shelfline.sources.batch_log import BatchLog
-from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
+from shelfline.sources.clean_zone import scan_clean_days
 from shelfline.sources.raw_zone import parse_lines
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
@@ -18,27 +13,21 @@ from shelfline.streaming.job import StreamJob, replay, seconds
 
 
 class LineCleaner(StreamJob):
-    """Logs each batch's typed records, and cleans the days that it touches anew from that log.
+    """Merges each batch's records into the days that it touches.
 
-    Every line is parsed once. The log also remembers the invalid records, which can displace valid
-    ones, and since the zone is only derived from it, a stop in the middle of a write loses nothing.
+    Every line is parsed once, and only the winner of each day and id is kept. A batch therefore
+    costs its own size and that of its days, however many records those days have seen.
     """
 
     def __init__(self, root: str, clean_root: str):
         super().__init__(root)
-        self.clean_root = clean_root
-        self.records = BatchLog(f"{root}/records", TYPED_RECORD)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return type_records(parse_lines(stream))
+        self.zone = IncrementalCleanZone(clean_root)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.records.write(batch, batch_id)
-        survivors = pick_survivors(self.records.read(batch.sparkSession, days))
-        write_clean_days(finish_survivors(survivors), self.clean_root, days)
+        self.zone.merge_days(parse_lines(batch), distinct_days(batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return scan_clean_days(spark, self.clean_root)
+        return scan_clean_days(spark, self.zone.root)
 
 
 def stream_clean_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

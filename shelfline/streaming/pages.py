@@ -7,10 +7,11 @@ from shelfline import filesystem
 from shelfline.operators.columns import stamp_lineage
 from shelfline.operators.days import distinct_days
 from shelfline.plans.ingest.pages import is_good_page, unnest_pages
+from shelfline.plans.ingest.raw_files import recover_raw_zone
 from shelfline.schemas import API_PAGE, BOOLEAN, INT, LONG, RAW_RECORD, SOURCE_NAME, pick, struct_of
 from shelfline.scratch import materialize, scratch_folder
 from shelfline.sources.batch_log import BatchLog
-from shelfline.sources.raw_zone import append_raw_jsonl, scan_raw_jsonl, write_raw_jsonl
+from shelfline.sources.raw_zone import append_raw_jsonl, rewrite_raw_jsonl, scan_raw_jsonl
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 from shelfline.streaming.job import StreamJob, replay, seconds
@@ -25,7 +26,7 @@ class PageLander(StreamJob):
 
     A log of page numbers remembers what has landed, so no body is held as state. New pages are
     appended. Their days are rewritten instead only if a batch is repeated after a stop, or if an
-    earlier attempt arrives after a later one.
+    earlier attempt arrives after a later one. A stop in the middle of that loses no page.
     """
 
     def __init__(self, root: str, raw_root: str):
@@ -35,6 +36,7 @@ class PageLander(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        recover_raw_zone(spark, self.raw_root)
         is_repeat = filesystem.is_marked(spark, f"{self.root}/begun", str(batch_id))
         filesystem.mark(spark, f"{self.root}/begun", str(batch_id))
         chosen = self._log_new_pages(batch, batch_id)
@@ -46,7 +48,7 @@ class PageLander(StreamJob):
         if is_repeat or any(replaces.values()):
             stored = scan_raw_jsonl(spark, self.raw_root, replaces, LANDED_RECORD)
             records = stored.join(chosen, PAGE_KEY, "left_anti").unionByName(records)
-            write_raw_jsonl(records, self.raw_root, replaces, LANDED_RECORD)
+            rewrite_raw_jsonl(records, self.raw_root, replaces, LANDED_RECORD)
         else:
             append_raw_jsonl(records, self.raw_root, LANDED_RECORD)
 

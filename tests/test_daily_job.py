@@ -8,13 +8,15 @@ import pytest
 from shelfline import cli
 from shelfline.config import PASSWORD_VARIABLE, USER_VARIABLE, Config
 from shelfline.operators.checks import QualityError
+from shelfline.plans.cleaning.incremental import IncrementalCleanZone
 from shelfline.plans.cleaning.products import clean_batch, clean_records
-from shelfline.plans.cleaning.transform import transform_day
+from shelfline.plans.cleaning.transform import transform_day, transform_days
 from shelfline.plans.ingest.extract import extract_days
 from shelfline.plans.loading import daily
 from shelfline.plans.loading.daily import backfill_days, resume_days, run_day, run_days
 from shelfline.plans.quality.gate import load_checks, validate_day
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
+from shelfline.sources.raw_zone import write_raw_jsonl
 from shelfline.sources.stores import Stores
 from tests.builders import (
     DAY_1,
@@ -31,6 +33,7 @@ from tests.builders import (
     records,
     values,
 )
+from tests.comparing import assert_same_rows
 
 
 def test_cleaning_rules(spark):
@@ -81,12 +84,30 @@ def test_a_day_that_never_landed_is_not_transformed_to_nothing(spark, stores):
     assert scan_clean_days(spark, stores.clean).count() == 1
 
 
-def test_only_a_small_day_is_gathered_into_one_file(spark, stores, setting, monkeypatch):
+def test_a_small_day_is_one_file_even_beside_a_large_one(spark, stores, setting):
+    large = [page(*map(item, range(n, n + 100)), dt=DAY_2) for n in range(0, 20_000, 100)]
+    extract_days(pages(spark, page(*map(item, range(20))), *large), stores.raw)
+    setting("spark.sql.shuffle.partitions", "13")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    extract_days(pages(spark, page(*map(item, range(50)))), stores.raw)
-    assert (transform_day(spark, stores, DAY_1), len(data_files(stores.clean))) == (50, 1)
-    monkeypatch.setattr("shelfline.plans.cleaning.transform.MIN_FILE_BYTES", 1)
-    assert (transform_day(spark, stores, DAY_1), len(data_files(stores.clean))) == (50, 8)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    assert transform_days(spark, stores, [DAY_1, DAY_2]) == 20_020
+    assert len(data_files(stores.clean, DAY_1)) == 1 < len(data_files(stores.clean, DAY_2))
+
+
+@pytest.mark.parametrize("first_job", ["transform", "backfill"])
+def test_late_records_meet_the_invalid_winners_of_a_cleaned_day(spark, stores, first_job):
+    amounts = [("1", "9", "-1"), ("1", "5", "7"), ("2", "5", "7"), ("3", "9", "-1")]
+    punctual = [record(id, price=price, stock=stock) for id, price, stock in amounts]
+    if first_job == "backfill":
+        backfill_days(records(spark, *punctual), stores)
+    else:
+        write_raw_jsonl(records(spark, *punctual), stores.raw)
+        transform_day(spark, stores, DAY_1)
+    late = [record("1", price="7"), record("2", price="7"), record("3", price="10")]
+    IncrementalCleanZone(stores.clean).merge(records(spark, *late))
+    merged = scan_clean_days(spark, stores.clean)
+    assert values(merged, "id", "price") == [(2, 7.0), (3, 10.0)]
+    assert_same_rows(merged.collect(), clean_records(records(spark, *punctual, *late)).collect())
 
 
 @pytest.fixture
@@ -111,6 +132,11 @@ def test_each_day_has_its_own_fate_and_a_rerun_changes_nothing(stores, four_days
         ]
 
 
+def test_the_report_does_not_read_the_zones_again(stores, four_days):
+    opened = run_day(four_days, Stores(stores.raw, stores.clean), DAY_1).inputFiles()
+    assert opened == []
+
+
 def test_a_rejected_rerun_leaves_the_warehouse_as_it_was(spark, stores):
     run_day(pages(spark, page(item(1))), stores, DAY_1)
     too_many = pages(spark, page(item(2), item(3)))
@@ -202,14 +228,16 @@ def command(spark, stores, tmp_path, capsys):
     return run
 
 
-def test_the_stages_run_one_by_one_from_the_command_line(command, tmp_path):
+def test_the_stages_run_one_by_one_from_the_command_line(spark, stores, command, tmp_path):
     assert command("extract", "--date", DAY_1) == (1, [])
     (tmp_path / "0.json").write_text(page(item(1), item(1), item(2))["body"])
     assert command("extract", "--date", DAY_1) == (0, [{"dt": DAY_1, "landed_rows": 3}])
     assert command("compact", "--date", DAY_1) == (0, [{"dt": DAY_1, "n_lines": 3}])
     assert command("transform", "--date", DAY_1) == (0, [{"dt": DAY_1, "clean_rows": 2}])
     assert [command("validate", "--date", day)[0] for day in (DAY_1, DAY_2)] == [0, 1]
-    assert command("load", "--date", DAY_1) == (0, [{"dt": DAY_1, "loaded_rows": 2}])
+    for options, n_stored in (([], 2), ([], 2), (["--mode", "append"], 4)):
+        assert command("load", "--date", DAY_1, *options) == (0, [{"dt": DAY_1, "loaded_rows": 2}])
+        assert stores.warehouse.read(spark).count() == n_stored
     status, (day,) = command("resume")
     assert (status, day["resumed_at"]) == (0, "done")
 
@@ -220,6 +248,12 @@ def test_a_rejected_day_gives_a_failing_exit_status(command, tmp_path):
     assert (status, day["status"], day["failed_checks"]) == (1, "rejected", "not_null")
 
 
+def test_the_zones_prefixes_can_be_set(tmp_path):
+    path = tmp_path / "config.json"
+    path.write_text(json.dumps({"raw_root": "r", "clean_root": "c", "raw_prefix": "shop/landed"}))
+    assert Config.load(path).stores == Stores("r/shop/landed", "c/products_clean")
+
+
 def test_the_external_login_comes_from_the_environment(tmp_path):
     path = tmp_path / "config.json"
     warehouse = {"url": "jdbc:x", "table": "products_clean"}
