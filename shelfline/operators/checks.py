@@ -95,8 +95,7 @@ def regex(column: str, pattern: str) -> Check:
 class Suite:
     """Checks that are evaluated together, separately for each group of the columns ``by``.
 
-    Evaluation has two steps, so that it can also be done piecewise: :meth:`tally` condenses rows to
-    counts, :meth:`merge` adds up the tallies of several pieces, and :meth:`report` judges them.
+    Evaluation has two steps: :meth:`tally` condenses rows to counts, and :meth:`report` judges them.
     """
 
     def __init__(self, checks: Sequence[Check], by: Sequence[str] = ()):
@@ -117,14 +116,10 @@ class Suite:
             F.lit(1).alias("n_rows"),
         )
         if len(self._keys) < 2:
-            return self.merge(flags)
+            return flags.groupBy(*self.by, *self._keys.values()).agg(*self._sums())
         sets = [[*self.by, key] for key in self._keys.values()]
         return flags.groupingSets(sets, *self.by, *self._keys.values()).agg(*self._sums())
 
-    def merge(self, tallies: DataFrame) -> DataFrame:
-        """Add up tallies, so that a value counted in two of them shows as repeated."""
-        return tallies.groupBy(*self.by, *self._keys.values()).agg(*self._sums())
-
     def report(self, tallies: DataFrame, groups: DataFrame | None = None) -> DataFrame:
         """One row per group and check. ``groups`` lists groups to report even if they are empty."""
         if groups is not None:

@@ -6,23 +6,29 @@ from pyspark.sql import functions as F
 from shelfline.plans.cleaning.products import read_numbers
 from shelfline.schemas import DOUBLE, LONG, MAX_PRICE, TEXT, struct_of
 from shelfline.scratch import scratch_folder
+from shelfline.sources.ledger import Ledger
 from shelfline.sources.tables import read_table
-from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob, replay, seconds
 
 NEWEST_OFFER = struct_of(id=LONG, first_dt=TEXT, last_dt=TEXT, title=TEXT, price=DOUBLE, stock=LONG)
 
 
+def _newest_offers(offers: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("last_dt", "price", "stock", "title"))
+    merged = offers.groupBy("id").agg(F.min("first_dt").alias("first_dt"), newest.alias("newest"))
+    return merged.select("id", "first_dt", "newest.*")
+
+
 class CatalogUpserter(StreamJob):
     """Merges valid records into a stored table by their batch date, not by their arrival.
 
     The merge takes a least and a greatest value, so neither order nor repetition can affect it.
-    Each batch writes the table anew, which costs less than one day of the feed does.
+    A batch writes one row for each of its own products, however large the catalog has grown.
     """
 
     def __init__(self, root: str):
         super().__init__(root)
-        self.table = VersionedTable(f"{root}/catalog", NEWEST_OFFER)
+        self.table = Ledger(f"{root}/catalog", NEWEST_OFFER, _newest_offers)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -33,14 +39,7 @@ class CatalogUpserter(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        newest = F.max(F.struct("last_dt", "price", "stock", "title"))
-        merged = (
-            self.read(batch.sparkSession)
-            .unionByName(batch)
-            .groupBy("id")
-            .agg(F.min("first_dt").alias("first_dt"), newest.alias("newest"))
-        )
-        self.table.publish(merged.select("id", "first_dt", "newest.*"))
+        self.table.append(batch, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.frames import shuffle_width
 from shelfline.schemas import DATE, INT, LONG, TEXT, struct_of
 from shelfline.scratch import scratch_folder
+from shelfline.sources.ledger import Ledger
 from shelfline.sources.tables import read_table
-from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob, replay, seconds
 
 LANDING_HOUR = struct_of(
@@ -21,41 +19,39 @@ LANDING_HOUR = struct_of(
     newest_dt=TEXT,
 )
 
-_STATE_STORES = 4
 
+def _add_up_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("landing_date", "landing_hour").agg(
+        F.sum("n_records").alias("n_records"),
+        F.sum("n_late").alias("n_late"),
+        F.max("max_lag_days").alias("max_lag_days"),
+        F.min(F.to_date("oldest_dt")).cast("string").alias("oldest_dt"),
+        F.max(F.to_date("newest_dt")).cast("string").alias("newest_dt"),
+    )
 
-class LandingMonitor(StreamJob):
-    """A streaming aggregate per UTC hour. At one row of state an hour, it needs no watermark."""
 
-    output_mode = "complete"
+class LandingMonitor(StreamJob):
+    """Adds each batch's totals per UTC hour to a stored table, so no record is ever too late."""
 
     def __init__(self, root: str):
         super().__init__(root)
-        self.hours = VersionedTable(f"{root}/hours", LANDING_HOUR)
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with few state stores. Spark would open one for each shuffle partition."""
-        settings, width = stream.sparkSession.conf, shuffle_width(stream)
-        settings.set("spark.sql.shuffle.partitions", min(width, _STATE_STORES))
-        try:
-            return super().start(stream, every)
-        finally:
-            settings.set("spark.sql.shuffle.partitions", width)
+        self.hours = Ledger(f"{root}/hours", LANDING_HOUR, _add_up_hours)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         landing_date = F.to_date("landed_at")
         lag = F.datediff(landing_date, "dt")
-        hour = landing_date.alias("landing_date"), F.hour("landed_at").alias("landing_hour")
-        return stream.groupBy(*hour).agg(
-            F.count("*").alias("n_records"),
-            F.count_if(lag > 0).alias("n_late"),
-            F.max(lag).alias("max_lag_days"),
-            F.min(F.to_date("dt")).cast("string").alias("oldest_dt"),
-            F.max(F.to_date("dt")).cast("string").alias("newest_dt"),
+        return stream.select(
+            landing_date.alias("landing_date"),
+            F.hour("landed_at").alias("landing_hour"),
+            F.lit(1).alias("n_records"),
+            F.when(lag > 0, 1).otherwise(0).alias("n_late"),
+            lag.alias("max_lag_days"),
+            F.col("dt").alias("oldest_dt"),
+            F.col("dt").alias("newest_dt"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.publish(batch)
+        self.hours.append(batch, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.hours.read(spark)

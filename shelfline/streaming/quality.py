@@ -1,63 +1,73 @@
 """Keep the five checks' counts current for each day while its rows are still arriving."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.checks import Check, Suite
-from shelfline.operators.days import on_days
-from shelfline.plans.quality.gate import LOAD_CHECKS
-from shelfline.schemas import BOOLEAN, LONG, TEXT, struct_of
+from shelfline.operators import checks
+from shelfline.plans.quality.gate import (
+    CATEGORY_IS_LEGAL,
+    ID_IS_PRESENT,
+    MAX_ROWS_PER_DAY,
+    PRICE_IS_IN_RANGE,
+)
+from shelfline.schemas import LONG, TEXT, struct_of
 from shelfline.scratch import scratch_folder
-from shelfline.sources.batch_log import BatchLog
+from shelfline.sources.ledger import Ledger
 from shelfline.sources.tables import read_table
-from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob, replay
 
-_COUNT_NAMES = {
-    "not_null": "null_ids",
-    "unique": "repeated_id_rows",
-    "between": "bad_prices",
-    "regex": "bad_categories",
+_ROW_CHECKS = {
+    "null_ids": ID_IS_PRESENT,
+    "bad_prices": PRICE_IS_IN_RANGE,
+    "bad_categories": CATEGORY_IS_LEGAL,
 }
+_FAULTS = ("null_ids", "repeated_id_rows", "bad_prices", "bad_categories")
 
-DAY_QUALITY = struct_of(
-    dt=TEXT, n_rows=LONG, **dict.fromkeys(_COUNT_NAMES.values(), LONG), day_passes=BOOLEAN
-)
+DAY_COUNTS = struct_of(dt=TEXT, n_rows=LONG, **dict.fromkeys(_FAULTS, LONG))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def _one_row_per_day(report: DataFrame) -> DataFrame:
-    def unexpected(kind: str) -> Column:
-        return F.sum(F.when(F.col("check_name") == kind, F.col("unexpected_count")))
+def _add_up_days(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("dt").agg(*_sums("n_rows", *_FAULTS))
 
-    return report.groupBy("dt").agg(
-        F.max("element_count").alias("n_rows"),
-        *(unexpected(kind).alias(name) for kind, name in _COUNT_NAMES.items()),
-        F.bool_and("success").alias("day_passes"),
-    )
+
+def _if_repeated(n_copies: Column) -> Column:
+    return F.when(n_copies > 1, n_copies).otherwise(0)
 
 
 class QualityMonitor(StreamJob):
-    """Logs each batch's counts per day and id, and publishes a report with those days renewed."""
+    """Adds what each batch changes to its days' counts.
+
+    Spark's state store keeps a running count per day and id. A batch sees only the counts of its
+    own ids, from which it knows how many rows have newly become repeats.
+    """
+
+    output_mode = "update"
 
-    def __init__(self, root: str, checks: Sequence[Check] = LOAD_CHECKS):
+    def __init__(self, root: str, max_rows: int | None = MAX_ROWS_PER_DAY):
         super().__init__(root)
-        self.suite = Suite(checks, by=["dt"])
-        self.report = VersionedTable(f"{root}/report", DAY_QUALITY)
+        self.size_check = checks.row_count(1, max_rows)
+        self.counts = Ledger(f"{root}/counts", DAY_COUNTS, _add_up_days)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tallies = self.suite.tally(batch)
-        log = BatchLog(f"{self.root}/tallies", tallies.schema)
-        touched = log.write(tallies, batch_id)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        faults = (check.violation().cast("long").alias(name) for name, check in _ROW_CHECKS.items())
+        arrivals = stream.select("dt", "id", F.lit(1).alias("n_rows"), *faults)
+        with_id = stream.where("id IS NOT NULL")
+        running = with_id.groupBy("dt", "id").agg(F.count("*").alias("n_so_far"))
+        return arrivals.unionByName(running, allowMissingColumns=True)
 
-        renewed = self.suite.report(self.suite.merge(log.read(spark, touched)))
-        untouched = self.report.read(spark).where(~on_days(touched))
-        self.report.publish(untouched.unionByName(_one_row_per_day(renewed)))
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        per_id = batch.groupBy("dt", "id").agg(*_sums("n_rows", "n_so_far", *_ROW_CHECKS))
+        now, before = F.col("n_so_far"), F.col("n_so_far") - F.col("n_rows")
+        change = _if_repeated(now) - _if_repeated(before)
+        self.counts.append(per_id.withColumn("repeated_id_rows", change), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.report.read(spark)
+        passes = (F.greatest(*_FAULTS) == 0) & self.size_check.admits(F.col("n_rows"))
+        return self.counts.read(spark).withColumn("day_passes", passes)
 
 
 def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from shelfline.scratch import materialize, scratch_scope, shared_folder
 from shelfline.sources.api import scan_paged_api
 from shelfline.sources.clean_zone import scan_clean_days, write_clean_days
 from shelfline.sources.jdbc import JdbcWarehouse, LoadMismatchError
+from shelfline.sources.ledger import Ledger
 from shelfline.sources.partitions import compact_files, list_days, overwrite_partitions
 from shelfline.sources.raw_zone import write_raw_jsonl
 from shelfline.sources.versioned import VersionedTable
@@ -112,6 +113,21 @@ def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path):
     assert sorted(int(path.name.split("-")[1]) for path in tmp_path.iterdir()) == [0, 3, 4, 5]
 
 
+def test_a_ledger_counts_each_batch_once_across_folds_repeats_and_failures(spark, tmp_path):
+    def reopened() -> Ledger:
+        return Ledger(str(tmp_path), struct_of(id=LONG), lambda rows: rows.selectExpr("sum(id) id"))
+
+    ledger = reopened()
+    for batch_id in range(11):
+        ledger.append(spark.range(1).select(F.lit(10**batch_id).cast("long").alias("id")), batch_id)
+        if batch_id % 3 == 0:
+            reopened().append(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
+    with pytest.raises(PySparkException):
+        ledger.append(spark.range(1).withColumn("id", F.raise_error("lost").cast("long")), 11)
+    total = reopened().read(spark)
+    assert values(total, "id") == [11_111_111_111] and len(total.inputFiles()) < 4
+
+
 @pytest.fixture(params=["catalog", "jdbc"])
 def warehouse(request, spark, stores):
     return stores.warehouse if request.param == "catalog" else rehearsal_warehouse(spark)
@@ -187,6 +203,13 @@ def test_a_replacement_that_fails_in_the_database_leaves_the_day_as_it_was(spark
     assert values(warehouse.read(spark), "id") == [1]
 
 
+def test_a_number_that_the_database_cannot_store_fails_the_load(spark):
+    warehouse = rehearsal_warehouse(spark)
+    with pytest.raises(Py4JJavaError, match="outside the range"):
+        load_table(products(spark, product(1), product(2, price=nan)), warehouse)
+    assert warehouse.days(spark) == []
+
+
 def test_rows_that_a_repeated_task_inserts_twice_never_reach_the_table(spark, monkeypatch):
     warehouse, write = rehearsal_warehouse(spark), JdbcWarehouse._write
     monkeypatch.setattr(
@@ -226,4 +249,4 @@ def test_a_failed_request_raises_or_is_recorded(spark, status):
     with pytest.raises(PySparkException, match="offset 100"):
         scan_paged_api(spark, URL, 300, open_url=api).collect()
     logged = scan_paged_api(spark, URL, 300, concurrency=1, on_error="record", open_url=api)
-    assert values(logged, "page_skip", "http_status") == [(0, 200), (100, status)]
+    assert values(logged, "page_skip", "http_status") == [(0, 200), (100, status), (200, 200)]

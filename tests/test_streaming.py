@@ -1,6 +1,7 @@
 """Streams give the batch result in any order of arrival, and across stops at any point."""
 
 import uuid
+from statistics import median
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,19 @@ from shelfline.streaming.landing import LandingMonitor
 from shelfline.streaming.pages import PageLander
 from shelfline.streaming.price_jumps import PriceJumpAlerter
 from shelfline.streaming.quality import QualityMonitor
-from tests.builders import data_files, item, page, pages, product, products, values
+from tests.builders import (
+    data_files,
+    item,
+    line,
+    lines,
+    page,
+    pages,
+    product,
+    products,
+    record,
+    records,
+    values,
+)
 from tests.comparing import assert_matches_sql, connect
 
 
@@ -89,3 +102,30 @@ def test_the_quality_report_is_current_after_each_batch(spark, tmp_path):
         deliver(job, rows)
         catch_up(spark, job, rows.schema)
         assert values(job.read(spark), "n_rows", "repeated_id_rows", "day_passes") == [expected]
+
+
+def bytes_shuffled(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+# The first two streams get new products in every batch, and the third the same ones again.
+EQUAL_BATCHES = {
+    "stream_upsert_catalog": lambda spark, ids: records(spark, *map(record, map(str, ids))),
+    "stream_quality_monitor": lambda spark, ids: products(spark, *map(product, ids)),
+    "stream_clean_lines": lambda spark, ids: lines(spark, *(line(item(n % 1000)) for n in ids)),
+}
+
+
+@pytest.mark.parametrize("name", EQUAL_BATCHES)
+def test_a_batch_shuffles_no_more_for_the_batches_before_it(spark, tmp_path, name):
+    job, costs = STREAMS[name][1](str(tmp_path)), []
+    for start in range(0, 7000, 1000):
+        rows = EQUAL_BATCHES[name](spark, range(start, start + 1000))
+        deliver(job, rows.coalesce(1))
+        before = bytes_shuffled(spark)
+        catch_up(spark, job, rows.schema)
+        costs.append(bytes_shuffled(spark) - before)
+    # Now and then a batch also folds the stored entries, which the median leaves out.
+    assert 0 < median(costs[-3:]) < 1.25 * costs[1]
