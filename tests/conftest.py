@@ -28,9 +28,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def folder_from_environment(variable: str) -> str:
+    """The folder that the variable names. A test that needs it is skipped if it is unset."""
+    return os.environ.get(variable) or pytest.skip(f"{variable} is not set")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.environ["TEST_DATA_DIR"]
+    return folder_from_environment("TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")

@@ -4,18 +4,21 @@ import importlib
 import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 import pytest
 
-import shelfline
+from shelfline import plans, streaming
 from shelfline.sql_specs import SQL_FILES, load_sql
 from tests.comparing import assert_matches_sql, connect
+from tests.conftest import folder_from_environment
 from tests.odd_tables import write_tables
 
 
 def _table_jobs() -> dict:
     jobs = {}
-    for found in pkgutil.walk_packages(shelfline.__path__, "shelfline."):
+    walks = (pkgutil.walk_packages(top.__path__, f"{top.__name__}.") for top in (plans, streaming))
+    for found in chain.from_iterable(walks):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]:
@@ -30,17 +33,18 @@ CASES += [(name, "empty") for name in sorted(JOBS) if ".steps." not in JOBS[name
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir, odd_dir, tmp_path_factory):
+def outcomes(request, spark, odd_dir, tmp_path_factory):
     """Run the selected cases side by side, since each leaves most cores idle."""
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
-    folders = {"given": f"{data_dir}/sf0.001", "odd": odd_dir, "empty": empty_dir}
+    own_folders = {"odd": odd_dir, "empty": empty_dir}
 
     def check(name: str, tables: str) -> None:
-        result = JOBS[name](spark.newSession(), folders[tables])
+        folder = own_folders.get(tables) or f"{folder_from_environment('TEST_DATA_DIR')}/sf0.001"
+        result = JOBS[name](spark.newSession(), folder)
         if tables == "empty":
             assert result.collect() == []
         else:
-            with connect(folders[tables]) as connection:
+            with connect(folder) as connection:
                 assert_matches_sql(result, connection, load_sql(name))
 
     selected = [i.callspec.params for i in request.session.items if i.module is request.module]
