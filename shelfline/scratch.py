@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.filesystem import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -66,9 +68,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a step whose shuffle files should not pile up with the next.
 
-    Spark drops shuffle files once their plan has been garbage-collected, which an idle coordinating
-    JVM would put off for up to half an hour.
+    Left alone, Spark keeps them until their plan is garbage-collected, which can take half an hour.
+    Its clean-up is switched on only for this write, after which nothing can need them.
     """
-    stored = materialize(rows)
-    rows.sparkSession._jvm.System.gc()
-    return stored
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, earlier)
