@@ -19,7 +19,9 @@ from shelfline.llm.words import Words, hash_strings, window_hashes, window_start
 from shelfline.scratch import materialize_and_release
 
 _WINDOW = np.dtype([("fingerprint", "<u4"), ("start", "<i4"), ("doc_id", "<i8")])
-_KNOWN_TO_RECUR = 0
+
+# The fingerprint of a window that is known to be shared, and the start of the stand-in for its kind.
+_KNOWN, _STAND_IN = 0, -1
 
 # A bucket gets the windows of this much text: at most four million, and typically one.
 _BUCKET_BYTES = 8 * 2**20
@@ -30,19 +32,32 @@ _STRETCH = pa.schema(
 )
 
 
-def _sift(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of one entry for each distinct fingerprint, and of all entries that have a twin."""
+def _sift(windows: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that several documents share, and a mask of those that later ones must meet.
+
+    The mask holds the unshared windows, and one of each shared kind, which is made a stand-in.
+    """
     order = np.argsort(fingerprints)
     opens = opens_run(fingerprints[order])
-    stands_in, recurs = np.empty_like(opens), np.empty_like(opens)
-    stands_in[order], recurs[order] = opens, ~(opens & np.roll(opens, -1))
-    return stands_in, recurs
+    kinds = np.cumsum(opens)
+    is_shared_kind = np.zeros(len(windows) + 1, dtype=bool)
+    is_shared_kind[kinds[opens_run(windows["doc_id"][order]) & ~opens]] = True
+    is_settled = (windows["start"] == _STAND_IN) | (windows["fingerprint"] == _KNOWN)
+    is_shared_kind[kinds[is_settled[order]]] = True
+
+    is_shared = np.empty_like(opens)
+    is_shared[order] = is_shared_kind[kinds]
+    shared = windows.compress(is_shared & (windows["start"] != _STAND_IN))
+    windows["start"][order[opens & is_shared_kind[kinds]]] = _STAND_IN
+    is_needed = ~is_shared
+    is_needed[order[opens]] = True
+    return shared, is_needed
 
 
 def _packets(batch: pa.RecordBatch, min_words: int, n_buckets: int) -> pa.RecordBatch:
     """The windows of some documents, packed into one value for each bucket.
 
-    A window that recurs within the batch goes to its own bucket only once. Its occurrences are
+    A window that the batch's documents share goes to its own bucket only once. Its occurrences are
     dealt over all buckets as already known, so a passage in every document makes no bucket hot.
     """
     words = Words.split(batch["text"])
@@ -53,13 +68,12 @@ def _packets(batch: pa.RecordBatch, min_words: int, n_buckets: int) -> pa.Record
     windows["start"] = words.positions()[starts]
     windows["doc_id"] = batch["doc_id"].to_numpy()[words.rows[starts]]
 
-    stands_in, recurs = _sift(hashes)
-    known = windows.compress(recurs)
-    known["fingerprint"] = _KNOWN_TO_RECUR
-    routes = np.concatenate([(hashes[stands_in] >> 32).astype(np.int64), known["doc_id"]])
+    known, is_needed = _sift(windows, hashes)
+    known["fingerprint"] = _KNOWN
+    routes = np.concatenate([(hashes[is_needed] >> 32).astype(np.int64), known["doc_id"]])
     buckets = (routes % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
-    dealt = np.concatenate([windows.compress(stands_in), known]).take(order)
+    dealt = np.concatenate([windows.compress(is_needed), known]).take(order)
     firsts = np.flatnonzero(opens_run(buckets[order]))
     return record(
         bucket=buckets[order[firsts]].astype(np.int64),
@@ -78,21 +92,20 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield np.frombuffer(pending, _WINDOW)
 
 
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through a bucket, holding one window for each fingerprint seen so far."""
+def _shared_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream through a bucket, holding only one window of each kind that is found shared."""
     seen = np.empty(0, _WINDOW)
     for arrived in _unpacked(batches):
         windows = np.concatenate([seen, arrived])
-        stands_in, recurs = _sift(windows["fingerprint"].copy())
-        seen = windows.compress(stands_in)
-        found = windows.compress(recurs | (windows["fingerprint"] == _KNOWN_TO_RECUR))
+        found, is_needed = _sift(windows, windows["fingerprint"].copy())
+        seen = windows.compress(is_needed)
         ids, counts = np.unique(found["doc_id"], return_counts=True)
         starts = found["start"][np.argsort(found["doc_id"])]
         yield record(doc_id=ids, starts=lists_of(starts, counts))
 
 
 def _stretches(batch: pa.RecordBatch, min_words: int) -> Iterator[dict]:
-    """The words under each run of consecutive recurring windows."""
+    """The words under each run of consecutive shared windows."""
     for doc, starts in zip(batch.drop_columns("starts").to_pylist(), batch["starts"], strict=True):
         words = doc["text"].encode().split()
         starts = np.unique(starts.values.to_numpy())
@@ -103,7 +116,7 @@ def _stretches(batch: pa.RecordBatch, min_words: int) -> Iterator[dict]:
 
 
 def shared_stretches(texts: DataFrame, min_words: int, corpus_bytes: int) -> DataFrame:
-    """Stretches that hold every run of ``min_words`` words that occurs more than once.
+    """Stretches that hold every run of ``min_words`` words that occurs under several ids.
 
     ``texts`` are keyed documents with ids. A stretch has its document's key, the place of its first
     word as ``start``, and its words joined by single spaces as ``text``.
@@ -117,14 +130,13 @@ def shared_stretches(texts: DataFrame, min_words: int, corpus_bytes: int) -> Dat
         for batch in text_slices(batches):
             yield pa.RecordBatch.from_pylist(list(_stretches(batch, min_words)), _STRETCH)
 
-    recurring = materialize_and_release(
+    shared = materialize_and_release(
         texts.select("doc_id", "text")
         .mapInArrow(packets, "bucket long, windows binary")
         .groupBy("bucket")
-        .applyInArrow(_recurring, "doc_id long, starts array<int>")
+        .applyInArrow(_shared_starts, "doc_id long, starts array<int>")
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("starts")).alias("starts"))
     )
-    return texts.join(recurring, "doc_id").mapInArrow(
-        stretches, "doc_id long, text_hash long, start int, text string"
-    )
+    schema = "doc_id long, text_hash long, start int, text string"
+    return materialize_and_release(texts.join(shared, "doc_id").mapInArrow(stretches, schema))

@@ -20,7 +20,7 @@ from shelfline.llm.batches import GROUPS_PER_TASK
 from shelfline.llm.documents import KEY
 from shelfline.llm.shared_stretches import shared_stretches
 from shelfline.llm.words import Words
-from shelfline.operators.hot_keys import Lookup
+from shelfline.operators.hot_keys import Lookup, with_group_totals
 from shelfline.scratch import materialize_and_release
 
 _REPEAT = "doc_id long, text_hash long, start int, n_words int, first_doc_id long"
@@ -134,19 +134,36 @@ def _partition(suffixes: DataFrame, shape: TreeShape) -> tuple[DataFrame, DataFr
         suffixes = suffixes.withColumn("prefix", longer)
 
 
+def _without_copies(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stretches that the tree needs, and as repeats the later copies, which would add no node."""
+    digested = stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    doc_id = F.col("doc_id")
+    is_original = doc_id == F.col("first_doc_id")
+    marked = materialize_and_release(
+        with_group_totals(digested, ["digest"], doc_id, first_doc_id=(F.min, doc_id)).select(
+            *KEY,
+            "start",
+            F.size(F.split("text", " ")).alias("n_words"),
+            "first_doc_id",
+            F.when(is_original, F.col("text")).alias("text"),
+        )
+    )
+    return marked.where(is_original), marked.where(~is_original).drop("text")
+
+
 def maximal_repeats(texts: DataFrame, shape: TreeShape) -> DataFrame:
     """Where keyed ``texts`` repeat at least ``min_words`` words of a document with a smaller id.
 
-    A row has the document's key, the repeat's ``start`` and ``n_words``, and the ``first_doc_id``
-    that holds it. A repeat that is longer than the tree is deep comes as a chain of overlapping
-    rows. Words are compared as they are spelled, so no hash can cause a false repeat.
+    A row has the document's key, the repeat's ``start`` and ``n_words``, and a ``first_doc_id``
+    that holds it. A repeat that is longer than the tree is deep may come as a chain of overlapping
+    rows. The tree compares words as they are spelled, so no fingerprint can cause a false repeat.
     """
     texts = texts.where(F.col("doc_id").isNotNull())
     n_bytes = F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + 1
     (corpus_bytes,) = texts.agg(n_bytes).first()
-    stretches = shared_stretches(texts, shape.min_words, corpus_bytes)
-    stretches = materialize_and_release(stretches)
-    suffix_count = F.sum(F.size(F.split("text", " ")) - shape.min_words + 1)
+    stretches, copies = _without_copies(shared_stretches(texts, shape.min_words, corpus_bytes))
+
+    suffix_count = F.sum(F.col("n_words") - shape.min_words + 1)
     stretch_bytes, n_suffixes = stretches.agg(n_bytes, suffix_count).first()
     n_passes = math.ceil(stretch_bytes * shape.depth / (_SHUFFLE_PER_PASS * corpus_bytes))
     n_groups = math.ceil((n_suffixes or 1) / shape.max_suffixes)
@@ -158,7 +175,7 @@ def maximal_repeats(texts: DataFrame, shape: TreeShape) -> DataFrame:
 
     suffixes, crowded_repeats = _partition(_suffixes(stretches, shape), shape)
     grouped = suffixes.withColumn("group", F.pmod(F.xxhash64("prefix"), F.lit(n_groups)))
-    parts = [] if crowded_repeats is None else [crowded_repeats]
+    parts = [copies] if crowded_repeats is None else [copies, crowded_repeats]
     for turn in range(n_passes):
         repeats = (
             grouped.where(F.col("group") % n_passes == turn)
