@@ -17,6 +17,11 @@ from shelfline.llm.substrings import remove_repeats
 from shelfline.scratch import materialize_and_release
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the other columns in ``row``, where no result can replace them."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Each row is judged alone, a null text as empty."""
     return drop_low_quality(docs, jobs.corpus_quality_model(spark, sf_dir), jobs.MIN_QUALITY)
@@ -33,8 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes. One that loses none, such as one without a text or an
     id, stays as it is.
     """
-    others = F.struct("*").withField("text", F.lit(""))
-    cut = remove_repeats(docs.select("doc_id", "text", others.alias("row")), jobs.REPEAT_SHAPE)
+    cut = remove_repeats(_packed(docs), jobs.REPEAT_SHAPE)
     is_untouched = F.col("n_removed") == 0
     return unpack(
         cut.where(is_untouched | (F.col("n_removed") < F.col("n_words"))),
@@ -53,8 +57,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text has no tokens. The results replace any columns of the same names.
     """
-    by_products = ("token_starts", "token_ends", "decoded_bytes", "decoded_text")
-    return jobs.with_verified_tokens(docs).drop(*by_products)
+    results = ("text", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
+    return unpack(jobs.with_verified_tokens(_packed(docs)), **{name: F.col(name) for name in results})
 
 
 STAGES = [
