@@ -1,4 +1,4 @@
-"""The words of the abuse grammar: fixed lists of function words, and insults learned from labels."""
+"""The words of the abuse grammar: fixed lists, and insults that are learned from labels."""
 
 import math
 from collections.abc import Iterator, Mapping

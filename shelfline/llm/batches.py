@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline.llm.documents import whole_text
+
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 2048
 
@@ -16,11 +18,6 @@ SLICE_ROWS = 2048
 GROUPS_PER_TASK = 4
 
 
-def whole_text(column: str) -> Column:
-    """The column as valid UTF-8, in which null reads as the empty text."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def slices(sizes: pa.Array, limit: int, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Runs of rows whose sizes add up to at most ``limit``. A larger row is a run of its own."""
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)

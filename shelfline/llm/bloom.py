@@ -18,10 +18,10 @@ _BIT_CHOOSERS = (40, 46, 52, 58)
 def build_filter(rows: DataFrame, column: str) -> np.ndarray:
     """The filter of a stored column. It never exceeds 32 MiB; beyond that it lets more through."""
     n_blocks = min(2 ** (4 * rows.count()).bit_length(), MAX_BLOCKS)
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(`{column}`, {at}) & 63))") for at in _BIT_CHOOSERS)
+    bits = [f"shiftleft(1L, int(shiftright(`{column}`, {at}) & 63))" for at in _BIT_CHOOSERS]
     filled = (
         rows.groupBy(F.col(column).bitwiseAND(n_blocks - 1).alias("block"))
-        .agg(F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), bits)).alias("bits"))
+        .agg(F.bit_or(F.expr(" | ".join(bits))).alias("bits"))
         .toArrow()
     )
     blocks = np.zeros(n_blocks, dtype=np.int64)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import whole_text
+from shelfline.llm.documents import whole_text
 
 _ESCAPE = "&"
 

@@ -55,9 +55,9 @@ def _item_windows(items: DataFrame, rule: LeakRule) -> Lookup:
 
     lengths = range(min(rule.min_item_words, rule.window_words), rule.window_words + 1)
     windows = _windows(keyed_texts(items, "item_id", "text").distinct(), lengths, is_longest)
-    own_names = {name: f"item_{name}" for name in ("start", "size", "slots")}
-    renamed = windows.withColumnsRenamed({"doc_id": "item_id", "text_hash": "item_hash"} | own_names)
-    return Lookup.store(renamed, ["window"])
+    names = {name: f"item_{name}" for name in ("start", "size", "slots")}
+    names |= {"doc_id": "item_id", "text_hash": "item_hash"}
+    return Lookup.store(windows.withColumnsRenamed(names), ["window"])
 
 
 def _matching_windows(texts: DataFrame, index: Lookup) -> DataFrame:
@@ -77,7 +77,7 @@ def _union(arrays: Column) -> Column:
 
 
 def _consistency(pairs: Column) -> Column:
-    """1 if the item's values and the document's correspond one to one, and less the less they do."""
+    """How nearly, up to 1, the item's slot values and the document's correspond one to one."""
     n_values = F.least(*(F.size(F.array_distinct(pairs[side])) for side in ("item_slots", "slots")))
     return F.coalesce(F.try_divide(n_values, F.size(pairs)), F.lit(1.0))
 

@@ -9,11 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import whole_text
+from shelfline.scratch import materialize
 
 KEY = ("doc_id", "text_hash")
 
 
+def whole_text(column: str) -> Column:
+    """The column as valid UTF-8, in which null reads as the empty text."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+
+
 def _key(id_column: str, text_column: str) -> list[Column]:
     return [
         F.col(id_column).cast("long").alias("doc_id"),
@@ -54,6 +59,16 @@ def in_fold(n_folds: int, fold: int) -> Callable[[str], Column]:
     return test
 
 
+def bounded_sample(stored: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows of a stored table, picked and ordered by a hash of their unique key.
+
+    They are thinned out where they lie, so only about twice that many meet in the last task.
+    """
+    order = F.xxhash64(key)
+    thinned = stored.where(F.pmod(order, F.lit(max(stored.count(), 1))) < 2 * size + 64)
+    return thinned.orderBy(order, key).limit(size)
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -73,13 +88,11 @@ def labelled_sample(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(label_column).cast("double").alias("label"),
     )
-    picked = (
+    known = materialize(
         given.where(F.col("label").isin(0.0, 1.0))
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
         .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
-    examples = texts.join(F.broadcast(picked), "doc_id")
+    examples = texts.join(F.broadcast(bounded_sample(known, "doc_id", max_examples)), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

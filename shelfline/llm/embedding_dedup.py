@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import lists_of, slices
+from shelfline.llm.documents import bounded_sample
 from shelfline.llm.kmeans import fit_centroids, nearest_cells, unit_rows
 from shelfline.llm.tiles import Forest, in_tiles
 from shelfline.operators.components import connected_components
@@ -51,7 +52,7 @@ def _fit_cells(points: DataFrame, index: CellIndex) -> np.ndarray:
     (largest_scope,) = points.groupBy("scope").count().agg(F.max("count")).first()
     n_cells = math.ceil((largest_scope or 1) * index.n_probes / index.cell_rows)
     n_cells = min(n_cells, index.max_cells)
-    sample = points.orderBy("digest").limit(min(n_cells * _SAMPLES_PER_CELL, index.max_sample))
+    sample = bounded_sample(points, "digest", min(n_cells * _SAMPLES_PER_CELL, index.max_sample))
     vectors = sample.select("vector").toArrow()["vector"].combine_chunks()
     return fit_centroids(unit_rows(vectors), n_cells)
 

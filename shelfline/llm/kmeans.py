@@ -38,10 +38,10 @@ def nearest_cells(units: np.ndarray, centroids: np.ndarray, n_cells: int) -> np.
     return cells
 
 
-def fit_centroids(sample: np.ndarray, n_cells: int, n_rounds: int = 10) -> np.ndarray:
+def fit_centroids(sample: np.ndarray, n_cells: int, n_steps: int = 10) -> np.ndarray:
     """Up to ``n_cells`` unit centroids, starting from the first rows of a shuffled ``sample``."""
     centroids = sample[:n_cells]
-    for _ in range(n_rounds if len(sample) else 0):
+    for _ in range(n_steps if len(sample) else 0):
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest_cells(sample, centroids, 1)[:, 0], sample)
         centroids = _normalised(sums, centroids)

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import opens_run, record, slices, whole_text, with_text_results
+from shelfline.llm.batches import opens_run, record, slices, with_text_results
+from shelfline.llm.documents import whole_text
 from shelfline.scratch import materialize
 
 UNDETERMINED = "und"
@@ -40,7 +41,8 @@ class Trigrams:
     def __init__(self, texts: pa.Array):
         padded = "".join(f" {text} " for text in texts.to_pylist())
         points = np.frombuffer(padded.encode("utf-32-le"), dtype="<i4")
-        rows = np.repeat(np.arange(len(texts), dtype=np.int16), pc.utf8_length(texts).to_numpy() + 2)
+        padded_lengths = pc.utf8_length(texts).to_numpy() + 2
+        rows = np.repeat(np.arange(len(texts), dtype=np.int16), padded_lengths)
         present = np.flatnonzero(np.bincount(points))
         self.alphabet, folded = np.unique(list(map(_fold, present)), return_inverse=True)
         letter_of, is_letter = np.zeros((2, present[-1] + 1), dtype=np.int32)
@@ -121,7 +123,8 @@ def fit_language_model(
         for batch in batches:
             for part in _parts(batch["text"]):
                 labels = batch["language"][part].dictionary_encode()
-                profiles = Trigrams(batch["text"][part]).bundle(labels.indices.to_numpy(), dimensions)
+                trigrams = Trigrams(batch["text"][part])
+                profiles = trigrams.bundle(labels.indices.to_numpy(), dimensions)
                 for language, profile in zip(labels.dictionary.to_pylist(), profiles, strict=True):
                     sums[language] += profile.astype(np.int64)
         for language, total in sums.items():
@@ -142,7 +145,9 @@ def fit_language_model(
     return LanguageModel(table["language"].unique().to_pylist(), prototypes)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, the language nearest to each whole text, and that cosine as ``score``.
 
     Ties go to the first language, and a negative cosine counts as 0. A text that is null or has no

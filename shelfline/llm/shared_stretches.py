@@ -20,7 +20,7 @@ from shelfline.scratch import materialize_and_release
 
 _WINDOW = np.dtype([("fingerprint", "<u4"), ("start", "<i4"), ("doc_id", "<i8")])
 
-# The fingerprint of a window that is known to be shared, and the start of the stand-in for its kind.
+# The fingerprint of a window that is known to be shared, and the start of its stand-in.
 _KNOWN, _STAND_IN = 0, -1
 
 # A bucket gets the windows of this much text: at most four million, and typically one.

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfline.llm.batches import SLICE_BYTES, slices, whole_text
-from shelfline.llm.documents import KEY, join_findings, keyed_texts, unpack
+from shelfline.llm.batches import SLICE_BYTES, slices
+from shelfline.llm.documents import KEY, join_findings, keyed_texts, unpack, whole_text
 from shelfline.llm.suffix_trees import TreeShape, maximal_repeats
 
 _SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32()})
@@ -28,7 +28,8 @@ def _cut(text: bytes, repeats: pa.StructArray | None) -> tuple:
         return text, len(text.split()), 0, []
     words = _WORD_AND_SPACE.findall(text)
     starts, lengths = (field.to_numpy() for field in repeats.flatten())
-    opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (starts, starts + lengths))
+    opened = np.bincount(starts, minlength=len(words) + 1)
+    closed = np.bincount(starts + lengths, minlength=len(words) + 1)
     is_removed = np.cumsum(opened - closed) > 0
     edges = np.flatnonzero(np.diff(is_removed, prepend=False)).tolist()
     spans = list(zip(edges[::2], edges[1::2], strict=True))

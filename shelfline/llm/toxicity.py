@@ -17,7 +17,8 @@ from shelfline.llm.transducers import Transducer
 from shelfline.scratch import materialize
 
 _FIELDS = """
-    score double, abuse_weight double, n_words long, clauses array<struct<text:string,weight:double>>
+    score double, abuse_weight double, n_words long,
+    clauses array<struct<text:string,weight:double>>
 """
 
 # Before any label is seen, a stray insult in a short text scores about 0.2, and an aimed one 0.8.
