@@ -18,7 +18,7 @@ from shelfline.scratch import materialize_and_release
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, with the other columns in ``row``, where no result can replace them."""
+    """``doc_id`` and ``text``, with the other columns in ``row``, out of the way of results."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
@@ -40,11 +40,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     cut = remove_repeats(_packed(docs), jobs.REPEAT_SHAPE)
     is_untouched = F.col("n_removed") == 0
-    return unpack(
-        cut.where(is_untouched | (F.col("n_removed") < F.col("n_words"))),
-        text=F.col("text"),
-        n_chars=F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text")),
-    )
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+    return unpack(cut.where(is_untouched | (F.col("n_removed") < F.col("n_words"))), **changed)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +56,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text has no tokens. The results replace any columns of the same names.
     """
-    results = ("text", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
-    return unpack(jobs.with_verified_tokens(_packed(docs)), **{name: F.col(name) for name in results})
+    names = ("text", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
+    return unpack(jobs.with_verified_tokens(_packed(docs)), **{name: F.col(name) for name in names})
 
 
 STAGES = [
