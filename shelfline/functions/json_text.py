@@ -123,8 +123,8 @@ def parse_object(
 
     An absent field, or a field or element of the wrong shape, is null and leaves its neighbours
     alone. Of two equal keys the last counts. Bare floating-point numbers keep their value but not
-    their spelling; ``respelled`` tells from a parsed object whether that matters. Only such objects,
-    and those with a misshapen part, are read a second time.
+    their spelling; ``respelled`` tells from a parsed object whether that matters. Only such
+    objects, and those with a misshapen part, are read a second time.
     """
 
     def settle(parsed: Column) -> Column:

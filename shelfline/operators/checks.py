@@ -95,7 +95,7 @@ def regex(column: str, pattern: str) -> Check:
 class Suite:
     """Checks that are evaluated together, separately for each group of the columns ``by``.
 
-    Evaluation has two steps: :meth:`tally` condenses rows to counts, and :meth:`report` judges them.
+    :meth:`tally` condenses rows to counts, and :meth:`report` then judges those.
     """
 
     def __init__(self, checks: Sequence[Check], by: Sequence[str] = ()):

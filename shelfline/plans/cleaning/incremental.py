@@ -23,7 +23,7 @@ from shelfline.sources.tables import read_table
 
 @dataclass(frozen=True)
 class IncrementalCleanZone:
-    """A clean zone that always equals cleaning all its records at once, in whatever order they came.
+    """A clean zone that always equals cleaning all its records at once, however they arrived.
 
     A day may have been cleaned by the daily job, by a backfill or by earlier merges. A merge is
     safe to repeat, and loses no row if it is stopped.

@@ -64,8 +64,8 @@ class HistoryTable:
         if merged:
             folder = f"{self._archive}/merge-{self.recent.version(spark)}"
             recent.where("valid_to IS NOT NULL").write.mode("overwrite").parquet(folder)
-        continued = continue_versions(recent.where("valid_to IS NULL"), products.where(on_days(new)))
-        self.recent.publish(continued, note=" ".join([*merged, *new]))
+        latest = continue_versions(recent.where("valid_to IS NULL"), products.where(on_days(new)))
+        self.recent.publish(latest, note=" ".join([*merged, *new]))
 
 
 def continue_versions(open_versions: DataFrame, products: DataFrame) -> DataFrame:

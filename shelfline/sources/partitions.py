@@ -71,8 +71,8 @@ def require_days(spark: SparkSession, root: str, days: Iterable[str]) -> None:
 def compact_files(rows: DataFrame, n_files: int | None = None) -> DataFrame:
     """Arrange rows so that a write gives few files per day.
 
-    By default Spark sizes the files: a large day is split, and a small one becomes one file unless it
-    hashes to the same task as a large one. With ``n_files`` every day gets at most that many.
+    By default Spark sizes the files: a large day is split, and a small one becomes one file unless
+    it hashes to the same task as a large one. With ``n_files`` every day gets at most that many.
     """
     if n_files is None:
         return rows.hint("rebalance", "dt")

@@ -176,7 +176,7 @@ def _with_inferred_schema(spark: SparkSession, root: str, days: Collection[str])
     if lines.isEmpty():
         return lines.select("dt")
     seen = reader.json([day_folder(root, day) for day in days]).drop(_UNREADABLE, "dt").schema
-    return lines.select(F.from_json("line_text", seen).alias("record"), "dt").select("record.*", "dt")
+    return lines.withColumn("record", F.from_json("line_text", seen)).select("record.*", "dt")
 
 
 def scan_raw_jsonl(

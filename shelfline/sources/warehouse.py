@@ -85,7 +85,7 @@ class CatalogWarehouse:
         return written
 
     def rewrite_days(self, rows: DataFrame, days: Iterable[str]) -> None:
-        """Replace ``days`` by rows read from them. After a stop, :meth:`ensure_table` finishes it."""
+        """Replace ``days`` by rows read from them. :meth:`ensure_table` recovers from a stop."""
         self._require_daily_partitions(rows.sparkSession)
         self._rewriter(rows.sparkSession).rewrite(rows, days)
 

@@ -1,4 +1,4 @@
-"""Records and field counts agree with Python's JSON reader. The odd JSON is made up for the tests."""
+"""Records and field counts agree with Python's reader. The odd JSON is made up for the tests."""
 
 import json
 import random
@@ -15,7 +15,8 @@ from shelfline.plans.ingest.raw_files import compact_days, lay_out_lines
 from shelfline.sources.raw_zone import parse_lines, scan_raw_jsonl, scan_raw_lines
 from tests.builders import DAY_1, DAY_2, line, lines, page, pages, values
 
-_SCALARS = ["null", "7", "1.50", "1e400", '"1e400"', '""', r'"{\"id\": 1}"', r'"[\"a\"]"', r'"a\": "']
+_SCALARS = ["null", "7", "1.50", "1e400", '"1e400"', '""']
+_SCALARS += [r'"{\"id\": 1}"', r'"[\"a\"]"', r'"a\": "']
 _KINDS = {str: "string", dict: "object", list: "array", bool: "boolean", type(None): "null"}
 
 
@@ -82,7 +83,7 @@ class Forger(random.Random):
         return self.listed(member, "{}")
 
     def damaged(self, text: str) -> str:
-        return self.choice([text] * 6 + [f" {text} ", f"﻿{text}", text[:-1], text + text])
+        return self.choice([text] * 6 + [f" {text} ", f"\ufeff{text}", text[:-1], text + text])
 
 
 @pytest.mark.parametrize("seed", range(2))
@@ -126,9 +127,9 @@ def test_a_huge_decimal_means_the_same_bare_or_quoted(spark):
 
 
 def test_a_line_keeps_a_leading_byte_order_mark_wherever_it_is_stored(spark, stores):
-    texts = sorted([*(f'﻿{{"id": {n}}}' for n in range(8)), "﻿", "﻿﻿", "{}"])
+    texts = sorted([*(f'\ufeff{{"id": {n}}}' for n in range(8)), "\ufeff", "\ufeff\ufeff", "{}"])
     exported = [line(text, file_path=f"file-{n % 4}") for n, text in enumerate(texts)]
-    lay_out_lines(lines(spark, *exported, line("﻿{}", dt=DAY_2)), stores.raw)
+    lay_out_lines(lines(spark, *exported, line("\ufeff{}", dt=DAY_2)), stores.raw)
     for max_lines in (3, 100):
         compact_days(spark, stores.raw, max_lines=max_lines)
         assert values(scan_raw_lines(spark, stores.raw, [DAY_1]), "line_text") == texts

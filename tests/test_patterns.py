@@ -20,8 +20,9 @@ def test_a_repeated_group_neither_stalls_nor_overflows_at_any_length(spark):
 
 
 def test_both_engines_read_a_pattern_alike(spark):
-    texts = [None, "", "a", "ab", "b\n", "b\n\n", "b\r", "\x0b", "é", "É🌿", "$", ")", "]", "7", "a-z"]
-    atoms = [".", "a|b", r"\s", r"\S", r"\w", r"[^\s]", r"\p{Alpha}", r"\p{Lu}", r"é", r"\$"]
+    texts = [None, "", "a", "ab", "b\n", "b\n\n", "b\r", "\x0b"]
+    texts += ["é", "É🌿", "$", ")", "]", "7", "a-z"]
+    atoms = [".", "a|b", r"\s", r"\S", r"\w", r"[^\s]", r"\p{Alpha}", r"\p{Lu}", r"\u00e9", r"\$"]
     atoms += ["[$)]", "[]a]", "[^]a]", "[a[0-9]]", "[a&&b]", r"[A-Za-z0-9_\- ]", r"\Q$\E", "[^a]"]
     patterns = [f"^({atom})+$" for atom in atoms]
     found = verdicts(spark, texts, *(matches(F.col("text"), pattern) for pattern in patterns))
