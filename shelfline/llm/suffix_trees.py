@@ -1,9 +1,4 @@
-"""Maximal repeats from a suffix tree over words that is built in memory-sized parts.
-
-The partitioning follows Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree
-Construction for Very Long Strings" (2011). A prefix with too many suffixes is lengthened until its
-subtree fits into memory, and small subtrees are packed into groups that one task builds together.
-"""
+"""Maximal repeats from a suffix tree over words, which is built as many memory-sized subtrees."""
 
 import math
 from dataclasses import dataclass
@@ -12,22 +7,27 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.frames import shuffle_width
 from shelfline.llm.batches import GROUPS_PER_TASK
 from shelfline.llm.documents import KEY
+from shelfline.llm.prefix_groups import with_suffix_groups
 from shelfline.llm.shared_stretches import shared_stretches
 from shelfline.llm.words import Words
-from shelfline.operators.hot_keys import Lookup, with_group_totals
-from shelfline.scratch import materialize_and_release
+from shelfline.operators.hot_keys import with_group_totals
+from shelfline.scratch import materialize, materialize_and_release
 
+_LEAF = (*KEY, "start", "word_before", "path")
 _REPEAT = "doc_id long, text_hash long, start int, n_words int, first_doc_id long"
 
 # Groups are built in as many passes as keep the shuffled paths within this multiple of the corpus.
 _SHUFFLE_PER_PASS = 1.5
 
+# A subtree is also split if it exceeds a task's fair share, unless it is as small as this.
+_SMALL_SUBTREE = 2048
+
 
 @dataclass(frozen=True)
 class TreeShape:
@@ -62,7 +62,7 @@ class Subtrees:
         self.branch_depths = np.concatenate([[0], parts.argmax(axis=1)])
 
     def over_nodes(self, depth: int, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        """For each leaf, ``values`` combined over all leaves that share its first ``depth`` words."""
+        """For each leaf, ``values`` combined over all leaves under its ancestor at ``depth``."""
         opens_node = self.branch_depths < depth
         return combine.reduceat(values, np.flatnonzero(opens_node))[np.cumsum(opens_node) - 1]
 
@@ -92,50 +92,39 @@ def _repeats_in_group(suffixes: pa.Table, shape: TreeShape) -> pa.Table:
 
 
 def _suffixes(stretches: DataFrame, shape: TreeShape) -> DataFrame:
-    """Every suffix that is long enough, with its ``path`` and the word before it in its stretch."""
-    place = F.col("place")
+    """Every suffix with its ``group``, its ``path``, and the word before it.
+
+    That word is left out after a suffix whose subtree is in pieces, because a piece may not show
+    the full length of that suffix's repeat, which then cannot be relied on to cover this one.
+    """
+    place, group = F.col("place"), F.col("group")
     return (
         stretches.withColumn("words", F.split("text", " "))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - shape.min_words)))
+        .select("*", F.posexplode("groups").alias("place", "group"))
         .select(
+            F.when(group < 0, -group - 1).otherwise(group).alias("group"),
+            (group < 0).alias("is_in_piece"),
             *KEY,
             (F.col("start") + place).alias("start"),
-            F.get("words", place - 1).alias("word_before"),
-            F.slice("words", place + 1, shape.depth).alias("path"),
+            F.when(F.get("groups", place - 1) >= 0, F.get("words", place - 1)).alias("word_before"),
+            F.concat_ws(" ", F.slice("words", place + 1, shape.depth)).alias("path"),
         )
     )
 
 
-def _prefix(n_words: int) -> Column:
-    return F.concat_ws(" ", F.slice("path", 1, n_words))
-
-
-def _partition(suffixes: DataFrame, shape: TreeShape) -> tuple[DataFrame, DataFrame | None]:
-    """Give each suffix a ``prefix`` that few enough others share, doubling its length as needed.
-
-    A prefix that is still crowded at ``min_words`` is itself a deep node. Counting has already found
-    its earliest document, so its repeats, which are the second result, need no subtree.
-    """
-    length, is_open = 1, F.col("first_doc_id").isNotNull()
-    suffixes = suffixes.withColumns({"prefix": _prefix(length), "first_doc_id": F.col("doc_id")})
-    while True:
-        counts = suffixes.where(is_open).groupBy("prefix")
-        counts = counts.agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc_id"))
-        crowded = Lookup.store(counts.where(F.col("n") > shape.max_suffixes).drop("n"), ["prefix"])
-        if not crowded.n_bytes:
-            return suffixes, None
-        suffixes = crowded.attach_to(suffixes.drop("first_doc_id"), "left")
-        if length == shape.min_words:
-            repeats = suffixes.where(F.col("first_doc_id") < F.col("doc_id"))
-            repeats = repeats.select(*KEY, "start", F.lit(length).alias("n_words"), "first_doc_id")
-            return suffixes.where(~is_open), repeats
-        length = min(2 * length, shape.min_words)
-        longer = F.when(is_open, _prefix(length)).otherwise(F.col("prefix"))
-        suffixes = suffixes.withColumn("prefix", longer)
+def _earliest_leaves(stretches: DataFrame, shape: TreeShape) -> DataFrame:
+    """For each piece of a subtree, the whole subtree's earliest leaf, which the others repeat."""
+    in_pieces = _suffixes(stretches.where(F.array_min("groups") < 0), shape).where("is_in_piece")
+    return (
+        in_pieces.groupBy(F.substring_index("path", " ", shape.min_words).alias("prefix"), "group")
+        .agg(F.min(F.struct(*_LEAF)).alias("leaf"))
+        .withColumn("leaf", F.min("leaf").over(Window.partitionBy("prefix")))
+        .select("group", "leaf.*")
+    )
 
 
 def _without_copies(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stretches that the tree needs, and as repeats the later copies, which would add no node."""
+    """The stretches that the tree needs, and as repeats their later copies, which add no node."""
     digested = stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
     doc_id = F.col("doc_id")
     is_original = doc_id == F.col("first_doc_id")
@@ -163,25 +152,23 @@ def maximal_repeats(texts: DataFrame, shape: TreeShape) -> DataFrame:
     (corpus_bytes,) = texts.agg(n_bytes).first()
     stretches, copies = _without_copies(shared_stretches(texts, shape.min_words, corpus_bytes))
 
-    suffix_count = F.sum(F.col("n_words") - shape.min_words + 1)
+    suffix_count = F.coalesce(F.sum(F.col("n_words") - shape.min_words + 1), F.lit(1))
     stretch_bytes, n_suffixes = stretches.agg(n_bytes, suffix_count).first()
+    n_groups, n_tasks = math.ceil(n_suffixes / shape.max_suffixes), shuffle_width(texts)
     n_passes = math.ceil(stretch_bytes * shape.depth / (_SHUFFLE_PER_PASS * corpus_bytes))
-    n_groups = math.ceil((n_suffixes or 1) / shape.max_suffixes)
-    n_passes = min(n_passes, math.ceil(n_groups / shuffle_width(texts)))
-    n_groups = max(n_groups, n_passes * GROUPS_PER_TASK * shuffle_width(texts))
+    n_passes = min(n_passes, math.ceil(n_groups / n_tasks))
+    n_groups = max(n_groups, n_passes * n_tasks * GROUPS_PER_TASK)
+    limit = min(shape.max_suffixes, max(n_suffixes // (n_passes * n_tasks), _SMALL_SUBTREE))
+    grouped = materialize(
+        with_suffix_groups(stretches, shape.min_words, n_suffixes, n_groups, limit)
+    )
 
     def repeats_in_group(group: pa.Table) -> pa.Table:
         return _repeats_in_group(group, shape)
 
-    suffixes, crowded_repeats = _partition(_suffixes(stretches, shape), shape)
-    grouped = suffixes.withColumn("group", F.pmod(F.xxhash64("prefix"), F.lit(n_groups)))
-    parts = [copies] if crowded_repeats is None else [copies, crowded_repeats]
+    earliest = materialize(_earliest_leaves(grouped, shape))
+    leaves, parts = _suffixes(grouped, shape).select(earliest.columns).union(earliest), [copies]
     for turn in range(n_passes):
-        repeats = (
-            grouped.where(F.col("group") % n_passes == turn)
-            .select("group", *KEY, "start", "word_before", F.concat_ws(" ", "path").alias("path"))
-            .groupBy("group")
-            .applyInArrow(repeats_in_group, _REPEAT)
-        )
-        parts.append(materialize_and_release(repeats))
+        groups = leaves.where(F.col("group") % n_passes == turn).groupBy("group")
+        parts.append(materialize_and_release(groups.applyInArrow(repeats_in_group, _REPEAT)))
     return reduce(DataFrame.unionByName, parts)
