@@ -57,7 +57,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("node"), F.least(left, right).alias("other")
     )
     links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = _link_larger_neighbours(links).distinct()
-        links = materialize(_link_smaller_neighbours(links).distinct())
+    is_done = links.isEmpty()
+    while not is_done:
+        # This step comes first because it thins out dense groups, which the other reads twice over.
+        links = _link_smaller_neighbours(links).distinct()
+        links = materialize(_link_larger_neighbours(links).distinct())
+        is_done = _are_stars(links)
     return links.withColumnRenamed("other", "component")
