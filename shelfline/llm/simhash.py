@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.frames import shuffle_width
 from shelfline.llm.batches import SLICE_ROWS, record, with_text_results
 from shelfline.llm.documents import KEY, join_findings, keyed_texts, unpack
 from shelfline.llm.golay import fuzzy_keys, max_keys
@@ -70,14 +71,16 @@ def fingerprint_links(prints: DataFrame, max_distance: int, block_rows: int = 32
     def links(tile: pa.Table) -> pa.Table:
         return _verified_links(tile, max_distance)
 
-    keyed = distinct.mapInArrow(with_keys, "fingerprint long, key long")
+    # Keys far outnumber fingerprints, so the stored table's own splits would be too few.
+    spread = distinct.repartition(shuffle_width(distinct), "fingerprint")
+    keyed = spread.mapInArrow(with_keys, "fingerprint long, key long")
     binned = keyed.withColumn("bin", F.pmod(F.xxhash64("key"), F.lit(n_bins)))
     tiles = in_tiles(binned, ["bin"], "fingerprint", block_rows)
     return tiles.applyInArrow(links, "fingerprint long, other long")
 
 
-def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's key and ``fingerprint``, and the key of its group's ``first`` document."""
+def _rooted(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each document's key and ``fingerprint``, and the ``root`` that its whole group shares."""
 
     def fingerprints(batch: pa.Array) -> pa.RecordBatch:
         values = [fingerprint(text, shingle_words) for text in batch.to_pylist()]
@@ -88,11 +91,8 @@ def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFra
     )
     links = fingerprint_links(prints, max_distance)
     components = connected_components(links, "fingerprint", "other").toDF("fingerprint", "root")
-    spread_by = F.struct(*KEY)
-    rooted = salted_join(prints, components, ["fingerprint"], "left", spread_by)
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    seniority = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *KEY)
-    return with_group_totals(rooted, ["root"], spread_by, first=(F.min, seniority))
+    rooted = salted_join(prints, components, ["fingerprint"], "left", F.struct(*KEY))
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def simhash_groups(
@@ -109,8 +109,10 @@ def simhash_groups(
     and blank texts have the fingerprint 0 and link like any other. Repeated rows are each returned.
     Equal fingerprints are compared only once, so a large group of copies costs no more than one.
     """
-    grouped = _grouped(keyed_texts(docs, id_column, text_column), shingle_words, max_distance)
-    return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    rooted = _rooted(keyed_texts(docs, id_column, text_column), shingle_words, max_distance)
+    least_id = (F.min, F.col("doc_id"))
+    labelled = with_group_totals(rooted, ["root"], F.struct(*KEY), component_id=least_id)
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
@@ -124,8 +126,9 @@ def drop_near_copies(
 
     It is the one with the smallest id, null coming last. Ties are settled by the rows' content.
     """
-    grouped = _grouped(keyed_texts(docs, id_column, text_column), shingle_words, max_distance)
-    firsts = grouped.select("first.doc_id", "first.text_hash").distinct()
-    kept = join_findings(docs, materialize(firsts), "left_semi", id_column, text_column)
+    rooted = _rooted(keyed_texts(docs, id_column, text_column), shingle_words, max_distance)
+    seniority = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *KEY)
+    firsts = rooted.groupBy("root").agg(F.min(seniority).alias("first")).select("first.*")
+    kept = join_findings(docs, firsts, "left_semi", id_column, text_column)
     repeats = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
     return unpack(kept.withColumn("copy", F.row_number().over(repeats)).where(F.col("copy") == 1))
