@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.frames import shuffle_width
-from shelfline.llm.batches import GROUPS_PER_TASK, lists_of, opens_run, record, text_slices
+from shelfline.llm.batches import GROUPS_PER_TASK, opens_run, record, text_slices
 from shelfline.llm.words import Words, hash_strings, window_hashes, window_starts
 from shelfline.scratch import materialize_and_release
 
@@ -99,9 +99,7 @@ def _shared_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         windows = np.concatenate([seen, arrived])
         found, is_needed = _sift(windows, windows["fingerprint"].copy())
         seen = windows.compress(is_needed)
-        ids, counts = np.unique(found["doc_id"], return_counts=True)
-        starts = found["start"][np.argsort(found["doc_id"])]
-        yield record(doc_id=ids, starts=lists_of(starts, counts))
+        yield record(doc_id=found["doc_id"].copy(), start=found["start"].copy())
 
 
 def _stretches(batch: pa.RecordBatch, min_words: int) -> Iterator[dict]:
@@ -134,9 +132,9 @@ def shared_stretches(texts: DataFrame, min_words: int, corpus_bytes: int) -> Dat
         texts.select("doc_id", "text")
         .mapInArrow(packets, "bucket long, windows binary")
         .groupBy("bucket")
-        .applyInArrow(_shared_starts, "doc_id long, starts array<int>")
+        .applyInArrow(_shared_starts, "doc_id long, start int")
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.collect_list("start").alias("starts"))
     )
     schema = "doc_id long, text_hash long, start int, text string"
     return materialize_and_release(texts.join(shared, "doc_id").mapInArrow(stretches, schema))
