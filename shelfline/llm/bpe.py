@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with the tokenizers library, over Arrow batches."""
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfline.llm.batches import lists_of, offsets_of, record, slices, with_text_results
 
-_BYTES_PER_CALL = 2**15
+_BYTES_PER_CALL, _CHUNKS_PER_CALL = 2**15, 256
 _TOKENS_AT_ONCE = 2**19
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -66,66 +66,110 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, text_starts)
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of id, start and end within its chunk for all tokens, and each chunk's token count."""
-    tokens, counts = [np.empty((0, 3), np.int32)], [np.empty(0, np.int64)]
-    for part in slices(pc.binary_length(chunks), _BYTES_PER_CALL):
-        words = chunks[part].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2)
-        tokens.append(np.column_stack([np.array(encoding.ids, np.int32), offsets]))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(words)))
-    return np.concatenate(tokens), np.concatenate(counts)
-
-
-def encode_batch(tokenizer: Tokenizer, texts: pa.Array) -> pa.RecordBatch:
-    """The tokens of each text. The library sees every distinct chunk of the batch only once."""
-    chunks, first_chunks = _chunks(texts)
-    distinct = chunks.dictionary_encode()
-    known_tokens, known_counts = _encode_chunks(tokenizer, distinct.dictionary)
-
-    codes = distinct.indices.to_numpy()
-    counts = known_counts[codes]
-    first_tokens = offsets_of(counts)
-    sources = np.repeat(offsets_of(known_counts)[codes] - first_tokens[:-1], counts)
-    ids, starts, ends = known_tokens.take(sources + np.arange(len(sources)), axis=0).T
-
-    first_characters = offsets_of(pc.utf8_length(chunks).to_numpy())
-    text_origins = np.repeat(first_characters[first_chunks[:-1]], np.diff(first_chunks))
-    shifts = np.repeat((first_characters[:-1] - text_origins).astype(np.int32), counts)
-    lengths = np.diff(first_tokens[first_chunks])
-    return record(
-        token_ids=lists_of(ids.copy(), lengths),
-        token_starts=lists_of(starts + shifts, lengths),
-        token_ends=lists_of(ends + shifts, lengths),
-    )
-
-
-def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
+class BatchEncoder:
+    """Encodes batches of texts, asking the library only about chunks that it has not seen yet.
+
+    Once it remembers more than ``max_tokens`` it starts afresh, which changes no result.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, max_tokens: int = 2**21):
+        self._tokenizer = tokenizer
+        self._max_tokens = max_tokens
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._counts = np.empty(0, np.int64)  # the number of tokens of each known chunk
+        self._tokens = np.empty((0, 3), np.int32)  # id, and start and end within the chunk
+
+    def _learn(self, chunks: pa.Array) -> None:
+        tokens, counts = [self._tokens], [self._counts]
+        for part in slices(pc.binary_length(chunks), _BYTES_PER_CALL, _CHUNKS_PER_CALL):
+            words = chunks[part].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2)
+            tokens.append(np.column_stack([np.array(encoding.ids, np.int32), offsets]))
+            counts.append(np.bincount(encoding.word_ids, minlength=len(words)))
+        self._known = pa.concat_arrays([self._known, chunks])
+        self._tokens, self._counts = np.concatenate(tokens), np.concatenate(counts)
+
+    def _places(self, chunks: pa.Array) -> np.ndarray:
+        """Each chunk's place among the known ones, which the new ones join."""
+        if len(self._tokens) > self._max_tokens:
+            self._forget()
+        distinct = chunks.dictionary_encode()
+        places = np.array(pc.index_in(distinct.dictionary, self._known).fill_null(-1))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.dictionary.take(new))
+        return places[distinct.indices.to_numpy()]
+
+    def encode(self, texts: pa.Array) -> pa.RecordBatch:
+        """The ``token_ids``, ``token_starts`` and ``token_ends`` of each text."""
+        chunks, first_chunks = _chunks(texts)
+        places = self._places(chunks)
+        counts = self._counts[places]
+        first_tokens = offsets_of(counts)
+        sources = np.repeat(offsets_of(self._counts)[places] - first_tokens[:-1], counts)
+        ids, starts, ends = self._tokens.take(sources + np.arange(len(sources)), axis=0).T
+
+        first_characters = offsets_of(pc.utf8_length(chunks).to_numpy())
+        text_origins = np.repeat(first_characters[first_chunks[:-1]], np.diff(first_chunks))
+        shifts = np.repeat((first_characters[:-1] - text_origins).astype(np.int32), counts)
+        lengths = np.diff(first_tokens[first_chunks])
+        return record(
+            token_ids=lists_of(ids.copy(), lengths),
+            token_starts=lists_of(starts + shifts, lengths),
+            token_ends=lists_of(ends + shifts, lengths),
+        )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of each id, by the reverse of :func:`byte_characters`, and a null at the end."""
+    table = {character: byte for byte, character in byte_characters().items()}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    by_id = {n: token.translate(table).encode("latin-1") for token, n in vocabulary.items()}
+    return pa.array([by_id.get(n) for n in range(max(by_id) + 2)], pa.binary())
+
+
+def _decode_batch(token_bytes: pa.Array, id_lists: pa.ListArray) -> pa.Array:
+    unknown = len(token_bytes) - 1
+    ids = id_lists.flatten().fill_null(unknown).to_numpy()
+    pieces = token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    joined = pc.binary_join(lists_of(pieces, id_lists.value_lengths().fill_null(0).to_numpy()), b"")
+    return pc.if_else(id_lists.is_valid(), joined, None)
+
+
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", *, round_trip: bool = False
+) -> DataFrame:
     """Add each whole text's ``token_ids``, with their ``token_starts`` and ``token_ends``.
 
     Offsets count characters from 0, the end excluded. Tokens that share the bytes of a character
-    all cover it. Null and empty texts have no tokens, and no string is special. The results replace
-    any columns of the same names. Nothing is shuffled, and only the tokenizer is broadcast. It must
-    split by GPT-2's pattern, as those of :func:`read_rank_file` do.
+    all cover it. ``round_trip`` also adds the ``decoded_bytes`` of the ids, in the same pass.
+
+    Null and empty texts have no tokens, and no string is special. The results replace any columns
+    of the same names. Nothing is shuffled, and only the tokenizer is broadcast. It must split by
+    GPT-2's pattern, as those of :func:`read_rank_file` do.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
 
-    def prepare():
-        own = Tokenizer.from_str(definition.value)
-        own.encode_special_tokens = True
-        return lambda texts: encode_batch(own, texts)
+    def prepare() -> Callable[[pa.Array], pa.RecordBatch]:
+        own_tokenizer, token_bytes = shared.value
+        own_tokenizer.encode_special_tokens = True
+        encoder = BatchEncoder(own_tokenizer)
 
-    fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return with_text_results(docs, text_column, fields, prepare)
+        def encode_and_decode(texts: pa.Array) -> pa.RecordBatch:
+            tokens = encoder.encode(texts)
+            decoded = _decode_batch(token_bytes, tokens["token_ids"])
+            return tokens.append_column("decoded_bytes", decoded)
 
+        return encode_and_decode if round_trip else encoder.encode
 
-def token_bytes(tokenizer: Tokenizer) -> list[bytes | None]:
-    """The bytes of each id, by the reverse of :func:`byte_characters`."""
-    table = {character: byte for byte, character in byte_characters().items()}
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    by_id = {n: token.translate(table).encode("latin-1") for token, n in vocabulary.items()}
-    return [by_id.get(n) for n in range(max(by_id) + 1)]
+    fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
+    if round_trip:
+        fields += ", decoded_bytes binary"
+    return with_text_results(docs, text_column, fields, prepare)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
@@ -136,19 +180,13 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids")
     in the bytes. A null list, or one with a null or unknown id, gives null. The results replace any
     columns of the same names.
     """
-    spellings = rows.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))
+    token_bytes = rows.sparkSession.sparkContext.broadcast(_token_bytes(tokenizer))
 
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, unknown = pa.array([*spellings.value, None], pa.binary()), len(spellings.value)
-        for batch in batches:
-            for part in slices(batch.value_lengths(), _TOKENS_AT_ONCE):
-                lists = batch[part]
-                ids = lists.flatten().fill_null(unknown).to_numpy()
-                pieces = table.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                lengths = lists.value_lengths().fill_null(0).to_numpy()
-                joined = pc.binary_join(lists_of(pieces, lengths), b"")
-                yield pc.if_else(lists.is_valid(), joined, None)
+        for id_lists in batches:
+            for part in slices(id_lists.value_lengths(), _TOKENS_AT_ONCE):
+                yield _decode_batch(token_bytes.value, id_lists[part])
 
     decoded = bytes_of(ids_column)
     text = F.make_valid_utf8(decoded.cast("string"))

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import bpe
-from shelfline.llm.batches import whole_text
 from shelfline.llm.decontamination import flag_contaminated
-from shelfline.llm.documents import in_fold
+from shelfline.llm.documents import in_fold, whole_text
 from shelfline.llm.embedding_dedup import embedding_groups
 from shelfline.llm.language import fit_language_model, identify_language
 from shelfline.llm.quality import QualityModel, fit_quality_model, score_quality
@@ -123,7 +122,7 @@ def with_verified_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> D
     """Encode the texts, and add ``n_tokens`` and digests of the ids and of what they decode to."""
     tokenizer = bpe.read_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir))
     listed_ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).withColumns(
+    return bpe.encode(docs, tokenizer, round_trip=True).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "ids_sha256": F.sha2(listed_ids, 256),
