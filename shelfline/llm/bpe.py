@@ -148,9 +148,12 @@ def encode(
     Offsets count characters from 0, the end excluded. Tokens that share the bytes of a character
     all cover it. ``round_trip`` also adds the ``decoded_bytes`` of the ids, in the same pass.
 
-    Null and empty texts have no tokens, and no string is special. The results replace any columns
-    of the same names. Nothing is shuffled, and only the tokenizer is broadcast. It must split by
-    GPT-2's pattern, as those of :func:`read_rank_file` do.
+    Null and empty texts have no tokens, and no string is special. Long texts and repeated rows are
+    each encoded in full, and an empty table gives no rows. The results replace any columns of the
+    same names.
+
+    Nothing is shuffled, and only the tokenizer is broadcast. It must split by GPT-2's pattern, as
+    those of :func:`read_rank_file` do.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
 

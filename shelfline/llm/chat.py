@@ -124,7 +124,8 @@ def format_conversations(
     parts that different tasks render, and that give the whole text when put together.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. Repeated rows all stay. A
-    null role or text is empty, and the rows without a ``conv_id`` form one conversation.
+    null role or text is empty, and the rows without a ``conv_id`` form one conversation. No text
+    is shortened, and an empty table gives no rows.
     """
     role, text = whole_text("role"), whole_text("text")
     entry = F.struct(

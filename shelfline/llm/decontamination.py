@@ -117,7 +117,8 @@ def flag_contaminated(
     and the punctuation around words. The results replace any columns of the same names.
 
     Null and empty texts match nothing, on either side. Rows with repeated or null ids are each
-    judged by their own text. An item without an id is searched for, but not listed.
+    judged by their own text. An item without an id is searched for, but not listed. No documents
+    give no rows, and no items leave every document clean.
     """
     leaks = find_leaks(keyed_texts(docs, id_column, text_column), items, rule)
     return unpack(

@@ -134,7 +134,8 @@ def embedding_groups(
 
     A row links with nothing if its scope is null, or its vector is null, zero, or has a component
     that is null or not finite. Repeated rows link with each other, and equal vectors are compared
-    only once. A null id is kept only if its group has no other. Other columns are ignored.
+    only once. A null id is kept only if its group has no other. Other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = vectors.select(
         F.col(id_column).alias("vec_id"),

@@ -152,7 +152,8 @@ def identify_language(
 
     Ties go to the first language, and a negative cosine counts as 0. A text that is null or has no
     letter, and any text if the model knows no language, is ``und`` with the score 0. The results
-    replace any columns of the same names. Every row is judged on its own, without a shuffle.
+    replace any columns of the same names. Every row, repeated or not, is judged on its own and to
+    its end, without a shuffle. An empty table gives no rows.
     """
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
     prototypes = docs.sparkSession.sparkContext.broadcast(model.prototypes)

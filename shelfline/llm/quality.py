@@ -106,8 +106,8 @@ def score_quality(
 ) -> DataFrame:
     """Add the probability that each whole text is good, in place of any column of that name.
 
-    Every row is scored on its own, without a shuffle. Null and empty texts get the score of the
-    bias alone.
+    Every row, repeated or not, is scored on its own and to its end, without a shuffle. Null and
+    empty texts get the score of the bias alone. An empty table gives no rows.
     """
     ngrams, weights = model.ngrams, docs.sparkSession.sparkContext.broadcast(model.weights)
 

@@ -106,7 +106,9 @@ def simhash_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and no link is missed.
     ``component_id`` is the smallest id that links reach, or null if all those ids are null. Null
-    and blank texts have the fingerprint 0 and link like any other. Repeated rows are each returned.
+    and blank texts have the fingerprint 0 and link like any other. Long texts are read in full.
+    Repeated rows are each returned, and an empty table gives none.
+
     Equal fingerprints are compared only once, so a large group of copies costs no more than one.
     """
     rooted = _rooted(keyed_texts(docs, id_column, text_column), shingle_words, max_distance)

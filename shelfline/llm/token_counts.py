@@ -119,7 +119,8 @@ def count_tokens(
 
     A pre-token begins at the start of the text and at every space, which is spelled ``WORD_START``.
     A character that no piece covers takes one token for each of its bytes. Null and empty texts
-    have 0 tokens. The results replace any columns of the same names.
+    have 0 tokens. Long texts and repeated rows are each counted in full, and an empty table gives
+    no rows. The results replace any columns of the same names.
 
     Each task keeps one trie of about ``max_trie_nodes`` at most, so nothing is shuffled. The
     vocabulary, whose size does not depend on the corpus, is broadcast.

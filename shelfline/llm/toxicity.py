@@ -72,8 +72,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """Add each whole text's ``score`` from 0 to 1, and the evidence for it.
 
     ``clauses`` lists the matched clauses with their weights, ``abuse_weight`` is their sum, and
-    ``n_words`` the length of the text. These replace any columns of the same names. Every row is
-    scored on its own, without a shuffle. Null and empty texts match nothing and get a low score.
+    ``n_words`` the length of the text. These replace any columns of the same names.
+
+    Every row, repeated or not, is scored on its own and to its end, without a shuffle. Null and
+    empty texts match nothing and get a low score. An empty table gives no rows.
     """
     grammar = abuse_grammar()
 
