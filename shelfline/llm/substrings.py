@@ -66,11 +66,12 @@ def remove_repeats(
         .agg(F.collect_list(F.struct("start", "n_words")).alias("repeats"))
     )
     original = f"row.`{text_column}`"
-    joined = join_findings(docs, repeats, "left", id_column, text_column)
-    cut = F.arrow_udf(_cut_batches, from_arrow_type(_CUT))(whole_text(original), "repeats")
+    cutting = F.arrow_udf(_cut_batches, from_arrow_type(_CUT))(whole_text(original), "repeats")
+    joined, cut = join_findings(docs, repeats, "left", id_column, text_column), F.col("cut")
     shortened = F.when(cut["n_removed"] > 0, cut["text"]).otherwise(F.col(original))
+    # Exploding keeps the optimizer from cutting a second time for a filter on the results.
     return unpack(
-        joined,
+        joined.withColumn("cut", F.explode(F.array(cutting))),
         **{text_column.lower(): shortened},
         n_words=cut["n_words"],
         n_removed=cut["n_removed"],

@@ -85,6 +85,11 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_a_filter_on_the_results_does_not_cut_the_texts_again(spark, capsys):
+    remove_repeats(numbered(spark, ["some words"])).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_given_documents_are_cut_as_sql_states(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     with duckdb.connect() as connection:
