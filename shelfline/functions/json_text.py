@@ -5,7 +5,8 @@ together for one good record. Here the text is parsed as the first element of an
 element is an end mark: the mark is only found there if the text is exactly one value.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,14 +22,18 @@ _STRICT = {
 _END_KEY = "__end_of_json_text__"
 _END_MARK = f'{{"{_END_KEY}":"."}}'
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_STRING_BODY}"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Group 1 steps over all but strings, and over keys, up to the next string that is a value.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+)'
+_NEXT_STRING_VALUE = _UP_TO_STRING_VALUE + _STRING
 # Group 1 steps over punctuation and whole strings; group 2 is the next bare number.
-_NEXT_BARE_NUMBER = (
-    rf'\G((?:[^"0-9-]++|{_STRING})*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
-)
+_NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+# Group 1 steps over punctuation and keys; then comes a number (2) or the rest of a string (3).
+_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|{_STRING}\s*+:)*+)(?:({_NUMBER})|"({_STRING_BODY})")'
+# A tagged string has its quote in group 2 and its rest in 3; a tagged number is group 4.
+_NEXT_TAGGED = rf'{_UP_TO_STRING_VALUE}(?:("):({_STRING_BODY}")|"({_NUMBER}):")'
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -76,6 +81,57 @@ def outline(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_STRING_VALUE, '$1""')
 
 
+def tag_scalars(text: Column) -> Column:
+    """Valid JSON whose values can be parsed as texts without losing their kind or spelling.
+
+    The number ``1.50`` becomes ``"1.50:"`` and the string ``"1.50"`` becomes ``":1.50"``, so the
+    first character of a parsed value tells its kind. Keys stay as they are.
+    """
+    return F.regexp_replace(text, _NEXT_SCALAR, '$1"$2:$3"')
+
+
+def tagged_type(value: Column) -> Column:
+    """The JSON type of a value parsed from :func:`tag_scalars`."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(":"), "string")
+        .when(value.endswith(":"), "number")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("boolean")
+    )
+
+
+def tagged_text(value: Column) -> Column:
+    """A tagged string's content, or the JSON text of any other tagged value; null for null."""
+    return (
+        F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+        .when(value.endswith(":"), F.substring_index(value, ":", 1))
+        .otherwise(F.regexp_replace(value, _NEXT_TAGGED, "$1$2$3$4"))
+    )
+
+
+def json_string(text: Column) -> Column:
+    """A text in quotes and escaped, or ``null``."""
+    listed = F.to_json(F.array(text))
+    return F.btrim(listed, F.lit("[]"))
+
+
+def tagged_json(value: Column) -> Column:
+    """The JSON that a tagged value was read from, without the white space between its parts."""
+    text = tagged_text(value)
+    return F.coalesce(F.when(value.startswith(":"), json_string(text)), text, F.lit("null"))
+
+
+def json_object(values: Mapping[str, Column]) -> Column:
+    """The object with these keys, whose values are given as JSON. A null leaves its key out."""
+    entries = (
+        F.concat(F.lit(f"{json.dumps(key, ensure_ascii=False)}:"), value)
+        for key, value in values.items()
+    )
+    return F.concat(F.lit("{"), F.concat_ws(",", *entries), F.lit("}"))
+
+
 def has_overflowed(value: Column) -> Column:
     """Whether a parsed text looks like Spark's spelling of a bare number too large for a double."""
     return value.endswith('Infinity"')
@@ -139,6 +195,20 @@ def parse_object(
     return _once(_parse_marked(text, struct_of(*schema, **{_END_KEY: TEXT})), settle)
 
 
+def members(text: Column) -> Column:
+    """Each ``key`` of a valid object, once, with its last ``value`` as text."""
+
+    def last_of_each_key(entries: Column) -> Column:
+        def is_last(entry: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+        keys = entries["key"]
+        has_repeats = F.size(F.array_distinct(keys)) < F.size(entries)
+        return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+    return _once(F.map_entries(F.from_json(text, MapType(TEXT, TEXT))), last_of_each_key)
+
+
 def member_kinds(shape: Column) -> Column:
     """Each ``key`` of an object's :func:`outline`, once, with the ``kind`` of its last value.
 
@@ -159,13 +229,4 @@ def member_kinds(shape: Column) -> Column:
         )
         return F.struct(member["key"].alias("key"), kind.alias("kind"))
 
-    def last_of_each_key(members: Column) -> Column:
-        def is_last(member: Column, place: Column) -> Column:
-            return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), member["key"])
-
-        keys = members["key"]
-        has_repeats = F.size(F.array_distinct(keys)) < F.size(members)
-        return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
-
-    members = F.map_entries(F.from_json(shape, MapType(TEXT, TEXT)))
-    return F.transform(_once(members, last_of_each_key), with_kind)
+    return F.transform(members(shape), with_kind)

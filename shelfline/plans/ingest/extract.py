@@ -1,19 +1,21 @@
 """The extract stage: land each day's API pages in the raw zone."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.dates import resolve_batch_date
+from shelfline.functions.json_text import json_object, json_string, tagged_json
 from shelfline.operators.columns import stamp_lineage
 from shelfline.operators.days import on_days
-from shelfline.plans.ingest.pages import is_good_page, unnest_pages
+from shelfline.plans.ingest.pages import is_good_page, tagged_records
 from shelfline.plans.ingest.raw_files import recover_raw_zone
 from shelfline.plans.results import flat
-from shelfline.schemas import SOURCE_NAME
+from shelfline.schemas import API_RECORD, SOURCE_NAME
 from shelfline.sources.partitions import Written
-from shelfline.sources.raw_zone import scan_raw_jsonl, write_raw_jsonl
+from shelfline.sources.raw_zone import scan_raw_as_spelled, write_json_lines
 from shelfline.sources.stores import Stores
 from shelfline.sources.tables import read_table
 
@@ -33,21 +35,36 @@ def usable_attempts(pages: DataFrame) -> dict[str, int]:
     return dict(attempts.where("is_usable").groupBy("dt").agg(F.min("attempt")).collect())
 
 
+def pages_of_attempts(pages: DataFrame, attempts: Mapping[str, int]) -> DataFrame:
+    """The pages of the attempt that is named for their day."""
+    is_chosen = F.lit(False)
+    for attempt in set(attempts.values()):
+        days = [day for day in attempts if attempts[day] == attempt]
+        is_chosen |= (F.col("attempt") == attempt) & on_days(days)
+    return pages.where(is_chosen)
+
+
+def _landed_lines(pages: DataFrame) -> DataFrame:
+    """Each record as a line of the raw zone, with its ``dt``."""
+    records = stamp_lineage(tagged_records(pages), F.col("dt"), SOURCE_NAME)
+    values = {
+        key: (tagged_json if key in API_RECORD.names else json_string)(F.col(key))
+        for key in records.drop("dt").columns
+    }
+    return records.select(json_object(values).alias("line_text"), "dt")
+
+
 def extract_days(pages: DataFrame, raw_root: str) -> Written:
     """Land every day of ``pages`` that has a usable attempt, replacing that day's files.
 
-    The result names and counts the days that were landed, with or without records. Other days stay
-    as they were.
+    Values keep their JSON type and content at every depth, and bare numbers their spelling. An
+    absent key lands as null. The result names and counts the days that were landed, with or without
+    records. Other days stay as they were.
     """
     recover_raw_zone(pages.sparkSession, raw_root)
     attempts = usable_attempts(pages)
-    is_chosen = F.lit(False)
-    for attempt in set(attempts.values()):
-        days = [day for day in attempts if attempts[day] == attempt]
-        is_chosen |= (F.col("attempt") == attempt) & on_days(days)
-
-    records = unnest_pages(pages.where(is_chosen), keep=["dt"])
-    written = write_raw_jsonl(stamp_lineage(records, F.col("dt"), SOURCE_NAME), raw_root, attempts)
+    lines = _landed_lines(pages_of_attempts(pages, attempts))
+    written = write_json_lines(lines, raw_root, attempts)
     log.info("Landed %d records of %d days in %s", written.n_rows, len(attempts), raw_root)
     return Written(written.n_rows, sorted(attempts), written.rows_per_day)
 
@@ -65,4 +82,4 @@ def extract_api_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land every day of ``api_pages`` and return the raw zone's records, uncleaned."""
     stores = Stores.scratch(spark)
     extract_days(read_table(spark, sf_dir, "api_pages"), stores.raw)
-    return flat(scan_raw_jsonl(spark, stores.raw))
+    return flat(scan_raw_as_spelled(spark, stores.raw))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfline.frames import lower_names
-from shelfline.functions.json_text import is_json_object, parse_object, quote_numbers
-from shelfline.schemas import API_RECORD, pick, struct_of
+from shelfline.functions.json_text import is_json_object, parse_object, quote_numbers, tag_scalars
+from shelfline.schemas import API_RECORD, TEXT, pick, struct_of
 
 RECORDS_KEY = "products"
 
@@ -39,6 +39,25 @@ def with_page_size(pages: DataFrame) -> DataFrame:
     )
 
 
+def _listed_records(body: Column, record: StructType, field: str = RECORDS_KEY) -> Column:
+    page = F.coalesce(
+        parse_object(body, page_schema(record, field)),
+        F.raise_error("a page's body is not one valid JSON object"),
+    )
+    return page[field]
+
+
+def tagged_records(pages: DataFrame) -> DataFrame:
+    """One row per record of these good pages: ``dt`` and each known key's tagged value.
+
+    Unlike :func:`unnest_pages` this keeps a value of any kind, and tells which kind it is.
+    """
+    as_texts = struct_of(**dict.fromkeys(API_RECORD.names, TEXT))
+    record = F.explode(_listed_records(tag_scalars(F.col("body")), as_texts))
+    records = pages.select("dt", record.alias("record")).where(F.col("record").isNotNull())
+    return records.select("dt", "record.*")
+
+
 def unnest_pages(
     pages: DataFrame,
     keep: Sequence[str] = (),
@@ -51,12 +70,9 @@ def unnest_pages(
     lower case, numbers spelled as they were sent. A page without the array gives no rows. A body
     that is not one JSON object fails the job, so that no page is lost silently.
     """
-    page = F.coalesce(
-        parse_object(quote_numbers(F.col("body")), page_schema(record, field)),
-        F.raise_error("a page's body is not one valid JSON object"),
-    )
+    listed = _listed_records(quote_numbers(F.col("body")), record, field)
     return (
-        pages.select(*keep, F.posexplode(page[field]).alias("position", "record"))
+        pages.select(*keep, F.posexplode(listed).alias("position", "record"))
         .where(F.col("record").isNotNull())
         .select(*keep, (F.col("position") + 1).alias("record_no"), "record.*")
         .transform(lower_names)

@@ -13,6 +13,7 @@ from shelfline.functions.json_text import (
     is_json_object,
     may_be_respelled,
     parse_object,
+    quote_numbers,
 )
 from shelfline.schemas import DIMENSIONS, RAW_RECORD, TEXT, struct_of
 from shelfline.sources.journal import Rewriter
@@ -115,15 +116,28 @@ def write_raw_lines(
 
     Lines that agree in ``dt`` and in any further columns are written by the same task.
     """
-    spark = lines.sparkSession
     file_format = FileFormat("text", {**_LINES.options, "maxRecordsPerFile": str(max_lines)})
     write = append_partitions if append else overwrite_partitions
     written = write(_in_file_order(lines, max_lines), root, file_format=file_format)
-    for day in written.days:
+    _name_fresh_files(lines.sparkSession, root, written.days)
+    return written
+
+
+def write_json_lines(lines: DataFrame, root: str, days: Collection[str] = ()) -> Written:
+    """Like :func:`write_raw_jsonl` for records that ``line_text`` already holds as JSON."""
+    rows = compact_files(lines.select(STORED_LINE.names))
+    written = overwrite_partitions(
+        rows, root, days, _LINES, store_empty_days=True, counted_days=days
+    )
+    _name_fresh_files(lines.sparkSession, root, {*days, *written.days})
+    return written
+
+
+def _name_fresh_files(spark: SparkSession, root: str, days: Iterable[str]) -> None:
+    for day in days:
         for path in list_raw_files(spark, root, day):
             if path.endswith(_FRESH_SUFFIX):
                 filesystem.rename(spark, path, path.removesuffix(_FRESH_SUFFIX) + SUFFIX)
-    return written
 
 
 def list_raw_files(spark: SparkSession, root: str, day: str) -> list[str]:
@@ -169,6 +183,12 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     )
 
 
+def scan_raw_as_spelled(spark: SparkSession, root: str) -> DataFrame:
+    """Like :func:`scan_raw_jsonl`, but bare decimals too keep their spelling, such as ``1.50``."""
+    lines = scan_raw_lines(spark, root)
+    return parse_lines(lines.withColumn("line_text", quote_numbers(F.col("line_text"))))
+
+
 def _with_inferred_schema(spark: SparkSession, root: str, days: Collection[str]) -> DataFrame:
     options = {"pathGlobFilter": _FILE_NAMES, "columnNameOfCorruptRecord": _UNREADABLE}
     reader = spark.read.options(**options, allowSingleQuotes="false", recursiveFileLookup="true")
