@@ -18,6 +18,8 @@ from shelfline.sources.warehouse import CatalogWarehouse, Warehouse
 USER_VARIABLE = "SHELFLINE_JDBC_USER"
 PASSWORD_VARIABLE = "SHELFLINE_JDBC_PASSWORD"
 
+_PREFIXES = ("raw_prefix", "clean_prefix", "raw_table_prefix", "star_prefix")
+
 
 def _warehouse(settings: Mapping[str, str], environment: Mapping[str, str]) -> Warehouse | None:
     if "url" in settings:
@@ -42,7 +44,7 @@ class Config:
         """Read a configuration file. Only ``raw_root`` and ``clean_root`` are required."""
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         warehouse = _warehouse(settings.get("warehouse", {}), environment)
-        prefixes = {key: settings[key] for key in ("raw_prefix", "clean_prefix") if key in settings}
+        prefixes = {key: settings[key] for key in _PREFIXES if key in settings}
         return cls(
             api=CatalogApi(**settings["api"]) if "api" in settings else None,
             stores=Stores.at(settings["raw_root"], settings["clean_root"], warehouse, **prefixes),

@@ -12,11 +12,17 @@ from shelfline.sources.warehouse import CatalogWarehouse, Warehouse
 
 @dataclass(frozen=True)
 class Stores:
-    """The folders of the raw and the clean zone, and the warehouse if there is one."""
+    """The folders of the raw and the clean zone, and the warehouse if there is one.
+
+    ``raw_table`` and ``star`` are the folders of the columnar copy of the raw zone and of the star
+    schema. The daily job needs neither.
+    """
 
     raw: str
     clean: str
     warehouse: Warehouse | None = None
+    raw_table: str | None = None
+    star: str | None = None
 
     @classmethod
     def at(
@@ -26,9 +32,17 @@ class Stores:
         warehouse: Warehouse | None = None,
         raw_prefix: str = "products_api",
         clean_prefix: str = "products_clean",
+        raw_table_prefix: str = "products_raw",
+        star_prefix: str = "products_star",
     ) -> Self:
-        """The zones under two roots, such as two buckets."""
-        return cls(f"{raw_root}/{raw_prefix}", f"{clean_root}/{clean_prefix}", warehouse)
+        """The folders under two roots, such as two buckets. Only the raw zone is in the first."""
+        return cls(
+            raw=f"{raw_root}/{raw_prefix}",
+            clean=f"{clean_root}/{clean_prefix}",
+            warehouse=warehouse,
+            raw_table=f"{clean_root}/{raw_table_prefix}",
+            star=f"{clean_root}/{star_prefix}",
+        )
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:

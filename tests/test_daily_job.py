@@ -250,8 +250,11 @@ def test_a_rejected_day_gives_a_failing_exit_status(command, tmp_path):
 
 def test_the_zones_prefixes_can_be_set(tmp_path):
     path = tmp_path / "config.json"
-    path.write_text(json.dumps({"raw_root": "r", "clean_root": "c", "raw_prefix": "shop/landed"}))
-    assert Config.load(path).stores == Stores("r/shop/landed", "c/products_clean")
+    prefixes = {"raw_prefix": "shop/landed", "raw_table_prefix": "wide"}
+    path.write_text(json.dumps({"raw_root": "r", "clean_root": "c", **prefixes}))
+    assert Config.load(path).stores == Stores(
+        "r/shop/landed", "c/products_clean", raw_table="c/wide", star="c/products_star"
+    )
 
 
 def test_the_external_login_comes_from_the_environment(tmp_path):
