@@ -48,6 +48,12 @@ def _has_direction(vector: Column) -> Column:
     return vector.isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
 
 
+def _in_own_precision(vectors: DataFrame, column: str) -> Column:
+    """Single-precision vectors are shuffled as such. Tasks widen them, which is exact."""
+    ((_, dtype),) = vectors.select(column).dtypes
+    return F.col(column).cast(dtype if dtype == "array<float>" else "array<double>")
+
+
 def _fit_cells(points: DataFrame, index: CellIndex) -> np.ndarray:
     (largest_scope,) = points.groupBy("scope").count().agg(F.max("count")).first()
     n_cells = math.ceil((largest_scope or 1) * index.n_probes / index.cell_rows)
@@ -140,7 +146,7 @@ def embedding_groups(
     rows = vectors.select(
         F.col(id_column).alias("vec_id"),
         (F.col(scope_column) if scope_column else F.lit(0)).alias("scope"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        _in_own_precision(vectors, vector_column).alias("vector"),
     )
     can_link = F.col("scope").isNotNull() & _has_direction(F.col("vector"))
     halves = (F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in ("high", "low"))

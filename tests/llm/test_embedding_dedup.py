@@ -63,6 +63,14 @@ def test_recall_is_high_even_at_the_threshold_and_nothing_links_below_it(spark):
     assert n_links.max() == 1 and not n_links[9000:10_000].any()
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    pair = np.array([[1.0, 0.1], [0.9, 0.45]], dtype=np.float32).astype(float)
+    rows = table(spark, "vec_id long, embedding array<float>", list(enumerate(pair.tolist())))
+    cosine = float(unit(pair).prod(axis=0).sum())
+    assert values(embedding_groups(rows, cosine - 1e-12), "n_links") == [1, 1]
+    assert values(embedding_groups(rows, cosine + 1e-12), "n_links") == [0, 0]
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0], [1.0, 0.0, 0.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(lonely)]
