@@ -1,6 +1,7 @@
 """Run the daily job, or one of its stages, from a scheduler or a shell.
 
-The exit status is 1 if a day could not be extracted, is missing from a zone, or failed its checks.
+The exit status is 1 if a day could not be extracted, is missing from a zone, failed its checks, or
+differs from its pages.
 """
 
 import argparse
@@ -9,6 +10,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.config import Config
 from shelfline.dates import resolve_batch_date
@@ -18,8 +20,11 @@ from shelfline.plans.cleaning.transform import transform_day
 from shelfline.plans.ingest.extract import ExtractionError, extract_day
 from shelfline.plans.ingest.live import fetch_day
 from shelfline.plans.ingest.raw_files import compact_days
+from shelfline.plans.ingest.reconciliation import compare_with_raw, is_discrepancy
 from shelfline.plans.loading.daily import FAILED_STATUSES, backfill_days, resume_days, run_day
 from shelfline.plans.loading.load import load_day
+from shelfline.plans.loading.raw_table import add_raw_days
+from shelfline.plans.loading.star import add_to_star
 from shelfline.plans.quality.gate import validate_day
 from shelfline.schemas import API_PAGE, ARCHIVED_RECORD
 from shelfline.scratch import scratch_scope
@@ -108,6 +113,38 @@ def compact(spark: SparkSession, config: Config, options: argparse.Namespace) ->
     return True
 
 
+def reconcile(spark: SparkSession, config: Config, options: argparse.Namespace) -> bool:
+    """Compare a date's raw files with its logged pages, and print the fields that differ."""
+    pages = _logged_pages(spark, options.pages).where(F.col("dt") == options.date)
+    report = compare_with_raw(pages, config.stores.raw).withColumn("differs", is_discrepancy())
+    if not (fields := report.collect()):
+        raise ExtractionError(f"--pages holds no usable records of {options.date}")
+    differing = sorted(field for field in fields if field.differs)
+    for field in differing:
+        _emit(**field.asDict())
+    return not differing
+
+
+def tabulate(spark: SparkSession, config: Config, options: argparse.Namespace) -> bool:
+    """Add a landed date to the columnar raw table, and print the columns that changed."""
+    changed = add_raw_days(spark, config.stores.raw, config.stores.raw_table, [options.date])
+    _emit(dt=options.date, changed_columns={column.name: column.stored_type for column in changed})
+    return True
+
+
+def star(spark: SparkSession, config: Config, options: argparse.Namespace) -> bool:
+    """Add a date of the warehouse to the star schema."""
+    warehouse, days = config.stores.warehouse, [options.date]
+    if warehouse is None:
+        raise FileNotFoundError("no warehouse is configured")
+    warehouse.ensure_table(spark)
+    if options.date not in warehouse.days(spark):
+        raise FileNotFoundError(f"{warehouse.name} has no rows of {options.date}")
+    facts = add_to_star(warehouse.read(spark, days), config.stores.star, days)
+    _emit(dt=options.date, n_facts=facts.n_rows)
+    return True
+
+
 _OPTIONS = {
     "--date": {"type": resolve_batch_date, "default": "", "help": "default: today in UTC"},
     "--pages": {"help": "a Parquet log of API pages, to be read instead of the live API"},
@@ -129,6 +166,9 @@ _COMMANDS = {
     resume: ["--pages"],
     backfill: ["--archive", "--first", "--last"],
     compact: ["--date"],
+    reconcile: ["--date", "--pages"],
+    tabulate: ["--date"],
+    star: ["--date"],
 }
 
 

@@ -242,6 +242,21 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, stores, command,
     assert (status, day["resumed_at"]) == (0, "done")
 
 
+def test_a_loaded_day_can_be_reconciled_tabulated_and_added_to_the_star(spark, command, tmp_path):
+    (tmp_path / "0.json").write_text(page(item(1), item(2))["body"])
+    assert command("daily", "--date", DAY_1)[0] == 0
+    for second_id, wanted in ((2, (0, 0)), ("two", (1, 2))):
+        log = str(tmp_path / f"pages-{second_id}")
+        pages(spark, page(item(1), item(second_id))).write.parquet(log)
+        status, differing = command("reconcile", "--date", DAY_1, "--pages", log)
+        assert (status, len(differing)) == wanted
+    status, (day,) = command("tabulate", "--date", DAY_1)
+    assert (status, day["changed_columns"]["price"]) == (0, "double")
+    assert command("star", "--date", DAY_1) == (0, [{"dt": DAY_1, "n_facts": 2}])
+    for name in ("reconcile", "tabulate", "star"):
+        assert command(name, "--date", DAY_2) == (1, [])
+
+
 def test_a_rejected_day_gives_a_failing_exit_status(command, tmp_path):
     (tmp_path / "0.json").write_text(page(item(None))["body"])
     status, (day,) = command("daily")
