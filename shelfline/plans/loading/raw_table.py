@@ -116,10 +116,9 @@ def add_raw_days(
     before = _stored_columns(spark, root, stored_days)
     lines = scan_raw_lines(spark, raw_root, days).where(is_json_object(F.col("line_text")))
     after = evolve(before, _kinds_by_key(lines))
-    outgrown = set(before).difference(after)
-    kept_days = sorted(set(stored_days).difference(days)) if outgrown else []
-    stale = [day for day in kept_days if outgrown & set(_stored_columns(spark, root, [day]))]
-    if stale:
+    if outgrown := set(before).difference(after):
+        kept_days = sorted(set(stored_days).difference(days))
+        stale = [day for day in kept_days if outgrown & set(_stored_columns(spark, root, [day]))]
         log.info("Rewriting %d days to widen %d columns", len(stale), len(outgrown))
         lines = lines.unionByName(_as_lines(_scan(spark, root, before, stale), before))
         rewriter.rewrite(_typed_rows(lines, after), [*stale, *days])

@@ -78,6 +78,13 @@ def test_widening_that_stops_in_mid_commit_loses_no_day(spark, stores, monkeypat
     assert values(table, "dt", "id") == [(DAY_1, "1"), (DAY_2, "b"), (DAY_3, "3")]
 
 
+def test_a_day_that_landed_again_can_widen_its_own_column(spark, stores):
+    for text in ('{"id": 1}', '{"id": 1.5}'):
+        land(spark, stores, {DAY_1: [text]})
+        add(spark, stores, DAY_1)
+    assert values(read_raw_table(spark, stores.raw_table), "id") == [1.5]
+
+
 def test_the_table_can_begin_with_days_that_have_no_key(spark, stores):
     land(spark, stores, {DAY_1: ["7"], DAY_2: ["{}"], DAY_3: ['{"id": 3}']})
     add(spark, stores, DAY_1, DAY_2, DAY_3)
